@@ -7,7 +7,8 @@ rows. ``group_quantiles`` instead
 1. sketches each group with ``percentile_approx`` (a mergeable summary built
    with map-side partial aggregation) to get, for each wanted probability p,
    a narrow value slab [lo, hi] that must contain the exact order statistics
-   (the slab spans p ± 3/accuracy, three times the sketch's rank error);
+   (the slab spans p ± 3/accuracy, three times the sketch's rank error;
+   groups of at most 4 * accuracy rows are taken whole);
 2. counts, in one pass with map-side combining, how many values fall below
    each slab and how often each distinct value inside it occurs;
 3. runs a running sum over the slab's distinct values only, to read off the
@@ -56,9 +57,18 @@ def group_quantiles(df: DataFrame, by: list[str] | tuple[str, ...], value: str,
         F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
         F.percentile_approx("_v", lo_ps, accuracy).alias("_lo"),
         F.percentile_approx("_v", hi_ps, accuracy).alias("_hi"))
-    # The ends of the range are known exactly.
-    lo = F.array(*[F.col("_min") if lp == 0.0 else F.col("_lo")[i] for i, lp in enumerate(lo_ps)])
-    hi = F.array(*[F.col("_max") if hp == 1.0 else F.col("_hi")[i] for i, hp in enumerate(hi_ps)])
+    # The ends of the range are known exactly. A group of at most
+    # 4 * accuracy rows is its own slab: a bounded amount of work, and below
+    # that size the sketch margin can be narrower than the one or two ranks
+    # interpolation needs. Above it the margin spans at least 8 ranks more
+    # than the sketch error.
+    small = F.col("_n") <= 4 * accuracy
+    lo = F.array(*[F.col("_min") if lp == 0.0 else
+                   F.when(small, F.col("_min")).otherwise(F.col("_lo")[i])
+                   for i, lp in enumerate(lo_ps)])
+    hi = F.array(*[F.col("_max") if hp == 1.0 else
+                   F.when(small, F.col("_max")).otherwise(F.col("_hi")[i])
+                   for i, hp in enumerate(hi_ps)])
     slabs = sketch.select(*by, "_n", lo.alias("_lo"), hi.alias("_hi"))
 
     # For each probability, a value below its slab becomes a null "below" mark,
