@@ -35,7 +35,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str,
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b,
                   [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys])
-    return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
+    joined = left.join(renamed, cond, how)
+    if how in ("full", "outer", "full_outer", "fullouter"):
+        # Rows found only on the right side carry their keys in the right copy.
+        rest = [c for c in left.columns if c not in keys]
+        right_rest = [c for c in right.columns if c not in keys]
+        return joined.select(*[F.coalesce(left[k], renamed[f"_rk_{k}"]).alias(k) for k in keys],
+                             *[left[c] for c in rest], *[renamed[c] for c in right_rest])
+    return joined.drop(*[f"_rk_{k}" for k in keys])
 
 
 def _join_one_row(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -8,18 +8,23 @@ the jobs, so a caller with tables already loaded can use them directly.
 
 from pathlib import Path
 
-_SQL_DIR = Path(__file__).parent / "sql"
+_SQL_DIRS = (Path(__file__).parent / "sql", Path(__file__).parents[1] / "streaming" / "sql")
 
 
 def reference_sql(name: str) -> str:
     """Reference SQL (DuckDB dialect) stating what job ``name`` returns.
 
-    The SQL reads the raw tables as views named after them. It restates each
-    job's definition independently of the Spark plan and is used to check it.
+    The SQL sits beside each job's module, reads the raw tables as views named
+    after them and restates the job's definition independently of the Spark
+    plan; the tests compare the two.
     """
-    return (_SQL_DIR / f"{name}.sql").read_text()
+    for folder in _SQL_DIRS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
 
 
 def reference_sql_names() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+    return sorted(p.stem for folder in _SQL_DIRS for p in folder.glob("*.sql"))

@@ -20,7 +20,7 @@ from marketscope.operators.ranking import top_k
 from marketscope.operators.snapshots import latest_per_key
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
-from marketscope.sources.store import read_version, write_version
+from marketscope.sources.store import read_path, write_version
 
 HISTORY = ("2025-08-11", "2025-10-19")
 TEST_START, TEST_END = "2025-10-20", "2025-11-30"
@@ -407,8 +407,8 @@ MEMBER_COLUMNS = ("user_id", "test_name", "test_group", "assigned_at", "in_other
 def curate_ab_members(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean enrolment: one arm per user and test; users in both arms of a
     test go to a side table."""
-    out_dir = out_dir or work_dir(spark, "clean_members")
+    out_dir = out_dir or work_dir(spark, "clean_members", raw_dir)
     members = load(spark, raw_dir, "ab_members")
-    write_version(clean_members(members), f"{out_dir}/members")
+    path = write_version(clean_members(members), f"{out_dir}/members")
     write_version(users_in_both_arms(members), f"{out_dir}/both_arms")
-    return read_version(spark, f"{out_dir}/members").select(*MEMBER_COLUMNS)
+    return read_path(spark, path).select(*MEMBER_COLUMNS)

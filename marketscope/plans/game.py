@@ -20,7 +20,7 @@ from marketscope.operators.ranking import value_ranks
 from marketscope.operators.snapshots import distinct_by_key
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
-from marketscope.sources.store import read_version, write_version
+from marketscope.sources.store import read_path, write_version
 
 # Attributes tested for association with paying.
 ATTRIBUTES = ("race_name", "class_name", "gender", "server")
@@ -271,17 +271,18 @@ def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame, out_di
     purchases = distinct_purchases(game_purchases)
     known = curated_purchases(known_player_purchases(purchases, gamers))
     unknown = purchases.join(gamers.select("player_id"), "player_id", "left_anti")
-    write_version(known.withColumn("purchase_date", F.to_date("purchased_at")),
-                  f"{out_dir}/purchases", partition_by=["purchase_date"])
+    path = write_version(known.withColumn("purchase_date", F.to_date("purchased_at"))
+                         .hint("rebalance", "purchase_date"),
+                         f"{out_dir}/purchases", partition_by=["purchase_date"])
     write_version(curated_purchases(unknown), f"{out_dir}/quarantine_unknown_players")
     write_version(known.where(F.col("amount") < 0), f"{out_dir}/quarantine_negative_amounts")
-    return f"{out_dir}/purchases"
+    return path
 
 
 def curate_game_purchases(spark: SparkSession, raw_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Deduplicate purchases, keep known players, flag non-paid ones and store."""
-    out_dir = out_dir or work_dir(spark, "curated_purchases")
+    out_dir = out_dir or work_dir(spark, "curated_purchases", raw_dir)
     path = store_curated_purchases(load(spark, raw_dir, "gamers"),
                                    load(spark, raw_dir, "game_purchases"), out_dir)
-    return read_version(spark, path).select(*CURATED_COLUMNS)
+    return read_path(spark, path).select(*CURATED_COLUMNS)

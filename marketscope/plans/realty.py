@@ -18,7 +18,7 @@ from marketscope.operators.quantiles import group_quantiles, median_of
 from marketscope.operators.ranking import mean_of_present, percent_rank_small
 from marketscope.operators.snapshots import first_per_key, latest_per_key
 from marketscope.sources.raw import load
-from marketscope.sources.store import read_version, write_version
+from marketscope.sources.store import read_path, write_version
 from marketscope.session import work_dir
 
 SEGMENT = ["zone", "rooms"]
@@ -254,9 +254,9 @@ def store_market_mart(mart: DataFrame, out_dir: str) -> str:
 def market_mart(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the dashboard cube, store it partitioned by level and return the
     stored rows."""
-    out_dir = out_dir or work_dir(spark, "market_mart")
-    store_market_mart(market_mart_table(spark, raw_dir), out_dir)
-    return read_version(spark, out_dir).select(
+    out_dir = out_dir or work_dir(spark, "market_mart", raw_dir)
+    path = store_market_mart(market_mart_table(spark, raw_dir), out_dir)
+    return read_path(spark, path).select(
         F.col("level").cast("int"), *MART_DIMS, "listings", "median_ppm", "share_closed")
 
 
@@ -366,29 +366,29 @@ def curated_listings(flat_ads: DataFrame, localities: DataFrame) -> DataFrame:
             .select(*CURATED_COLUMNS))
 
 
-def store_curated_listings(curated: DataFrame, out_dir: str) -> None:
+def store_curated_listings(curated: DataFrame, out_dir: str) -> list[str]:
     """Write valid listings partitioned by publication year and invalid ones
     to a quarantine table, from one materialisation of the input."""
     curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         with_year = curated.withColumn("pub_year", F.year("first_day_exposition"))
-        write_version(with_year.where("valid"), f"{out_dir}/listings", partition_by=["pub_year"])
-        write_version(with_year.where(~F.col("valid")), f"{out_dir}/listings_quarantine",
-                      partition_by=["pub_year"])
+        return [write_version(with_year.where("valid").hint("rebalance", "pub_year"),
+                              f"{out_dir}/listings", partition_by=["pub_year"]),
+                write_version(with_year.where(~F.col("valid")), f"{out_dir}/listings_quarantine",
+                              partition_by=["pub_year"])]
     finally:
         curated.unpersist()
 
 
-def read_curated_listings(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_curated_listings(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Valid and quarantined listings as stored, in the curated layout."""
-    parts = [read_version(spark, f"{out_dir}/{name}")
-             for name in ("listings", "listings_quarantine")]
+    parts = [read_path(spark, path) for path in paths]
     return parts[0].unionByName(parts[1]).select(*CURATED_COLUMNS)
 
 
 def curate_flat_ads(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce raw exports to one validated row per listing and store them."""
-    out_dir = out_dir or work_dir(spark, "curated_listings")
-    store_curated_listings(curated_listings(load(spark, raw_dir, "flat_ads"),
-                                            load(spark, raw_dir, "localities")), out_dir)
-    return read_curated_listings(spark, out_dir)
+    out_dir = out_dir or work_dir(spark, "curated_listings", raw_dir)
+    paths = store_curated_listings(curated_listings(load(spark, raw_dir, "flat_ads"),
+                                                    load(spark, raw_dir, "localities")), out_dir)
+    return read_curated_listings(spark, paths)

@@ -19,7 +19,7 @@ from marketscope.operators.ranking import mean_of_present, percent_rank_large, t
 from marketscope.operators.snapshots import distinct_by_key
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
-from marketscope.sources.store import read_version, write_version
+from marketscope.sources.store import read_path, write_version
 
 SHORTLIST_SIZE = 20
 ROUND_COLUMNS = ["funding_round_id", "company_id", "funded_at", "funding_round_type",
@@ -277,21 +277,22 @@ CLEAN_COLUMNS = ("funding_round_id", "company_id", "funded_at", "funded_year",
                  "funding_round_type", "raised", "participants", "known")
 
 
-def store_clean_rounds(cleaned: DataFrame, out_dir: str) -> None:
+def store_clean_rounds(cleaned: DataFrame, out_dir: str) -> list[str]:
     """Rounds of known companies to the rounds table, others to quarantine."""
-    write_version(cleaned.where("known"), f"{out_dir}/rounds")
-    write_version(cleaned.where(~F.col("known")), f"{out_dir}/rounds_quarantine")
+    return [write_version(cleaned.where("known"), f"{out_dir}/rounds"),
+            write_version(cleaned.where(~F.col("known")), f"{out_dir}/rounds_quarantine")]
 
 
-def read_clean_rounds(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = [read_version(spark, f"{out_dir}/{n}") for n in ("rounds", "rounds_quarantine")]
+def read_clean_rounds(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Stored clean and quarantined rounds in the clean layout."""
+    parts = [read_path(spark, path) for path in paths]
     return parts[0].unionByName(parts[1]).select(*CLEAN_COLUMNS)
 
 
 def curate_company_rounds(spark: SparkSession, raw_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Drop repeated rounds, separate rounds of unknown companies and store."""
-    out_dir = out_dir or work_dir(spark, "clean_rounds")
+    out_dir = out_dir or work_dir(spark, "clean_rounds", raw_dir)
     companies, rounds = _tables(spark, raw_dir)
-    store_clean_rounds(clean_rounds(rounds, companies), out_dir)
-    return read_clean_rounds(spark, out_dir)
+    paths = store_clean_rounds(clean_rounds(rounds, companies), out_dir)
+    return read_clean_rounds(spark, paths)

@@ -20,7 +20,7 @@ from marketscope.operators.ranking import (mean_of_present, percent_rank_small,
                                            top_k_per_group)
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
-from marketscope.sources.store import read_version, write_version
+from marketscope.sources.store import read_path, write_version
 
 TOP_K = 15
 MIN_CELL_VENUES = 10
@@ -230,6 +230,6 @@ def venue_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def curate_eateries(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Normalise names, parse bills and seats, and store the clean venue table."""
-    out_dir = out_dir or work_dir(spark, "clean_venues")
-    write_version(clean_venues(_venues(spark, raw_dir)), out_dir)
-    return read_version(spark, out_dir).select(*CLEAN_COLUMNS)
+    out_dir = out_dir or work_dir(spark, "clean_venues", raw_dir)
+    path = write_version(clean_venues(_venues(spark, raw_dir)), out_dir)
+    return read_path(spark, path).select(*CLEAN_COLUMNS)

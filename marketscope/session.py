@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics, adaptive execution with skew
@@ -39,11 +41,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
+def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for a job's stored outputs on shared storage.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one, otherwise the
     session's warehouse folder, which is where Spark keeps managed tables.
+    With ``source`` (the input folder) the folder is specific to that input,
+    so stream checkpoints and stored tables of different inputs never mix.
     """
     base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/marketscope/{name}"
+    folder = f"{base.rstrip('/')}/marketscope/{name}"
+    if source:
+        folder += "/input-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return folder

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "version-"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Names of the committed version folders under ``root``, oldest first."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     names = []
@@ -67,6 +67,11 @@ def write_version(df: DataFrame, root: str, tag: int | None = None,
     return path
 
 
+def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read one committed version folder returned by ``write_version``."""
+    return spark.read.format(fmt).load(path)
+
+
 def read_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of a stored table, or None if there is none."""
     path = latest_version(spark, root)
