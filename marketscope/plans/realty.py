@@ -195,7 +195,11 @@ def buyer_seasonality(spark: SparkSession, raw_dir: str) -> DataFrame:
 def peak_periods(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Seller and buyer rank of each month per zone, top-3 flags and closings
     per publication."""
-    cur = _listings(spark, raw_dir)
+    return peaks(_listings(spark, raw_dir))
+
+
+def peaks(cur: DataFrame) -> DataFrame:
+    """Peak-month table from current listings (see ``peak_periods``)."""
     sell = monthly_activity(cur, "first_day_exposition", "publications")
     buy = monthly_activity(cur, "close_date", "closings").select("zone", "cal_month", "closings")
     both = join_on_keys(sell.select("zone", "cal_month", "publications"), buy,
