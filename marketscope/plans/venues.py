@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.text import (average_bill as parse_bill, bill_kind, bill_numbers,
                                         compose_yo, cup_price, fold_spaces, norm_name)
+from marketscope.operators.association import phik_matrix as phik
 from marketscope.operators.explore import duplicate_groups
 from marketscope.operators.quantiles import group_quantiles, median_of
 from marketscope.operators.ranking import (mean_of_present, percent_rank_small, top_k,
@@ -233,3 +234,19 @@ def curate_eateries(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     out_dir = out_dir or work_dir(spark, "clean_venues", raw_dir)
     path = write_version(clean_venues(_venues(spark, raw_dir)), out_dir)
     return read_path(spark, path).select(*CLEAN_COLUMNS)
+
+
+PHIK_CATEGORICAL = ["category", "district", "chain", "price"]
+PHIK_INTERVAL = ["rating", "seats", "bill"]
+PHIK_BINS = 10
+
+
+def phik_matrix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """phi-K association between venue attributes: category, district, chain
+    and price band as categories; rating, known seats and the parsed average
+    bill in ten equal-width bins."""
+    v = _venues(spark, raw_dir).select(
+        *PHIK_CATEGORICAL[:3], "price", "rating",
+        F.when(F.col("seats") > 0, F.col("seats")).alias("seats"),
+        parse_bill(F.col("avg_bill")).alias("bill"))
+    return phik(v, PHIK_CATEGORICAL, PHIK_INTERVAL, PHIK_BINS)
