@@ -23,36 +23,37 @@ def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = Fals
     """One row per column: rows, nulls, distinct non-null values and, for
     numeric columns, min, max, mean and sample standard deviation as double.
 
-    All measures come from a single aggregation over the table; with
-    ``approx=True`` distinct values are estimated with HyperLogLog++ at
-    relative standard deviation ``rsd`` instead of counted exactly.
+    Rows are unpivoted to (column, value) and aggregated per column, so the
+    plan does not widen with the number of columns; with ``approx=True``
+    distinct values are estimated with HyperLogLog++ at relative standard
+    deviation ``rsd`` (one sketch per column) instead of counted exactly.
+    Values are compared as their text form, which is exact per column type.
     """
     columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        col = F.col(c)
-        aggs.append(F.count(col).alias(f"_nn{i}"))
-        aggs.append((F.approx_count_distinct(col, rsd) if approx else F.count_distinct(col))
-                    .alias(f"_d{i}"))
-        if numeric_stats and isinstance(types[c], NUMERIC):
-            x = col.cast("double")
-            aggs += [F.min(x).alias(f"_min{i}"), F.max(x).alias(f"_max{i}"),
-                     F.avg(x).alias(f"_avg{i}"), F.stddev_samp(x).alias(f"_sd{i}")]
-    wide = df.agg(*aggs)
     none = F.lit(None).cast("double")
-    rows = []
-    for i, c in enumerate(columns):
-        numeric = numeric_stats and isinstance(types[c], NUMERIC)
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"), F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-            F.col(f"_d{i}").cast("long").alias("distinct_count"),
-            (F.col(f"_min{i}") if numeric else none).alias("min_value"),
-            (F.col(f"_max{i}") if numeric else none).alias("max_value"),
-            (F.col(f"_avg{i}") if numeric else none).alias("mean_value"),
-            (null_if_nan(F.col(f"_sd{i}")) if numeric else none).alias("stddev_value")))
-    return wide.select(F.inline(F.array(*rows)))
+    cells = F.array(*[F.struct(
+        F.lit(i).alias("i"), F.col(c).cast("string").alias("v"),
+        (F.col(c).cast("double") if numeric_stats and isinstance(types[c], NUMERIC)
+         else none).alias("x")) for i, c in enumerate(columns)])
+    long = df.select(F.inline(cells))
+    distinct = (F.approx_count_distinct("v", rsd) if approx else F.count_distinct("v"))
+    stats = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count("v").alias("_nn"),
+        distinct.cast("long").alias("distinct_count"), F.min("x").alias("min_value"),
+        F.max("x").alias("max_value"), F.avg("x").alias("mean_value"),
+        F.stddev_samp("x").alias("stddev_value"))
+    # Every column gets a row, also when the table is empty.
+    spine = df.sparkSession.range(len(columns)).select(F.col("id").cast("int").alias("i"))
+    stats = spine.join(stats, "i", "left")
+    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("i") + 1)
+    zero = F.lit(0).cast("long")
+    return stats.select(names.alias("column_name"),
+                        F.coalesce(F.col("row_count"), zero).alias("row_count"),
+                        F.coalesce(F.col("row_count") - F.col("_nn"), zero).alias("null_count"),
+                        F.coalesce(F.col("distinct_count"), zero).alias("distinct_count"),
+                        "min_value", "max_value", "mean_value",
+                        null_if_nan(F.col("stddev_value")).alias("stddev_value"))
 
 
 def fill_missing(df: DataFrame, col: str, by: list[str], out: str,

@@ -158,9 +158,11 @@ def arm_summary(unit_rows: DataFrame, value: F.Column, keep: F.Column | None = N
     return rows.groupBy("test_name").agg(*out)
 
 
-def proportions_test(unit_rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Two-proportion z-test of engagement per test, A as control."""
-    s = arm_summary(unit_rows, F.col("engaged").cast("double"))
+def proportions_test(unit_rows: DataFrame, alpha: float = ALPHA,
+                     metric: str = "engaged") -> DataFrame:
+    """Two-proportion z-test of a per-user flag (default: engaged) per test,
+    A as control."""
+    s = arm_summary(unit_rows, F.col(metric).cast("double"))
     pa, pb, na, nb = F.col("m_a"), F.col("m_b"), F.col("n_a"), F.col("n_b")
     lift = pb - pa
     pooled = (pa * na + pb * nb) / (na + nb)
@@ -325,6 +327,12 @@ def compare_proportions(spark: SparkSession, raw_dir: str) -> DataFrame:
     return proportions_test(_units(spark, raw_dir))
 
 
+def registration_guardrail(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per test: registration rate per arm with a two-proportion z-test, so a
+    change that wins on engagement but costs sign-ups is caught."""
+    return proportions_test(_units(spark, raw_dir), metric="registered")
+
+
 def compare_means(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per test: Welch's test of pages per session between arms."""
     return welch_test(_units(spark, raw_dir))

@@ -396,3 +396,19 @@ def curate_flat_ads(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     paths = store_curated_listings(curated_listings(load(spark, raw_dir, "flat_ads"),
                                                     load(spark, raw_dir, "localities")), out_dir)
     return read_curated_listings(spark, paths)
+
+
+def segment_price_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per housing segment and publication month: listings, median price per
+    m² and its change on the same month a year before (null without one)."""
+    cur = _listings(spark, raw_dir, ["rooms"]).withColumn(
+        "pub_month", F.trunc("first_day_exposition", "month"))
+    by = ["zone", "rooms", "pub_month"]
+    counts = cur.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"))
+    monthly = join_on_keys(counts, median_of(cur, by, "ppm", "median_ppm"), by)
+    year_before = monthly.select(
+        "zone", "rooms", F.add_months("pub_month", 12).alias("pub_month"),
+        F.col("median_ppm").alias("_prev"))
+    out = join_on_keys(monthly, year_before, by)
+    return out.select(*by, "listings", "median_ppm",
+                      (ratio("median_ppm", "_prev") - 1).alias("yoy_change"))

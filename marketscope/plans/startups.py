@@ -15,7 +15,7 @@ from marketscope.functions.columns import join_on_keys, ratio
 from marketscope.functions.text import norm_name
 from marketscope.operators.calendar import year_spine
 from marketscope.operators.quantiles import median_of
-from marketscope.operators.ranking import mean_of_present, percent_rank_large, top_k
+from marketscope.operators.ranking import mean_of_present, percent_ranks_large, top_k
 from marketscope.operators.snapshots import distinct_by_key
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
@@ -88,9 +88,9 @@ def shortlist(companies: DataFrame, rounds: DataFrame, deals: DataFrame,
     cands = (profile.where((F.col("status") == "operating") & (F.col("rounds") > 0))
              .join(acquired, "company_id", "left_anti"))
     cands = join_on_keys(cands, category_exit_rates(companies), ["category_code"])
-    cands = percent_rank_large(cands, "total_raised", "p_raised")
-    cands = percent_rank_large(cands, "rounds", "p_rounds")
-    cands = percent_rank_large(cands, "exit_rate", "p_exit")
+    cands = percent_ranks_large(cands, "company_id", {
+        "p_raised": ("total_raised", True), "p_rounds": ("rounds", True),
+        "p_exit": ("exit_rate", True)})
     cands = cands.withColumn("score", mean_of_present(["p_raised", "p_rounds", "p_exit"]))
     cands = cands.join(companies.select("company_id", "name"), "company_id")
     best = top_k(cands, [F.col("score").desc_nulls_last(), F.col("company_id").asc()], k)

@@ -111,3 +111,12 @@ def test_arm_assignment_is_layout_independent(spark, sf001):
     a = experiments.assign_arms(spark, sf001)
     b = experiments.assign_arms(spark, sf001).repartition(7)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_registration_guardrail(spark, sf001, odd):
+    for data in (sf001, odd):
+        got = experiments.registration_guardrail(spark, data)
+        assert_matches(got.drop("p_value", "significant"), data,
+                       reference_sql("registration_guardrail_statistics"))
+        for r in got.collect():
+            assert r["p_value"] == pytest.approx(normal_two_sided_p(r["z"]), abs=1e-12)

@@ -55,3 +55,10 @@ def test_correlation_of_constant_column_is_null(spark):
     rows = {(r["col_a"], r["col_b"]): r for r in explore.correlations(df, ["a", "b", "c"]).collect()}
     assert rows[("a", "c")]["r"] is None
     assert rows[("a", "b")]["r"] == pytest.approx(0.9933992677987827)
+
+
+def test_profile_of_empty_table_lists_every_column(spark):
+    df = spark.createDataFrame([], "a int, b string")
+    rows = {r["column_name"]: r for r in explore.profile(df).collect()}
+    assert set(rows) == {"a", "b"}
+    assert rows["a"]["row_count"] == 0 and rows["a"]["min_value"] is None
