@@ -266,7 +266,13 @@ def sample_size(spark: SparkSession, raw_dir: str) -> DataFrame:
 def experiment_duration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per region, days from test start until new users fill both arms."""
     sessions = _sessions(spark, raw_dir)
-    need = sizes(sessions).select("region", "n_prop")
+    return fill_days(sessions, sizes(sessions))
+
+
+def fill_days(sessions: DataFrame, region_sizes: DataFrame) -> DataFrame:
+    """Days until new users fill both arms, from sessions and the per-region
+    sizes of ``sizes`` (see ``experiment_duration``)."""
+    need = region_sizes.select("region", "n_prop")
     arrivals = (first_sessions(sessions)
                 .where(F.col("first_date").between(F.lit(TEST_START).cast("date"),
                                                    F.lit(TEST_END).cast("date")))
@@ -289,7 +295,12 @@ def experiment_duration(spark: SparkSession, raw_dir: str) -> DataFrame:
 def power_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per region and candidate lift: power of an engagement test that uses
     all of the region's users, split in two arms."""
-    base = sizes(_sessions(spark, raw_dir)).select(
+    return power_rows(sizes(_sessions(spark, raw_dir)))
+
+
+def power_rows(region_sizes: DataFrame) -> DataFrame:
+    """Power per region and lift from the per-region sizes of ``sizes``."""
+    base = region_sizes.select(
         "region", (F.floor(F.col("users") / 2)).cast("long").alias("n_per_arm"), "p0")
     za = _z(1 - ALPHA / 2)
     rows = base.select("region", F.explode(F.array(*[F.lit(e) for e in POWER_EFFECTS]))
@@ -390,10 +401,16 @@ def daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
 def approx_daily_users(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per day and device: estimated distinct users (HyperLogLog++) and the
     exact count of distinct sessions."""
-    rows = load(spark, raw_dir, "app_sessions")
-    return rows.groupBy("session_date", "device").agg(
-        F.approx_count_distinct("user_id", 0.01).alias("users"),
-        F.count_distinct("session_id").alias("sessions"))
+    rows = load(spark, raw_dir, "app_sessions").select("session_date", "device", "session_id",
+                                                       "user_id")
+    keys = ["session_date", "device"]
+    # Two plain aggregates instead of one that mixes an exact distinct count
+    # with a sketch (which Spark plans by expanding every row).
+    users = rows.groupBy(*keys).agg(F.approx_count_distinct("user_id", 0.01).alias("users"))
+    sessions = (rows.select(*keys, "session_id").distinct()
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("sessions")))
+    return join_on_keys(users, sessions, keys).select(
+        *keys, F.col("users").cast("long"), "sessions")
 
 
 def heavy_users(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -152,6 +152,12 @@ def purchase_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per race and payer flag: buyer share, paid purchases and spend per
     buyer, mean and median paid amount, and share of free purchases."""
     gamers, purchases = _load_purchases(spark, raw_dir)
+    return activity(gamers, purchases)
+
+
+def activity(gamers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Purchase activity per race and payer flag from known players' distinct
+    purchases (see ``purchase_activity``)."""
     by = ["race_name", "payer"]
     spend = player_spend(purchases)
     players = gamers.select("player_id", *by).join(spend, "player_id", "left")
@@ -199,8 +205,12 @@ def purchase_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
 def item_popularity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per item: paid sales, share of sales, distinct buyers, share of all
     buyers and revenue."""
-    paid = distinct_purchases(load(spark, raw_dir, "game_purchases")).where(
-        F.col("amount") > 0)
+    return popularity(distinct_purchases(load(spark, raw_dir, "game_purchases")))
+
+
+def popularity(purchases: DataFrame) -> DataFrame:
+    """Item popularity from distinct purchases (see ``item_popularity``)."""
+    paid = purchases.where(F.col("amount") > 0)
     items = paid.groupBy("item_code").agg(
         F.count(F.lit(1)).alias("sales"), F.count_distinct("player_id").alias("buyers"),
         F.sum("amount").alias("revenue"))
@@ -265,7 +275,8 @@ def curated_purchases(purchases: DataFrame) -> DataFrame:
                             delay.cast("long").alias("delay_seconds"))
 
 
-def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame, out_dir: str) -> str:
+def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame,
+                            out_dir: str) -> tuple[str, str]:
     """Store distinct purchases of known players partitioned by purchase date;
     purchases of unknown players and negative amounts go to quarantine."""
     purchases = distinct_purchases(game_purchases)
@@ -274,15 +285,16 @@ def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame, out_di
     path = write_version(known.withColumn("purchase_date", F.to_date("purchased_at"))
                          .hint("rebalance", "purchase_date"),
                          f"{out_dir}/purchases", partition_by=["purchase_date"])
-    write_version(curated_purchases(unknown), f"{out_dir}/quarantine_unknown_players")
+    unknown_path = write_version(curated_purchases(unknown),
+                                 f"{out_dir}/quarantine_unknown_players")
     write_version(known.where(F.col("amount") < 0), f"{out_dir}/quarantine_negative_amounts")
-    return path
+    return path, unknown_path
 
 
 def curate_game_purchases(spark: SparkSession, raw_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Deduplicate purchases, keep known players, flag non-paid ones and store."""
     out_dir = out_dir or work_dir(spark, "curated_purchases", raw_dir)
-    path = store_curated_purchases(load(spark, raw_dir, "gamers"),
-                                   load(spark, raw_dir, "game_purchases"), out_dir)
+    path, _ = store_curated_purchases(load(spark, raw_dir, "gamers"),
+                                      load(spark, raw_dir, "game_purchases"), out_dir)
     return read_path(spark, path).select(*CURATED_COLUMNS)

@@ -77,12 +77,16 @@ def game_monetisation_report(spark: SparkSession, raw_dir: str,
     payer and activity marts; returns the attribute tests."""
     out_dir = out_dir or work_dir(spark, "game_monetisation_report", raw_dir)
     gamers = load(spark, raw_dir, "gamers")
-    game.store_curated_purchases(gamers, load(spark, raw_dir, "game_purchases"),
-                                 f"{out_dir}/curated")
-    _store(game.payer_share_by_race(spark, raw_dir), f"{out_dir}/payer_share_by_race")
-    _store(game.payer_share_by_class(spark, raw_dir), f"{out_dir}/payer_share_by_class")
-    _store(game.purchase_activity(spark, raw_dir), f"{out_dir}/purchase_activity")
-    _store(game.item_popularity(spark, raw_dir), f"{out_dir}/item_popularity")
+    known_path, unknown_path = game.store_curated_purchases(
+        gamers, load(spark, raw_dir, "game_purchases"), f"{out_dir}/curated")
+    # The marts read the stored, deduplicated purchases, not the raw rows.
+    known = read_path(spark, known_path).select(*game.CURATED_COLUMNS)
+    every = known.unionByName(read_path(spark, unknown_path).select(*game.CURATED_COLUMNS))
+    spend = game.player_spend(known)
+    _store(game.payer_shares(gamers, spend, ["race_name"]), f"{out_dir}/payer_share_by_race")
+    _store(game.payer_shares(gamers, spend, ["class_name"]), f"{out_dir}/payer_share_by_class")
+    _store(game.activity(gamers, known), f"{out_dir}/purchase_activity")
+    _store(game.popularity(every), f"{out_dir}/item_popularity")
     effects = game.chi_square_effects(gamers, list(game.ATTRIBUTES), "payer")
     return read_path(spark, _store(effects, f"{out_dir}/attribute_effects"))
 
@@ -90,10 +94,11 @@ def game_monetisation_report(spark: SparkSession, raw_dir: str,
 def ab_test_design(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sample size per region, with stored time-to-fill and power tables."""
     out_dir = out_dir or work_dir(spark, "ab_test_design", raw_dir)
-    _store(experiments.experiment_duration(spark, raw_dir), f"{out_dir}/experiment_duration")
-    _store(experiments.power_table(spark, raw_dir), f"{out_dir}/power_table")
-    return read_path(spark, _store(experiments.sample_size(spark, raw_dir),
-                                   f"{out_dir}/sample_size"))
+    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions"))
+    sizes = read_path(spark, _store(experiments.sizes(sessions), f"{out_dir}/sample_size"))
+    _store(experiments.fill_days(sessions, sizes), f"{out_dir}/experiment_duration")
+    _store(experiments.power_rows(sizes), f"{out_dir}/power_table")
+    return sizes
 
 
 VERDICT_COLUMNS = ("test_name", "n_a", "n_b", "p_a", "p_b", "lift_abs", "lift_rel", "z",
