@@ -14,6 +14,11 @@ BILL_PREFIX = "Средний счёт:"
 CUP_PREFIX = "Цена чашки капучино:"
 
 
+def trim_spaces(col: Column) -> Column:
+    """Remove outer white space only."""
+    return F.regexp_replace(col, _EDGE_SPACE, "")
+
+
 def fold_spaces(col: Column) -> Column:
     """Remove outer white space and make inner runs a single space."""
     return F.regexp_replace(F.regexp_replace(col, _EDGE_SPACE, ""), _SPACE, " ")

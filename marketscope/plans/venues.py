@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.text import (average_bill as parse_bill, bill_kind, bill_numbers,
-                                        compose_yo, cup_price, fold_spaces, norm_name)
+                                        compose_yo, cup_price, norm_name, trim_spaces)
 from marketscope.operators.association import phik_matrix as phik
 from marketscope.operators.explore import duplicate_groups
 from marketscope.operators.quantiles import group_quantiles, median_of
@@ -86,7 +86,7 @@ def seating(venues: DataFrame) -> DataFrame:
 def best_venues(venues: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` best rated venues, rating descending then venue_id."""
     rated = venues.where(F.col("rating").isNotNull()).select(
-        "venue_id", fold_spaces(F.col("name")).alias("name"), "category", "district", "rating")
+        "venue_id", trim_spaces(F.col("name")).alias("name"), "category", "district", "rating")
     return top_k(rated, _best_first(), k).select(
         F.col("position").cast("int"), "venue_id", "name", "category", "district", "rating")
 
