@@ -12,7 +12,9 @@ from marketscope.operators.snapshots import latest_per_key
 from marketscope.plans.realty import current_listings
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
-from marketscope.sources.store import read_path, read_version, write_mart, write_version
+from marketscope.sources.store import (committed_versions, read_path, read_version, write_mart,
+                                       write_version)
+from marketscope.streaming.upsert import append_changes, latest_rows, maybe_compact
 
 
 def scan_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -75,13 +77,17 @@ def upsert_listing_exports(spark: SparkSession, raw_dir: str, out_dir: str | Non
     """Merge daily export batches (by calendar date of loaded_at) into the
     listings table, keeping each listing's newest snapshot.
 
-    A stored ledger records the applied batch dates; batches already in it
-    are skipped, so a restart resumes where the last commit ended and a
-    repeat run writes nothing. The merge keeps the greatest exported_at per
-    ad_id, which does not depend on the order or grouping of batches, so all
-    pending batches up to ``through`` (default: all) are merged in one commit.
-    The table version is committed before the ledger, so a stop between the
-    two re-applies batches whose merge changes nothing.
+    The listings table is a change log (see ``marketscope.streaming.upsert``):
+    a run appends the newest row per ad_id of its pending batches and the
+    table reads as the newest row per ad_id over the log, so a run writes
+    only the new batches, never the whole table. A stored ledger records the
+    applied batch dates; batches already in it are skipped, so a restart
+    resumes where the last commit ended and a repeat run writes nothing. The
+    merge keeps the greatest exported_at per ad_id, which does not depend on
+    the order or grouping of batches, so all pending batches up to
+    ``through`` (default: all) go into one commit. The log version is
+    committed before the ledger, so a stop between the two re-applies
+    batches whose merge changes nothing.
     """
     out_dir = out_dir or work_dir(spark, "listing_upserts", raw_dir)
     table_root, ledger_root = f"{out_dir}/listings", f"{out_dir}/applied_batches"
@@ -95,14 +101,13 @@ def upsert_listing_exports(spark: SparkSession, raw_dir: str, out_dir: str | Non
     try:
         new_dates = pending.select("batch_date").distinct()
         if new_dates.limit(1).count() > 0:
-            current = read_version(spark, table_root)
-            rows = pending.select(*UPSERT_COLUMNS)
-            if current is not None:
-                rows = current.select(*UPSERT_COLUMNS).unionByName(rows)
-            write_version(latest_per_key(rows, "ad_id", "exported_at", UPSERT_COLUMNS),
-                          table_root)
+            tag = len(committed_versions(spark, table_root))
+            changes = latest_per_key(pending.select(*UPSERT_COLUMNS), "ad_id", "exported_at")
+            append_changes(spark, changes, table_root, tag)
+            maybe_compact(spark, table_root, tag,
+                          lambda: latest_rows(spark, table_root, "ad_id", "exported_at"))
             applied = new_dates if ledger is None else ledger.unionByName(new_dates)
             write_version(applied.distinct(), ledger_root)
     finally:
         pending.unpersist()
-    return read_version(spark, table_root).select(*UPSERT_COLUMNS)
+    return latest_rows(spark, table_root, "ad_id", "exported_at").select(*UPSERT_COLUMNS)

@@ -1,17 +1,30 @@
-"""Merging micro-batches into stored, versioned tables."""
+"""Change logs that keep streamed tables current without rewriting them.
+
+A stored streamed table is a change log: every micro-batch appends only its
+own rows as a committed version tagged with the batch id (a batch whose
+version is already committed is skipped, so a replay after a restart adds
+nothing). Readers merge on read: the newest compacted snapshot plus the
+versions after it, reduced to the latest row per key (or summed, for counts).
+Every ``COMPACT_EVERY`` batches a new snapshot is written beside the log, so
+reads stay bounded; nothing is deleted. Writing a batch costs the batch's
+size, not the table's.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketscope.operators.snapshots import latest_per_key
 from marketscope.sources.schemas import SCHEMAS
-from marketscope.sources.store import file_system, has_version, read_version, write_version
+from marketscope.sources.store import (VERSION_PREFIX, committed_versions, file_system,
+                                       has_version, write_version)
+
+SNAPSHOT_PREFIX = "snapshot-"
+COMPACT_EVERY = 16
 
 
 def stream_table(spark: SparkSession, raw_dir: str, table: str,
@@ -29,27 +42,71 @@ def stream_table(spark: SparkSession, raw_dir: str, table: str,
     return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(raw_dir)
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, root: str, key: str | list[str],
-                 order: str, batch_id: int) -> None:
-    """Upsert ``batch`` into the table at ``root``: per key the row with the
-    greatest ``order`` wins, whichever batch brought it."""
-    if has_version(spark, root, batch_id):
-        return
-    current = read_version(spark, root)
-    rows = batch if current is None else current.unionByName(batch.select(*current.columns))
-    write_version(latest_per_key(rows, key, order), root, tag=batch_id)
+def _tag(name: str, prefix: str) -> int:
+    return int(name[len(prefix):].split("-")[0])
+
+
+def _snapshots(spark: SparkSession, root: str) -> list[str]:
+    fs, hroot = file_system(spark, root)
+    if not fs.exists(hroot):
+        return []
+    names = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            names.append(name)
+    return sorted(names)
+
+
+def log_paths(spark: SparkSession, root: str) -> list[str]:
+    """Committed snapshot (if any) and the committed batch versions after it."""
+    snaps = _snapshots(spark, root)
+    since = _tag(snaps[-1], SNAPSHOT_PREFIX) if snaps else -1
+    paths = [f"{root}/{snaps[-1]}"] if snaps else []
+    paths += [f"{root}/{name}" for name in committed_versions(spark, root)
+              if _tag(name, VERSION_PREFIX) > since]
+    return paths
+
+
+def read_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows of the log since its newest snapshot, or None when empty."""
+    paths = log_paths(spark, root)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def append_changes(spark: SparkSession, rows: DataFrame, root: str, batch_id: int) -> None:
+    """Append a batch's rows to the log unless that batch is already committed."""
+    if not has_version(spark, root, batch_id):
+        write_version(rows, root, tag=batch_id)
+
 
+def latest_rows(spark: SparkSession, root: str, key: str | list[str], order: str) -> DataFrame | None:
+    """The current table of a log: the latest row per key."""
+    log = read_log(spark, root)
+    return None if log is None else latest_per_key(log, key, order)
 
-def add_counts(spark: SparkSession, counts: DataFrame, root: str, keys: list[str],
-               batch_id: int) -> None:
-    """Add a batch's counts to the stored counts table at ``root``."""
-    if has_version(spark, root, batch_id):
-        return
-    current = read_version(spark, root)
-    rows = counts if current is None else current.unionByName(counts.select(*current.columns))
-    value = [c for c in rows.columns if c not in keys]
-    write_version(rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in value]), root,
-                  tag=batch_id)
+
+def summed_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """The current table of a counts log: counts summed per key."""
+    log = read_log(spark, root)
+    if log is None:
+        return None
+    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in log.columns if c not in keys])
+
+
+def write_snapshot(spark: SparkSession, merged: DataFrame, root: str, batch_id: int) -> None:
+    """Store the merged table as a snapshot covering batches up to ``batch_id``."""
+    path = f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(path)
+
+
+def maybe_compact(spark: SparkSession, root: str, batch_id: int,
+                  merge: Callable[[], DataFrame | None]) -> None:
+    """Write a snapshot every COMPACT_EVERY batches."""
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        merged = merge()
+        if merged is not None:
+            write_snapshot(spark, merged, root, batch_id)
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -59,11 +116,3 @@ def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None],
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
