@@ -29,8 +29,8 @@ def realty_market_report(spark: SparkSession, raw_dir: str, out_dir: str | None
     computed from the stored table rather than from the raw exports again.
     """
     out_dir = out_dir or work_dir(spark, "realty_market_report", raw_dir)
-    curated = realty.curated_listings(load(spark, raw_dir, "flat_ads"),
-                                      load(spark, raw_dir, "localities"))
+    curated = realty.curated_listings(load(spark, raw_dir, "flat_ads", strict=True),
+                                      load(spark, raw_dir, "localities", strict=True))
     paths = realty.store_curated_listings(curated, f"{out_dir}/curated")
     cur = realty.read_curated_listings(spark, paths).withColumnRenamed("price_per_m2", "ppm")
     segments_path = _store(realty.segment_measures(cur, realty.SEGMENT),
@@ -49,20 +49,20 @@ def startup_screening_report(spark: SparkSession, raw_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Clean rounds, funding profile, trend and exit marts; returns the shortlist."""
     out_dir = out_dir or work_dir(spark, "startup_screening_report", raw_dir)
-    companies = load(spark, raw_dir, "companies")
-    rounds = startups.distinct_rounds(load(spark, raw_dir, "company_rounds"))
+    companies = load(spark, raw_dir, "companies", strict=True)
+    rounds = startups.distinct_rounds(load(spark, raw_dir, "company_rounds", strict=True))
     startups.store_clean_rounds(startups.clean_rounds(rounds, companies), f"{out_dir}/clean_rounds")
     _store(startups.funding_profiles(companies, rounds), f"{out_dir}/funding_profile")
     _store(startups.trend(companies, rounds), f"{out_dir}/funding_trend")
     _store(startups.exit_outcomes(spark, raw_dir), f"{out_dir}/exit_outcomes")
-    best = startups.shortlist(companies, rounds, load(spark, raw_dir, "company_deals"))
+    best = startups.shortlist(companies, rounds, load(spark, raw_dir, "company_deals", strict=True))
     return read_path(spark, _store(best, f"{out_dir}/shortlist"))
 
 
 def venue_market_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean venues, mix, bill, seating and opportunity marts; returns the top 15."""
     out_dir = out_dir or work_dir(spark, "venue_market_report", raw_dir)
-    raw = load(spark, raw_dir, "eateries")
+    raw = load(spark, raw_dir, "eateries", strict=True)
     _store(venues.clean_venues(raw), f"{out_dir}/clean_venues")
     _store(venues.mix(raw), f"{out_dir}/venue_mix")
     _store(venues.bills(raw), f"{out_dir}/average_bill")
@@ -76,9 +76,9 @@ def game_monetisation_report(spark: SparkSession, raw_dir: str,
     """Curated purchases (unknown players and negative amounts quarantined),
     payer and activity marts; returns the attribute tests."""
     out_dir = out_dir or work_dir(spark, "game_monetisation_report", raw_dir)
-    gamers = load(spark, raw_dir, "gamers")
+    gamers = load(spark, raw_dir, "gamers", strict=True)
     known_path, unknown_path = game.store_curated_purchases(
-        gamers, load(spark, raw_dir, "game_purchases"), f"{out_dir}/curated")
+        gamers, load(spark, raw_dir, "game_purchases", strict=True), f"{out_dir}/curated")
     # The marts read the stored, deduplicated purchases, not the raw rows.
     known = read_path(spark, known_path).select(*game.CURATED_COLUMNS)
     every = known.unionByName(read_path(spark, unknown_path).select(*game.CURATED_COLUMNS))
@@ -94,7 +94,7 @@ def game_monetisation_report(spark: SparkSession, raw_dir: str,
 def ab_test_design(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sample size per region, with stored time-to-fill and power tables."""
     out_dir = out_dir or work_dir(spark, "ab_test_design", raw_dir)
-    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions"))
+    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions", strict=True))
     sizes = read_path(spark, _store(experiments.sizes(sessions), f"{out_dir}/sample_size"))
     _store(experiments.fill_days(sessions, sizes), f"{out_dir}/experiment_duration")
     _store(experiments.power_rows(sizes), f"{out_dir}/power_table")
@@ -112,12 +112,12 @@ def ab_test_readout(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     The unit table is stored once and both tests read it back.
     """
     out_dir = out_dir or work_dir(spark, "ab_test_readout", raw_dir)
-    members_raw = load(spark, raw_dir, "ab_members")
+    members_raw = load(spark, raw_dir, "ab_members", strict=True)
     members = experiments.clean_members(members_raw)
     members_path = _store(members, f"{out_dir}/members")
     _store(experiments.users_in_both_arms(members_raw), f"{out_dir}/members_both_arms")
     members = read_path(spark, members_path)
-    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions"))
+    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions", strict=True))
     units_path = _store(experiments.units(members, sessions), f"{out_dir}/unit_metrics")
     units = read_path(spark, units_path)
     checks_path = _store(experiments.split_check(members_raw), f"{out_dir}/split_checks")

@@ -20,8 +20,8 @@ from marketscope.streaming.upsert import append_changes, latest_rows, maybe_comp
 def scan_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every raw listing row, repeats included, read with the declared
     schema; a file that does not match it fails the job."""
-    return load(spark, raw_dir, "flat_ads").select("ad_id", "exported_at", "last_price",
-                                                   "total_area")
+    return load(spark, raw_dir, "flat_ads", strict=True).select(
+        "ad_id", "exported_at", "last_price", "total_area")
 
 
 def store_listing_dates(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

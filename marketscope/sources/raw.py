@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marketscope.sources.schemas import SCHEMAS
+from pyspark.sql import functions as F
+
+from marketscope.sources.schemas import REQUIRED, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -58,6 +60,26 @@ def read_raw_table(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(schema).options(**options).parquet(path)
 
 
-def load(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    """Read raw table ``table`` stored as ``<raw_dir>/<table>.parquet``."""
-    return read_raw_table(spark, f"{raw_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+def require_filled(df: DataFrame, columns: tuple[str, ...], table: str) -> DataFrame:
+    """Fail the job on a row where a column promised to be filled is null.
+
+    Spark reads a column missing from one file of a folder as nulls; the
+    check turns that (and any other broken row) into an error. It is a
+    filter, so Catalyst keeps it even when the columns are not selected.
+    """
+    if not columns:
+        return df
+    broken = None
+    for c in columns:
+        broken = F.col(c).isNull() if broken is None else broken | F.col(c).isNull()
+    message = F.lit(f"{table}: a row lacks one of {', '.join(columns)}")
+    return df.where(F.when(broken, F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def load(spark: SparkSession, raw_dir: str, table: str, strict: bool = False) -> DataFrame:
+    """Read raw table ``table`` stored as ``<raw_dir>/<table>.parquet``.
+
+    With ``strict`` every row must fill the table's promised columns.
+    """
+    df = read_raw_table(spark, f"{raw_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+    return require_filled(df, REQUIRED[table], table) if strict else df

@@ -81,3 +81,17 @@ def test_read_database_checks_options(spark):
         read_database(spark, "jdbc:postgresql://db.invalid/x", "flat_ads", "ad_id", (10, 1), 4)
     with pytest.raises(ValueError):
         read_database(spark, "jdbc:postgresql://db.invalid/x", "flat_ads", "ad_id", (1, 10), 0)
+
+
+def test_file_missing_a_column_in_a_folder_fails_strict_scan(spark, odd, tmp_path):
+    from marketscope.sources.raw import load
+    folder = tmp_path / "raw" / "flat_ads.parquet"
+    rows = spark.read.parquet(f"{odd}/flat_ads.parquet")
+    rows.limit(50).write.parquet(str(folder / "a"))
+    rows.limit(50).drop("last_price").write.parquet(str(folder / "b"))
+    combined = tmp_path / "raw2" / "flat_ads.parquet"
+    spark.read.parquet(str(folder / "a")).write.parquet(str(combined))
+    for part in (folder / "b").glob("*.parquet"):
+        part.rename(combined / ("z-" + part.name))
+    with pytest.raises(Exception):
+        load(spark, str(tmp_path / "raw2"), "flat_ads", strict=True).select("ad_id").collect()
