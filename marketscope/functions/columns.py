@@ -30,7 +30,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str,
     """
     keys = list(keys)
     if not keys:
-        return left.join(right, how="cross") if how == "cross" else _join_one_row(left, right)
+        return with_totals(left, right)
     renamed = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b,
@@ -45,21 +45,18 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str] | tuple[str,
     return joined.drop(*[f"_rk_{k}" for k in keys])
 
 
-def _join_one_row(left: DataFrame, right: DataFrame) -> DataFrame:
-    return with_totals(left, right)
-
-
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach a one-row table of totals (a global aggregate) to every row.
+    """Attach the columns of a table of totals with at most one row (a global
+    aggregate) to every row; they are null when it has no row.
 
-    ``totals`` must be a global aggregate, so it has exactly one row whatever
-    the data size; it is broadcast and joined on a constant key, which keeps
-    the join an equi-join.
+    The totals become an uncorrelated scalar subquery: Spark computes the one
+    row in a job of its own and substitutes it into the plan as a value, so
+    no join is involved.
     """
-    key = "_totals_key"
-    return (df.withColumn(key, F.lit(0))
-            .join(F.broadcast(totals.withColumn(key, F.lit(0))), key, "inner")
-            .drop(key))
+    cols = totals.columns
+    packed = totals.select(F.struct(*cols).alias("_totals")).scalar()
+    return df.withColumn("_totals", packed).select(
+        *df.columns, *[F.col(f"_totals.{c}").alias(c) for c in cols])
 
 
 def null_if_nan(col: Column) -> Column:

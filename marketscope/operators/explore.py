@@ -80,21 +80,26 @@ def trim_outliers(df: DataFrame, col: str, by: list[str] = (), lower: float = 0.
     return joined.where(F.col(col).isNull() | F.col(col).between(F.col("lo"), F.col("hi")))
 
 
-def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
-    """Counts per equal-width bin over [min, max], empty bins included; the
-    last bin also holds the maximum, and a constant column gives one bin."""
-    values = df.select(F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    rng = values.agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
+def histogram(df: DataFrame, col: str, bins: int, by: list[str] | tuple[str, ...] = ()
+              ) -> DataFrame:
+    """Counts per equal-width bin over [min, max] (per group of ``by``), empty
+    bins included; the last bin also holds the maximum, and a constant
+    column gives one bin."""
+    by = list(by)
+    values = df.select(*by, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
+    rng = values.groupBy(*by).agg(F.min("_x").alias("lo"), F.max("_x").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / bins
     nbins = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.lit(bins))
     bin_of = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("_x") - F.col("lo")) / width).cast("int") + 1, F.lit(bins)))
-    counted = (with_totals(values, rng).select(bin_of.alias("bin"))
-               .groupBy("bin").agg(F.count(F.lit(1)).alias("listings")))
-    spine = rng.select("lo", "hi", F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
+    with_range = join_on_keys(values, rng, by, "inner") if by else with_totals(values, rng)
+    counted = (with_range.select(*by, bin_of.alias("bin"))
+               .groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("listings")))
+    spine = rng.select(*by, "lo", "hi", F.explode(F.sequence(F.lit(1), nbins)).alias("bin"))
     low = F.col("lo") + (F.col("bin") - 1) * width
-    return (spine.join(counted, "bin", "left")
-            .select(F.col("bin").cast("int"), low.alias("bin_low"), (low + width).alias("bin_high"),
+    return (join_on_keys(spine, counted, [*by, "bin"], "left")
+            .select(*by, F.col("bin").cast("int"), low.alias("bin_low"),
+                    (low + width).alias("bin_high"),
                     F.coalesce(F.col("listings"), F.lit(0)).cast("long").alias("listings")))
 
 
@@ -114,6 +119,31 @@ def box_summary(df: DataFrame, col: str, by: list[str]) -> DataFrame:
         F.count_if((x < lo_fence) | (x > hi_fence)).alias("outliers"))
 
 
+def pivot_summary(df: DataFrame, rows: list[str], col: str, values: list,
+                  agg: Column) -> DataFrame:
+    """Two-way table of ``agg`` by ``rows`` and the listed values of ``col``
+    (one output column per value). Listing the values keeps the plan to one
+    aggregation, without a pass to discover them."""
+    return df.groupBy(*rows).pivot(col, values).agg(agg)
+
+
+def deduplicate(df: DataFrame, keys: list[str], order_by: list[str],
+                normalize: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Keep the first row (smallest ``order_by``) per key, after folding case
+    and white space in the ``normalize`` key columns.
+
+    An aggregate over a struct led by the ordering columns, so rows sharing a
+    key are reduced on every map task before the shuffle.
+    """
+    folded = df
+    for c in normalize:
+        folded = folded.withColumn(f"_k_{c}", norm_name(F.col(c)))
+    group = [f"_k_{c}" if c in normalize else c for c in keys]
+    rest = [c for c in df.columns if c not in order_by]
+    first = F.min(F.struct(*order_by, *rest)).alias("_first")
+    return folded.groupBy(*group).agg(first).select(*[f"_first.{c}" for c in df.columns])
+
+
 def pivot_medians(df: DataFrame, rows: list[str], col: str, values: list, measure: str,
                   prefix: str) -> DataFrame:
     """Two-way table of the median of ``measure`` by ``rows`` and the listed

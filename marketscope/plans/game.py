@@ -193,8 +193,7 @@ def purchase_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
         (F.col("_t1") - F.col("_t0")) / 86_400_000_000 / (F.col("purchases") - 1)))
     cuts = group_quantiles(buyers, [], "mean_gap_days",
                            {f"_c{i}": i / TIERS for i in range(1, TIERS)})
-    out = join_on_keys(buyers.withColumn("_one", F.lit(1)),
-                       cuts.withColumn("_one", F.lit(1)), ["_one"], "left")
+    out = with_totals(buyers, cuts)
     tier = F.when(F.col("mean_gap_days").isNull(), F.lit(None).cast("int"))
     for i in range(1, TIERS):
         tier = tier.when(F.col("mean_gap_days") <= F.col(f"_c{i}"), F.lit(i))

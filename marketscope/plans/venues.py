@@ -64,10 +64,8 @@ def bills(venues: DataFrame) -> DataFrame:
 
 
 def _attach_city(df: DataFrame, city: DataFrame) -> DataFrame:
-    # The city median is a global aggregate with at most one row; an empty
-    # table (no bills at all) must still leave every category in place.
-    return join_on_keys(df.withColumn("_one", F.lit(1)),
-                        city.withColumn("_one", F.lit(1)), ["_one"], "left").drop("_one")
+    # The city median has at most one row (none without any bill).
+    return with_totals(df, city)
 
 
 def seating(venues: DataFrame) -> DataFrame:

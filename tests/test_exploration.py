@@ -62,3 +62,29 @@ def test_profile_of_empty_table_lists_every_column(spark):
     rows = {r["column_name"]: r for r in explore.profile(df).collect()}
     assert set(rows) == {"a", "b"}
     assert rows["a"]["row_count"] == 0 and rows["a"]["min_value"] is None
+
+
+def test_histogram_per_group(spark):
+    rows = [("a", float(i)) for i in range(11)] + [("b", 3.0), ("b", 3.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {(r["g"], r["bin"]): r["listings"] for r in explore.histogram(df, "x", 5, ["g"]).collect()}
+    assert [got[("a", b)] for b in range(1, 6)] == [2, 2, 2, 2, 3]
+    assert got[("b", 1)] == 2 and ("b", 2) not in got
+
+
+def test_deduplicate_folds_case_and_spacing(spark):
+    # Made-up venue rows for the test.
+    rows = [(3, "Cafe  Luna", "x"), (1, " cafe luna", "x"), (2, "Bar", "x"), (4, "bar", "y")]
+    df = spark.createDataFrame(rows, "id int, name string, district string")
+    got = sorted(r["id"] for r in explore.deduplicate(df, ["name", "district"], ["id"],
+                                                      normalize=["name"]).collect())
+    assert got == [1, 2, 4]
+
+
+def test_pivot_summary(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1, 2014, 2.0), (1, 2015, 4.0), (2, 2014, 6.0)],
+                               "rooms int, y int, v double")
+    got = {r["rooms"]: r for r in explore.pivot_summary(df, ["rooms"], "y", [2014, 2015],
+                                                        F.avg("v")).collect()}
+    assert got[1]["2014"] == 2.0 and got[2]["2015"] is None
