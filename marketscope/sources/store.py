@@ -6,14 +6,20 @@ have committed. Readers take the newest version that has the marker, so a
 failed or interrupted write never hides the previous version, and rewriting a
 table never deletes anything a reader may be using. Old versions stay until an
 operator prunes them.
+
+Beside each version folder a small ``<version>.schema.json`` file records the
+written schema, so an empty version (a partitioned write of no rows leaves no
+data files) still reads back with its columns.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 VERSION_PREFIX = "version-"
 
@@ -50,6 +56,30 @@ def has_version(spark: SparkSession, root: str, tag: int) -> bool:
     return any(name.startswith(prefix) for name in committed_versions(spark, root))
 
 
+def write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Record the schema of the table version at ``path``."""
+    fs, hpath = file_system(spark, f"{path}.schema.json")
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(schema.json().encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The recorded schema of the table version at ``path``, if any."""
+    fs, hpath = file_system(spark, f"{path}.schema.json")
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return T.StructType.fromJson(json.loads(text))
+
+
 def write_version(df: DataFrame, root: str, tag: int | None = None,
                   partition_by: list[str] | tuple[str, ...] = (),
                   fmt: str = "parquet") -> str:
@@ -60,6 +90,7 @@ def write_version(df: DataFrame, root: str, tag: int | None = None,
     """
     tag = int(time.time() * 1000) if tag is None else int(tag)
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{tag:020d}-{uuid.uuid4().hex[:8]}"
+    write_schema(df.sparkSession, path, df.schema)
     writer = df.write.format(fmt).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -69,13 +100,17 @@ def write_version(df: DataFrame, root: str, tag: int | None = None,
 
 def read_path(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read one committed version folder returned by ``write_version``."""
-    return spark.read.format(fmt).load(path)
+    schema = stored_schema(spark, path)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
 def read_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of a stored table, or None if there is none."""
     path = latest_version(spark, root)
-    return spark.read.format(fmt).load(path) if path else None
+    return read_path(spark, path, fmt) if path else None
 
 
 def write_mart(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketscope.operators.snapshots import latest_per_key
 from marketscope.sources.schemas import SCHEMAS
 from marketscope.sources.store import (VERSION_PREFIX, committed_versions, file_system,
-                                       has_version, write_version)
+                                       has_version, stored_schema, write_schema, write_version)
 
 SNAPSHOT_PREFIX = "snapshot-"
 COMPACT_EVERY = 16
@@ -71,7 +71,11 @@ def log_paths(spark: SparkSession, root: str) -> list[str]:
 def read_log(spark: SparkSession, root: str) -> DataFrame | None:
     """All rows of the log since its newest snapshot, or None when empty."""
     paths = log_paths(spark, root)
-    return spark.read.parquet(*paths) if paths else None
+    if not paths:
+        return None
+    schema = stored_schema(spark, paths[-1])
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
 
 
 def append_changes(spark: SparkSession, rows: DataFrame, root: str, batch_id: int) -> None:
@@ -97,6 +101,7 @@ def summed_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame |
 def write_snapshot(spark: SparkSession, merged: DataFrame, root: str, batch_id: int) -> None:
     """Store the merged table as a snapshot covering batches up to ``batch_id``."""
     path = f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+    write_schema(spark, path, merged.schema)
     merged.write.mode("errorifexists").parquet(path)
 
 

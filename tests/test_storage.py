@@ -95,3 +95,11 @@ def test_file_missing_a_column_in_a_folder_fails_strict_scan(spark, odd, tmp_pat
         part.rename(combined / ("z-" + part.name))
     with pytest.raises(Exception):
         load(spark, str(tmp_path / "raw2"), "flat_ads", strict=True).select("ad_id").collect()
+
+
+def test_empty_partitioned_version_reads_back_with_columns(spark, tmp_path):
+    from marketscope.sources.store import read_mart, write_mart
+    empty = spark.createDataFrame([], "ad_id long, pub_year int")
+    write_mart(empty, str(tmp_path / "m"), partition_by=["pub_year"])
+    back = read_mart(spark, str(tmp_path / "m"))
+    assert back.count() == 0 and set(back.columns) == {"ad_id", "pub_year"}
