@@ -23,8 +23,8 @@ def test_market_mart_is_stored_partitioned(spark, sf001, tmp_path):
     out = str(tmp_path / "mart")
     stored = realty.market_mart(spark, sf001, out)
     assert_matches(stored, sf001, reference_sql("market_mart"))
-    levels = sorted(p.name for p in next((tmp_path / "mart").iterdir()).iterdir()
-                    if p.name.startswith("level="))
+    version = next(p for p in (tmp_path / "mart").iterdir() if p.is_dir())
+    levels = sorted(p.name for p in version.iterdir() if p.name.startswith("level="))
     assert levels == [f"level={i}" for i in range(8)]
 
 
