@@ -30,6 +30,8 @@ AGE_BANDS = (("<18", 18), ("18-24", 25), ("25-34", 35), ("35-44", 45))
 TOP_SHARES = (0.01, 0.1, 0.2)
 LATE_AFTER_SECONDS = 24 * 3600
 TIERS = 3
+# Cohort spending is measured over a player's first 30, 60 and 90 days.
+COHORT_HORIZONS = (30, 60, 90)
 
 PURCHASE_COLUMNS = ["player_id", "purchased_at", "received_at", "item_code", "amount"]
 
@@ -261,6 +263,59 @@ def spend_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
     return sums.select(F.inline(F.array(*rows)))
 
 
+def cohort_spend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per registration month: players and their paid item spending over their
+    first 30, 60 and 90 days, to compare the monetisation of cohorts."""
+    gamers, purchases = _load_purchases(spark, raw_dir, known_only=False)
+    return cohort_spending(gamers, purchases, COHORT_HORIZONS)
+
+
+def cohort_spending(gamers: DataFrame, purchases: DataFrame,
+                    horizons: tuple[int, ...] = COHORT_HORIZONS) -> DataFrame:
+    """Cohort spending from players and distinct purchases (see ``cohort_spend``).
+
+    Day 0 is the registration date; a purchase counts for horizon h when it
+    falls on days 0 .. h-1. The data ends on the date of the newest purchase,
+    so for each horizon only players whose first h days all lie within the data
+    are counted (``players_<h>d``), and buyers and spend are taken over those
+    players alone; a young cohort is not understated by days not yet seen.
+
+    Paid purchases are first summed per player and day (combined on the map
+    side), so however many purchases one player makes, the join with the
+    players carries at most one row per day of that player. The per-player sums
+    reuse the join's partitioning, and the per-cohort sums combine partially.
+    """
+    end = purchases.agg(F.to_date(F.max("purchased_at")).alias("_end"))
+    daily = (purchases.where(F.col("amount") > 0)
+             .groupBy("player_id", F.to_date("purchased_at").alias("_day"))
+             .agg(F.sum("amount").alias("_amount")))
+    registered = gamers.select("player_id", F.to_date("registered_at").alias("_reg"))
+    day = F.datediff("_day", "_reg")
+    per_player = daily.join(registered, "player_id").groupBy("player_id", "_reg").agg(
+        *[F.sum(F.when((day >= 0) & (day < h), F.col("_amount"))).alias(f"_s{h}")
+          for h in horizons])
+
+    def observed(h: int) -> F.Column:
+        return F.date_add("_reg", h - 1) <= F.col("_end")
+
+    cohort = F.trunc("_reg", "month").alias("cohort_month")
+    buyers = with_totals(per_player, end).groupBy(cohort).agg(
+        *[F.count_if(observed(h) & (F.col(f"_s{h}") > 0)).alias(f"buyers_{h}d") for h in horizons],
+        *[F.sum(F.when(observed(h), F.col(f"_s{h}"))).alias(f"_spent{h}") for h in horizons])
+    players = with_totals(registered, end).groupBy(cohort).agg(
+        F.count(F.lit(1)).alias("players"),
+        *[F.count_if(observed(h)).alias(f"players_{h}d") for h in horizons])
+    out = players.join(buyers, "cohort_month", "left")
+    cols = ["cohort_month", "players"]
+    for h in horizons:
+        spent = F.coalesce(F.col(f"_spent{h}"), F.lit(0.0))
+        cols += [f"players_{h}d",
+                 F.coalesce(F.col(f"buyers_{h}d"), F.lit(0)).alias(f"buyers_{h}d"),
+                 F.when(F.col(f"players_{h}d") > 0, spent).alias(f"spent_{h}d"),
+                 ratio(spent, f"players_{h}d").alias(f"spend_per_player_{h}d")]
+    return out.select(*cols)
+
+
 CURATED_COLUMNS = ("transaction_id", "player_id", "purchased_at", "item_code", "amount", "paid",
                    "delay_seconds")
 
@@ -277,7 +332,11 @@ def curated_purchases(purchases: DataFrame) -> DataFrame:
 def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame,
                             out_dir: str) -> tuple[str, str]:
     """Store distinct purchases of known players partitioned by purchase date;
-    purchases of unknown players and negative amounts go to quarantine."""
+    purchases of unknown players and negative amounts go to quarantine.
+
+    Negative amounts are copied from the stored purchases (a scan with the
+    amount filter pushed down) instead of deduplicating the raw rows again.
+    """
     purchases = distinct_purchases(game_purchases)
     known = curated_purchases(known_player_purchases(purchases, gamers))
     unknown = purchases.join(gamers.select("player_id"), "player_id", "left_anti")
@@ -286,7 +345,8 @@ def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame,
                          f"{out_dir}/purchases", partition_by=["purchase_date"])
     unknown_path = write_version(curated_purchases(unknown),
                                  f"{out_dir}/quarantine_unknown_players")
-    write_version(known.where(F.col("amount") < 0), f"{out_dir}/quarantine_negative_amounts")
+    stored = read_path(gamers.sparkSession, path).select(*CURATED_COLUMNS)
+    write_version(stored.where(F.col("amount") < 0), f"{out_dir}/quarantine_negative_amounts")
     return path, unknown_path
 
 

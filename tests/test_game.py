@@ -10,7 +10,7 @@ from tests.oracle import assert_job_matches, assert_matches
 
 JOBS = ["payer_share_by_race", "payer_share_by_class", "payer_share_by_profile",
         "purchase_activity", "purchase_frequency", "item_popularity", "daily_purchases",
-        "spend_concentration"]
+        "spend_concentration", "cohort_spend"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -63,3 +63,36 @@ def test_value_ranks_against_brute_force(spark):
     for v, (c, before) in got.items():
         assert c == present.count(v)
         assert before == sum(1 for w in present if w > v)
+
+
+def test_cohort_spending_by_hand(spark):
+    import datetime as dt
+    ts = dt.datetime
+    gamers = spark.createDataFrame(
+        [(1, ts(2024, 1, 10, 10)), (2, ts(2024, 1, 31, 23)), (3, ts(2024, 3, 15)),
+         (4, ts(2024, 2, 1))], "player_id long, registered_at timestamp")
+    rows = [(10, 1, ts(2024, 1, 10, 9), 5.0),      # day 0, before the registration hour
+            (11, 1, ts(2024, 2, 8, 23), 10.0),     # day 29: inside 30 days
+            (11, 1, ts(2024, 2, 8, 23), 10.0),     # repeated delivery
+            (12, 1, ts(2024, 2, 9), 20.0),         # day 30: 60 and 90 days only
+            (13, 1, ts(2024, 1, 5), 100.0),        # before registration
+            (14, 1, ts(2024, 1, 11), 0.0),         # free
+            (15, 1, ts(2024, 1, 12), -3.0),        # negative
+            (16, 3, ts(2024, 3, 15), 7.0),         # cohort too young for any horizon
+            (17, 4, ts(2024, 3, 31, 8), 4.0),      # day 59
+            (18, 99, ts(2024, 3, 31, 12), 1.0)]    # unknown player; data ends this day
+    purchases = game.distinct_purchases(spark.createDataFrame(
+        [(t, p, at, at, 1, a) for t, p, at, a in rows],
+        "transaction_id long, player_id long, purchased_at timestamp, received_at timestamp, "
+        "item_code int, amount double"))
+    got = {r["cohort_month"]: r.asDict() for r in game.cohort_spending(gamers, purchases).collect()}
+    jan, feb, mar = (got[dt.date(2024, m, 1)] for m in (1, 2, 3))
+    assert (jan["players"], jan["players_30d"], jan["buyers_30d"], jan["spent_30d"]) == (2, 2, 1, 15.0)
+    assert jan["spend_per_player_30d"] == 7.5
+    assert (jan["players_60d"], jan["buyers_60d"], jan["spent_60d"]) == (2, 1, 35.0)
+    assert (jan["players_90d"], jan["buyers_90d"], jan["spent_90d"]) == (0, 0, None)
+    assert jan["spend_per_player_90d"] is None
+    assert (feb["players_30d"], feb["buyers_30d"], feb["spent_30d"]) == (1, 0, 0.0)
+    assert (feb["players_60d"], feb["buyers_60d"], feb["spent_60d"]) == (1, 1, 4.0)
+    assert feb["players_90d"] == 0
+    assert (mar["players"], mar["players_30d"], mar["spent_30d"]) == (1, 0, None)
