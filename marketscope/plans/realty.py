@@ -29,6 +29,8 @@ SEASON_YEARS = (2015, 2018)
 CLOSE_BANDS = (("1-30", 30), ("31-90", 90), ("91-180", 180))
 MIN_SEGMENT_LISTINGS = 50
 MIN_LOCALITY_LISTINGS = 20
+# Distance-to-airport bands: label and exclusive upper edge in metres.
+AIRPORT_BANDS = (("under 10 km", 10_000), ("10-20 km", 20_000), ("20-30 km", 30_000))
 
 
 # ---------------------------------------------------------------- building blocks
@@ -311,6 +313,58 @@ def center_distance_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out.select("km", "listings", "median_ppm", "mean_ppm", "median_area")
 
 
+def amenity_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per zone, listing feature and feature level: listings, median price per
+    m² and its ratio to the zone's median, to show which features go with
+    higher prices (balconies, parks within 3 km, airport distance, apartment
+    status and layout)."""
+    cur = _listings(spark, raw_dir, ["balcony", "parks_around3000", "airports_nearest",
+                                     "is_apartment", "studio", "open_plan"])
+    return feature_prices(cur)
+
+
+def feature_levels() -> list[tuple[str, F.Column]]:
+    """(feature, level expression) pairs; an unknown value is its own level."""
+    def known(col: str, level: F.Column) -> F.Column:
+        return F.when(F.col(col).isNull(), F.lit("unknown")).otherwise(level)
+
+    airport = None
+    for label, upper in AIRPORT_BANDS:
+        nearer = F.col("airports_nearest") < upper
+        airport = (F.when(nearer, F.lit(label)) if airport is None
+                   else airport.when(nearer, F.lit(label)))
+    return [
+        ("balcony", known("balcony", F.when(F.col("balcony") == 0, F.lit("none"))
+                          .when(F.col("balcony") == 1, F.lit("one"))
+                          .otherwise(F.lit("two or more")))),
+        ("parks_within_3km", known("parks_around3000", F.when(
+            F.col("parks_around3000") == 0, F.lit("none")).otherwise(F.lit("one or more")))),
+        ("airport_distance", known("airports_nearest",
+                                   airport.otherwise(F.lit(f"{AIRPORT_BANDS[-1][1] // 1000}+ km")))),
+        ("apartment_status", known("is_apartment", F.when(
+            F.col("is_apartment"), F.lit("apartment")).otherwise(F.lit("flat")))),
+        ("layout", F.when(F.col("studio"), F.lit("studio"))
+         .when(F.col("open_plan"), F.lit("open plan")).otherwise(F.lit("standard"))),
+    ]
+
+
+def feature_prices(cur: DataFrame) -> DataFrame:
+    """Feature price table from current listings (see ``amenity_prices``).
+
+    Each listing is unpivoted to one row per feature, so all features share
+    one count and one exact-median pass over (zone, feature, level).
+    """
+    keys = ["zone", "feature", "level"]
+    long = cur.select("zone", "ppm", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("feature"), level.alias("level"))
+        for name, level in feature_levels()])))
+    counts = long.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
+    out = join_on_keys(counts, median_of(long, keys, "ppm", "median_ppm"), keys)
+    out = join_on_keys(out, median_of(cur, ["zone"], "ppm", "_zone_ppm"), ["zone"])
+    return out.select(*keys, "listings", "median_ppm",
+                      ratio("median_ppm", "_zone_ppm").alias("ratio_to_zone"))
+
+
 def approx_price_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Approximate deciles of price per m² per zone, from a mergeable sketch."""
     cur = _listings(spark, raw_dir)
