@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.text import (average_bill as parse_bill, bill_kind, bill_numbers,
-                                        compose_yo, cup_price, norm_name, trim_spaces)
+                                        compose_yo, cup_price, norm_name, norm_place,
+                                        trim_spaces)
 from marketscope.operators.association import phik_matrix as phik
 from marketscope.operators.explore import duplicate_groups
 from marketscope.operators.quantiles import group_quantiles, median_of
@@ -24,6 +25,7 @@ from marketscope.sources.raw import load
 from marketscope.sources.store import read_path, write_version
 
 TOP_K = 15
+TOP_STREETS = 10
 MIN_CELL_VENUES = 10
 ROUND_THE_CLOCK = "круглосуточно"
 
@@ -185,6 +187,51 @@ def largest_chains(spark: SparkSession, raw_dir: str) -> DataFrame:
         "main_category")
 
 
+def street_key(address: F.Column) -> F.Column:
+    """Street of an address 'city, street, number[, building]' as a place-name
+    key (case, spacing and ё do not matter); null when the address has no
+    second part."""
+    street = norm_place(F.get(F.split(address, ","), 1))
+    return F.when(street != "", street)
+
+
+def _with_street(venues: DataFrame) -> DataFrame:
+    return venues.withColumn("street", street_key(F.col("address"))).where(
+        F.col("street").isNotNull())
+
+
+def top_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The 10 streets with the most venues, with their districts, chain share,
+    mean rating and main category."""
+    v = _with_street(_venues(spark, raw_dir))
+    per_cat = v.groupBy("street", "category").agg(F.count(F.lit(1)).alias("_n"))
+    main = per_cat.groupBy("street").agg(
+        F.min(F.struct((-F.col("_n")).alias("_neg"), "category")).alias("_m"))
+    streets = v.groupBy("street").agg(
+        F.count(F.lit(1)).alias("venues"), F.count_distinct("district").alias("districts"),
+        ratio(F.count_if(F.col("chain") == 1), F.count(F.lit(1))).alias("chain_share"),
+        F.avg("rating").alias("mean_rating"))
+    streets = streets.join(main, "street").withColumn("main_category", F.col("_m.category"))
+    return top_k(streets, [F.col("venues").desc(), F.col("street").asc()], TOP_STREETS).select(
+        F.col("position").cast("int"), "street", "venues", "districts", "chain_share",
+        "mean_rating", "main_category")
+
+
+def single_venue_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per district: streets with a venue there, streets with exactly one
+    venue in the whole city that lie there, and their share."""
+    v = _with_street(_venues(spark, raw_dir))
+    singles = (v.groupBy("street").agg(F.count(F.lit(1)).alias("_n"),
+                                        F.min("district").alias("district"))
+               .where(F.col("_n") == 1).groupBy("district")
+               .agg(F.count(F.lit(1)).alias("single_venue_streets")))
+    streets = v.groupBy("district").agg(F.count_distinct("street").alias("streets"))
+    out = join_on_keys(streets, singles, ["district"])
+    single = F.coalesce(F.col("single_venue_streets"), F.lit(0))
+    return out.select("district", "streets", single.alias("single_venue_streets"),
+                      ratio(single, "streets").alias("single_share"))
+
+
 def cappuccino_price(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per district: median, lowest and highest published cappuccino price."""
     v = _venues(spark, raw_dir).withColumn("cup", cup_price(F.col("avg_bill"))).where(

@@ -7,7 +7,8 @@ from tests.oracle import assert_job_matches
 
 JOBS = ["venue_mix", "average_bill", "seating_capacity", "top_venues", "top_venues_by_category",
         "opening_opportunities", "chain_share", "largest_chains", "cappuccino_price",
-        "round_the_clock", "price_band_mix", "venue_duplicates"]
+        "round_the_clock", "price_band_mix", "venue_duplicates", "top_streets",
+        "single_venue_streets"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -32,3 +33,15 @@ def test_bill_parsing(spark):
     got = df.select(average_bill(F.col("t")).alias("b"), cup_price(F.col("t")).alias("c")).collect()
     assert [r["b"] for r in got] == [1450.0, 500.0, 350.0, 200.0, None, None]
     assert [r["c"] for r in got] == [None, None, None, None, 200.0, None]
+
+
+def test_street_key(spark):
+    from pyspark.sql import functions as F
+    from marketscope.plans.venues import street_key
+    addresses = ["Город, Лесная улица, 5", "город,  лесная   УЛИЦА ,7, корп. 2",
+                 "Город, Ёлкская улица, 1", "Город, Елкская улица, 2",
+                 "Город, Е\u0308лкская улица, 3", "Город без улицы", "Город, , 4"]
+    df = spark.createDataFrame([(a,) for a in addresses], "address string")
+    got = [r[0] for r in df.select(street_key(F.col("address"))).collect()]
+    assert got == ["лесная улица", "лесная улица", "елкская улица", "елкская улица",
+                   "елкская улица", None, None]
