@@ -146,8 +146,10 @@ def sizes(sessions: DataFrame) -> DataFrame:
                              n_for_mean(F.col("sd_pps"), LIFT_PAGES_PER_SESSION).alias("n_mean"))
 
 
-def arm_summary(unit_rows: DataFrame, value: F.Column, keep: F.Column | None = None) -> DataFrame:
-    """Per test: count, mean and sample variance of ``value`` in each arm."""
+def arm_summary(unit_rows: DataFrame, value: F.Column, keep: F.Column | None = None,
+                by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Per test (and segment of ``by``): count, mean and sample variance of
+    ``value`` in each arm."""
     rows = unit_rows.where(keep) if keep is not None else unit_rows
     out = []
     for arm, tag in ((CONTROL, "a"), (TREATMENT, "b")):
@@ -155,14 +157,15 @@ def arm_summary(unit_rows: DataFrame, value: F.Column, keep: F.Column | None = N
         out += [F.count_if(in_arm).alias(f"n_{tag}"),
                 F.avg(F.when(in_arm, value)).alias(f"m_{tag}"),
                 F.var_samp(F.when(in_arm, value)).alias(f"v_{tag}")]
-    return rows.groupBy("test_name").agg(*out)
+    return rows.groupBy("test_name", *by).agg(*out)
 
 
 def proportions_test(unit_rows: DataFrame, alpha: float = ALPHA,
-                     metric: str = "engaged") -> DataFrame:
-    """Two-proportion z-test of a per-user flag (default: engaged) per test,
-    A as control."""
-    s = arm_summary(unit_rows, F.col(metric).cast("double"))
+                     metric: str = "engaged", by: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Two-proportion z-test of a per-user flag (default: engaged) per test
+    and segment of ``by``, A as control."""
+    keys = ["test_name", *by]
+    s = arm_summary(unit_rows, F.col(metric).cast("double"), by=by)
     pa, pb, na, nb = F.col("m_a"), F.col("m_b"), F.col("n_a"), F.col("n_b")
     lift = pb - pa
     pooled = (pa * na + pb * nb) / (na + nb)
@@ -171,12 +174,11 @@ def proportions_test(unit_rows: DataFrame, alpha: float = ALPHA,
     z = F.try_divide(lift, se_pooled)
     za = _z(1 - alpha / 2)
     return s.select(
-        "test_name", "n_a", "n_b", pa.alias("p_a"), pb.alias("p_b"), lift.alias("lift_abs"),
-        F.try_divide(lift, pa).alias("lift_rel"), z.alias("z")).withColumn(
-        "p_value", normal_p_udf(F.col("z"))).join(
-        s.select("test_name", (lift - za * se).alias("ci_low"), (lift + za * se).alias("ci_high")),
-        "test_name").select(
-        "test_name", "n_a", "n_b", "p_a", "p_b", "lift_abs", "lift_rel", "z", "p_value",
+        *keys, "n_a", "n_b", pa.alias("p_a"), pb.alias("p_b"), lift.alias("lift_abs"),
+        F.try_divide(lift, pa).alias("lift_rel"), z.alias("z"),
+        (lift - za * se).alias("ci_low"), (lift + za * se).alias("ci_high")).withColumn(
+        "p_value", normal_p_udf(F.col("z"))).select(
+        *keys, "n_a", "n_b", "p_a", "p_b", "lift_abs", "lift_rel", "z", "p_value",
         "ci_low", "ci_high", (F.col("p_value") < alpha).alias("significant"))
 
 
@@ -344,6 +346,27 @@ def registration_guardrail(spark: SparkSession, raw_dir: str) -> DataFrame:
     return proportions_test(_units(spark, raw_dir), metric="registered")
 
 
+def segment_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per test and device: the engagement z-test of ``compare_proportions``
+    within the segment, to see whether an effect holds on every device.
+
+    Testing several segments raises the chance that one looks significant by
+    luck, so ``significant_adjusted`` compares the p-value with alpha divided
+    by the test's number of segments (Bonferroni).
+    """
+    return segment_tests(_units(spark, raw_dir), ["device"])
+
+
+def segment_tests(unit_rows: DataFrame, by: list[str], alpha: float = ALPHA) -> DataFrame:
+    """Per-segment engagement tests with a Bonferroni-adjusted decision (see
+    ``segment_effects``). The segment count is a window over the test
+    results, one row per test and segment."""
+    tests = proportions_test(unit_rows, alpha, by=by)
+    segments = F.count(F.lit(1)).over(Window.partitionBy("test_name"))
+    return tests.withColumn("segments", segments).withColumn(
+        "significant_adjusted", F.col("p_value") < alpha / F.col("segments"))
+
+
 def compare_means(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per test: Welch's test of pages per session between arms."""
     return welch_test(_units(spark, raw_dir))

@@ -38,6 +38,19 @@ def test_compare_proportions(spark, sf001, odd):
             assert r["significant"] == (r["p_value"] < 0.05)
 
 
+def test_segment_effects(spark, sf001, odd):
+    for data in (sf001, odd):
+        got = experiments.segment_effects(spark, data)
+        assert_matches(got.drop("p_value", "significant", "significant_adjusted"), data,
+                       reference_sql("segment_effects_statistics"))
+        for r in got.collect():
+            if r["z"] is None:  # an empty arm or no variation in the segment
+                assert r["p_value"] is None and r["significant_adjusted"] is None
+                continue
+            assert r["p_value"] == pytest.approx(normal_two_sided_p(r["z"]), abs=1e-12)
+            assert r["significant_adjusted"] == (r["p_value"] < 0.05 / r["segments"])
+
+
 def test_compare_means(spark, sf001, odd):
     for data in (sf001, odd):
         got = experiments.compare_means(spark, data)
