@@ -178,6 +178,36 @@ def exit_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
                       "deal_multiple_median")
 
 
+def nominal_acquisitions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category of the acquired company: deals, deals at a nominal price
+    (a price of 1; 0 means undisclosed), how many of those bought companies
+    that had raised money, and how much those companies had raised, to size
+    exits that returned next to nothing to investors.
+
+    Deals of companies missing from the company table, like companies without
+    a category, fall in the null category.
+    """
+    companies, rounds = _tables(spark, raw_dir)
+    raised = company_funding(rounds).select("company_id", "total_raised")
+    deals = (load(spark, raw_dir, "company_deals")
+             .select(F.col("acquired_company_id").alias("company_id"), "price_amount")
+             .join(companies.select("company_id", "category_code"), "company_id", "left")
+             .join(raised, "company_id", "left"))
+    nominal = F.col("price_amount") == 1
+    funded_nominal = nominal & (F.coalesce(F.col("total_raised"), F.lit(0.0)) > 0)
+    counts = deals.groupBy("category_code").agg(
+        F.count(F.lit(1)).alias("deals"), F.count_if(nominal).alias("nominal_deals"),
+        F.count_if(funded_nominal).alias("funded_nominal"),
+        F.sum(F.when(funded_nominal, F.col("total_raised"))).alias("_raised"))
+    med = median_of(deals.where(funded_nominal), ["category_code"], "total_raised",
+                    "median_raised")
+    out = join_on_keys(counts, med, ["category_code"])
+    return out.select("category_code", "deals", "nominal_deals",
+                      ratio("nominal_deals", "deals").alias("nominal_share"), "funded_nominal",
+                      F.coalesce(F.col("_raised"), F.lit(0.0)).alias("raised_of_funded_nominal"),
+                      "median_raised")
+
+
 def shortlist_startups(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 20 best-scored operating, never-acquired, funded startups."""
     companies, rounds = _tables(spark, raw_dir)
