@@ -313,6 +313,19 @@ def center_distance_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
     return out.select("km", "listings", "median_ppm", "mean_ppm", "median_area")
 
 
+def weekday_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per zone and weekday of publication (1 = Monday): listings, median
+    price per m², share closed and median days on market, with the median
+    price's ratio to the zone's, to see whether the day an ad goes up matters."""
+    cur = _listings(spark, raw_dir).withColumn(
+        "weekday", (F.weekday("first_day_exposition") + 1).cast("int"))
+    m = segment_measures(cur, ["zone", "weekday"])
+    m = join_on_keys(m, median_of(cur, ["zone"], "ppm", "_zone_ppm"), ["zone"])
+    return m.select("zone", "weekday", "listings", "median_ppm",
+                    ratio("median_ppm", "_zone_ppm").alias("ratio_to_zone"),
+                    "share_closed", "median_days")
+
+
 def amenity_prices(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per zone, listing feature and feature level: listings, median price per
     m² and its ratio to the zone's median, to show which features go with

@@ -8,7 +8,8 @@ from tests.oracle import assert_job_matches
 JOBS = ["listing_segments", "rank_segments", "time_on_market_bands", "locality_canonical",
         "compare_localities", "seller_seasonality", "buyer_seasonality", "peak_periods",
         "listing_price_revisions", "floor_position_prices", "center_distance_bands",
-        "listing_quality_report", "segment_price_trend", "amenity_prices"]
+        "listing_quality_report", "segment_price_trend", "amenity_prices",
+        "weekday_prices"]
 
 
 @pytest.mark.parametrize("name", JOBS)
