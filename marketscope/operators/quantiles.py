@@ -113,3 +113,24 @@ def median_of(df: DataFrame, by: list[str] | tuple[str, ...], value: str, name:
               exact: bool = True) -> DataFrame:
     """Per-group median of ``value`` as column ``name``."""
     return group_quantiles(df, by, value, {name: 0.5}, exact=exact)
+
+
+def medians_of(df: DataFrame, by: list[str] | tuple[str, ...], columns: dict[str, str],
+               exact: bool = True) -> DataFrame:
+    """Per-group medians of several columns in one quantile pass.
+
+    ``columns`` maps an output name to its input column. The columns are
+    unpivoted to (measure, value) rows, so one sketch and one slab pass serve
+    all of them instead of one pass (and one join) per column. A group gets a
+    null median for a column without values there.
+    """
+    by = list(by)
+    names = list(columns)
+    if len(names) == 1:
+        return median_of(df, by, columns[names[0]], names[0], exact)
+    long = df.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(j).alias("_measure"), F.col(columns[n]).cast("double").alias("_x"))
+        for j, n in enumerate(names)])))
+    per = group_quantiles(long, [*by, "_measure"], "_x", {"_med": 0.5}, exact=exact)
+    return per.groupBy(*by).agg(*[F.max(F.when(F.col("_measure") == j, F.col("_med"))).alias(n)
+                                  for j, n in enumerate(names)])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.columns import join_on_keys, ratio
 from marketscope.functions.text import norm_place
 from marketscope.operators.calendar import month_spine
-from marketscope.operators.quantiles import group_quantiles, median_of
+from marketscope.operators.quantiles import group_quantiles, median_of, medians_of
 from marketscope.operators.ranking import mean_of_present, percent_rank_small
 from marketscope.operators.snapshots import first_per_key, latest_per_key
 from marketscope.sources.raw import load
@@ -61,8 +61,8 @@ def segment_measures(listings: DataFrame, by: list[str]) -> DataFrame:
     listings and share closed per group of ``by``."""
     counts = listings.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"),
                                        F.count_if("closed").alias("_closed"))
-    out = join_on_keys(counts, median_of(listings, by, "ppm", "median_ppm"), by)
-    out = join_on_keys(out, median_of(listings, by, "days_exposition", "median_days"), by)
+    out = join_on_keys(counts, medians_of(listings, by, {"median_ppm": "ppm",
+                                                         "median_days": "days_exposition"}), by)
     return out.select(*by, "listings", "median_ppm", "median_days",
                       ratio("_closed", "listings").alias("share_closed"))
 
@@ -144,8 +144,8 @@ def time_on_market_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
     cur = cur.withColumn("band", band.otherwise(F.lit("181+")))
     by = ["zone", "band"]
     counts = cur.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"))
-    out = join_on_keys(counts, median_of(cur, by, "total_area", "median_area"), by)
-    out = join_on_keys(out, median_of(cur, by, "ppm", "median_ppm"), by)
+    out = join_on_keys(counts, medians_of(cur, by, {"median_area": "total_area",
+                                                    "median_ppm": "ppm"}), by)
     zone_total = F.sum("listings").over(Window.partitionBy("zone"))
     return out.select("zone", "band", "listings", ratio(F.col("listings"), zone_total)
                       .alias("share"), "median_area", "median_ppm")
@@ -308,8 +308,8 @@ def center_distance_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
     cur = cur.withColumn("km", F.floor(F.col("city_centers_nearest") / 1000).cast("int"))
     counts = cur.groupBy("km").agg(F.count(F.lit(1)).alias("listings"),
                                    F.avg("ppm").alias("mean_ppm"))
-    out = join_on_keys(counts, median_of(cur, ["km"], "ppm", "median_ppm"), ["km"])
-    out = join_on_keys(out, median_of(cur, ["km"], "total_area", "median_area"), ["km"])
+    out = join_on_keys(counts, medians_of(cur, ["km"], {"median_ppm": "ppm",
+                                                        "median_area": "total_area"}), ["km"])
     return out.select("km", "listings", "median_ppm", "mean_ppm", "median_area")
 
 

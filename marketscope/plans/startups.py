@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.columns import join_on_keys, ratio
 from marketscope.functions.text import norm_name
 from marketscope.operators.calendar import year_spine
-from marketscope.operators.quantiles import median_of
+from marketscope.operators.quantiles import median_of, medians_of
 from marketscope.operators.ranking import mean_of_present, percent_ranks_large, top_k
 from marketscope.operators.snapshots import distinct_by_key
 from marketscope.session import work_dir
@@ -295,10 +295,9 @@ def company_lifespan(spark: SparkSession, raw_dir: str) -> DataFrame:
          .withColumn("_life", F.datediff("closed_at", "founded_at"))
          .withColumn("_to_first", F.datediff("_first", "founded_at")))
     counts = c.groupBy("category_code").agg(F.count("_life").alias("closed_known"))
-    out = join_on_keys(counts, median_of(c, ["category_code"], "_life", "median_life_days"),
-                       ["category_code"])
-    out = join_on_keys(out, median_of(c, ["category_code"], "_to_first",
-                                      "median_days_to_first_round"), ["category_code"])
+    out = join_on_keys(counts, medians_of(c, ["category_code"], {
+        "median_life_days": "_life", "median_days_to_first_round": "_to_first"}),
+        ["category_code"])
     return out.select("category_code", "closed_known", "median_life_days",
                       "median_days_to_first_round")
 

@@ -5,7 +5,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketscope.operators.quantiles import group_quantiles
+from marketscope.operators.quantiles import group_quantiles, medians_of
 from marketscope.operators.ranking import (percent_rank_large, percent_rank_small,
                                            percent_ranks_large)
 from marketscope.operators.snapshots import latest_per_key
@@ -64,3 +64,25 @@ def test_latest_per_key_collapses_copies(spark):
     df = spark.createDataFrame(rows, "k int, t int, v string")
     got = sorted(tuple(r) for r in latest_per_key(df, "k", "t").collect())
     assert got == [(1, 2, "new"), (2, 5, "only")]
+
+
+def test_medians_of_several_columns(spark):
+    rng = np.random.default_rng(3)
+    n = 5_000
+    g = rng.choice(["a", "b", None], size=n, p=[0.6, 0.39, 0.01])
+    x = rng.normal(10, 3, size=n).round(2)
+    y = rng.integers(0, 50, size=n).astype(float)
+    y[g == "b"] = np.nan                      # a column with no values in one group
+    x[rng.random(n) < 0.1] = np.nan
+    pdf = pd.DataFrame({"g": g, "x": x, "y": y})
+    pdf.loc[len(pdf)] = ["solo", 1.5, 7.0]
+    got = medians_of(spark.createDataFrame(pdf), ["g"], {"mx": "x", "my": "y"}).toPandas()
+    assert len(got) == 4
+    for _, row in got.iterrows():
+        sel = (pdf.g == row.g) if row.g is not None else pdf.g.isna()
+        for name, col in (("mx", "x"), ("my", "y")):
+            values = pdf[sel][col].dropna().to_numpy()
+            if len(values) == 0:
+                assert row[name] is None or np.isnan(row[name])
+            else:
+                assert row[name] == pytest.approx(np.median(values), abs=1e-9)
