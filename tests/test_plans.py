@@ -9,7 +9,9 @@ from marketscope.plans import experiments, game, realty, startups, venues
 
 FACT_JOBS = [realty.listing_segments, realty.market_mart_table, experiments.unit_metrics,
              experiments.daily_active_users, game.purchase_activity, game.spend_concentration,
-             startups.shortlist_startups, venues.opening_opportunities]
+             startups.shortlist_startups, venues.opening_opportunities, game.cohort_spend,
+             realty.amenity_prices, realty.weekday_prices, venues.top_streets,
+             startups.nominal_acquisitions]
 
 
 @pytest.mark.parametrize("job", FACT_JOBS, ids=[j.__name__ for j in FACT_JOBS])
@@ -30,3 +32,15 @@ def test_statistics_run_python_on_aggregates_only(spark, sf001):
     assert python_at >= 0
     # Below the Python step there is an aggregate, so it sees one row per test.
     assert "HashAggregate" in final[python_at:]
+
+
+def test_cohort_purchases_are_summed_before_the_player_join(spark, sf001):
+    df = game.cohort_spend(spark, sf001)
+    df.collect()
+    # The explain text expands the adaptive query stages, unlike the plan's own
+    # text; the join below holds in the initial and the final plan alike.
+    text = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    join_at = re.search(r"(BroadcastHashJoin|SortMergeJoin) \[player_id", text).start()
+    # The player join reads per-(player, day) sums, not purchase rows.
+    assert re.search(r"HashAggregate\(keys=\[player_id#\d+L, _groupingexpression#\d+\], "
+                     r"functions=\[sum\(amount", text[join_at:])
