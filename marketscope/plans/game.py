@@ -10,6 +10,7 @@ players, so every job first reduces them to distinct transactions.
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -337,14 +338,19 @@ def store_curated_purchases(gamers: DataFrame, game_purchases: DataFrame,
     Negative amounts are copied from the stored purchases (a scan with the
     amount filter pushed down) instead of deduplicating the raw rows again.
     """
-    purchases = distinct_purchases(game_purchases)
-    known = curated_purchases(known_player_purchases(purchases, gamers))
-    unknown = purchases.join(gamers.select("player_id"), "player_id", "left_anti")
-    path = write_version(known.withColumn("purchase_date", F.to_date("purchased_at"))
-                         .hint("rebalance", "purchase_date"),
-                         f"{out_dir}/purchases", partition_by=["purchase_date"])
-    unknown_path = write_version(curated_purchases(unknown),
-                                 f"{out_dir}/quarantine_unknown_players")
+    ids = gamers.select("player_id", F.lit(True).alias("_known"))
+    # One deduplication and one join feed both writes (player ids are unique).
+    flagged = (distinct_purchases(game_purchases).join(ids, "player_id", "left")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        known = curated_purchases(flagged.where(F.col("_known").isNotNull()))
+        unknown = curated_purchases(flagged.where(F.col("_known").isNull()))
+        path = write_version(known.withColumn("purchase_date", F.to_date("purchased_at"))
+                             .hint("rebalance", "purchase_date"),
+                             f"{out_dir}/purchases", partition_by=["purchase_date"])
+        unknown_path = write_version(unknown, f"{out_dir}/quarantine_unknown_players")
+    finally:
+        flagged.unpersist()
     stored = read_path(gamers.sparkSession, path).select(*CURATED_COLUMNS)
     write_version(stored.where(F.col("amount") < 0), f"{out_dir}/quarantine_negative_amounts")
     return path, unknown_path
