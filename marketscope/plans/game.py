@@ -237,6 +237,23 @@ def daily_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
         ratio(F.count_if(late), F.count(F.lit(1))).alias("late_share"))
 
 
+def purchase_hours(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per weekday (1 = Monday) and hour of purchase: paid purchases, distinct
+    buyers, currency spent and the cell's share of all paid purchases, to see
+    when players buy."""
+    paid = distinct_purchases(load(spark, raw_dir, "game_purchases")).where(
+        F.col("amount") > 0)
+    cells = paid.groupBy(
+        (F.weekday("purchased_at") + 1).cast("int").alias("weekday"),
+        F.hour("purchased_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_distinct("player_id").alias("buyers"),
+        F.sum("amount").alias("spent"))
+    total = paid.agg(F.count(F.lit(1)).alias("_all"))
+    return with_totals(cells, total).select(
+        "weekday", "hour", "purchases", "buyers", "spent",
+        ratio("purchases", "_all").alias("purchase_share"))
+
+
 def spend_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Share of item spending made by the top 1%, 10% and 20% of buyers.
 

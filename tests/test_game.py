@@ -10,7 +10,7 @@ from tests.oracle import assert_job_matches, assert_matches
 
 JOBS = ["payer_share_by_race", "payer_share_by_class", "payer_share_by_profile",
         "purchase_activity", "purchase_frequency", "item_popularity", "daily_purchases",
-        "spend_concentration", "cohort_spend"]
+        "spend_concentration", "cohort_spend", "purchase_hours"]
 
 
 @pytest.mark.parametrize("name", JOBS)
