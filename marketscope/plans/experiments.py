@@ -34,6 +34,8 @@ SRM_ALPHA = 0.01
 CONTROL, TREATMENT = "A", "B"
 TESTS = ("recsys_new_algo", "interface_refresh")
 RETENTION_DAYS = (1, 7, 14)
+# Registration is measured within a user's first 1, 3 and 7 days.
+FUNNEL_DAYS = (1, 3, 7)
 HEAVY_USERS = 10
 
 
@@ -408,6 +410,45 @@ def retention_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
           for d in RETENTION_DAYS])
 
 
+def registration_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per install week (Monday) and region of the first session: new users
+    and the share who register within their first 1, 3 and 7 days."""
+    return funnel(_sessions(spark, raw_dir), FUNNEL_DAYS)
+
+
+def funnel(sessions: DataFrame, horizons: tuple[int, ...] = FUNNEL_DAYS) -> DataFrame:
+    """Registration funnel from latest session deliveries (see
+    ``registration_funnel``).
+
+    Day 0 is the install date (the user's earliest). The data ends on the
+    newest session date, so horizon h counts only users whose first h days
+    lie within the data (``users_<h>d``). Sessions are first reduced to one
+    row per user and day, so a heavy account adds one row per day to the join.
+    """
+    end = sessions.agg(F.max("session_date").alias("_end"))
+    installs = sessions.groupBy("user_id").agg(F.min("install_date").alias("_install"))
+    signups = daily_usage(sessions).where(F.col("registered") == 1).select("user_id",
+                                                                          "session_date")
+    offset = F.datediff("session_date", "_install")
+    first_signup = (signups.join(installs, "user_id")
+                    .groupBy("user_id").agg(F.min(F.when(offset >= 0, offset)).alias("_signup")))
+    users = (installs.join(first_sessions(sessions).select("user_id", "region"), "user_id")
+             .join(first_signup, "user_id", "left"))
+
+    def observed(h: int) -> F.Column:
+        return F.date_add("_install", h - 1) <= F.col("_end")
+
+    week = F.to_date(F.date_trunc("week", F.col("_install"))).alias("install_week")
+    aggs = [F.count(F.lit(1)).alias("users")]
+    cols = ["install_week", "region", "users"]
+    for h in horizons:
+        aggs += [F.count_if(observed(h)).alias(f"users_{h}d"),
+                 F.count_if(observed(h) & (F.col("_signup") < h)).alias(f"registered_{h}d")]
+        cols += [f"users_{h}d", f"registered_{h}d",
+                 ratio(f"registered_{h}d", f"users_{h}d").alias(f"registration_rate_{h}d")]
+    return with_totals(users, end).groupBy(week, "region").agg(*aggs).select(*cols)
+
+
 def daily_active_users(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per day and region: active users, new users, sessions and pages per session."""
     sessions = _sessions(spark, raw_dir)

@@ -10,7 +10,8 @@ from marketscope.plans import experiments, reference_sql
 from tests.oracle import assert_job_matches, assert_matches, duckdb_frame
 
 JOBS = ["unit_metrics", "sample_size", "experiment_duration", "assign_arms", "metric_over_time",
-        "test_overlap", "retention_cohorts", "daily_active_users", "heavy_users"]
+        "test_overlap", "retention_cohorts", "daily_active_users", "heavy_users",
+        "registration_funnel"]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -133,3 +134,28 @@ def test_registration_guardrail(spark, sf001, odd):
                        reference_sql("registration_guardrail_statistics"))
         for r in got.collect():
             assert r["p_value"] == pytest.approx(normal_two_sided_p(r["z"]), abs=1e-12)
+
+
+def test_funnel_by_hand(spark):
+    import datetime as dt
+    d = dt.date
+    # (session_id, user_id, session_date, install_date, registration_flag)
+    rows = [(1, 1, d(2025, 3, 3), d(2025, 3, 3), 0),
+            (2, 1, d(2025, 3, 5), d(2025, 3, 3), 1),     # day 2: within 3 and 7 days
+            (3, 2, d(2025, 3, 4), d(2025, 3, 4), 1),     # day 0
+            (4, 3, d(2025, 3, 6), d(2025, 3, 6), 0),     # never registers
+            (5, 3, d(2025, 3, 1), d(2025, 3, 6), 1),     # flag before install: ignored
+            (6, 4, d(2025, 3, 14), d(2025, 3, 14), 1)]   # too late for 3 and 7 days
+    sessions = spark.createDataFrame(
+        [(sid, uid, day, inst, flag, "north", "phone", 3,
+          dt.datetime(day.year, day.month, day.day, 8)) for sid, uid, day, inst, flag in rows],
+        "session_id long, user_id long, session_date date, install_date date, "
+        "registration_flag int, region string, device string, page_counter int, "
+        "session_start_ts timestamp")
+    got = {r["install_week"]: r.asDict() for r in experiments.funnel(sessions).collect()}
+    first, second = got[d(2025, 3, 3)], got[d(2025, 3, 10)]
+    assert (first["users"], first["users_1d"], first["registered_1d"]) == (3, 3, 1)
+    assert (first["users_3d"], first["registered_3d"]) == (3, 2)
+    assert (first["users_7d"], first["registered_7d"]) == (3, 2)
+    assert (second["users"], second["users_1d"], second["registered_1d"]) == (1, 1, 1)
+    assert (second["users_3d"], second["registered_3d"], second["registration_rate_3d"]) == (0, 0, None)
