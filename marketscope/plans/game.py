@@ -300,8 +300,9 @@ def cohort_spending(gamers: DataFrame, purchases: DataFrame,
 
     Paid purchases are first summed per player and day (combined on the map
     side), so however many purchases one player makes, the join with the
-    players carries at most one row per day of that player. The per-player sums
-    reuse the join's partitioning, and the per-cohort sums combine partially.
+    players carries at most one row per day of that player. When the join is a
+    sort-merge join on player_id the per-player sums reuse its partitioning;
+    the per-cohort sums combine partially before their shuffle.
     """
     end = purchases.agg(F.to_date(F.max("purchased_at")).alias("_end"))
     daily = (purchases.where(F.col("amount") > 0)
