@@ -8,6 +8,7 @@ as stored. Rerunning on unchanged input stores the same rows again.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,13 +95,24 @@ def game_monetisation_report(spark: SparkSession, raw_dir: str,
 def ab_test_design(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sample size per region, with stored time-to-fill and power tables."""
     out_dir = out_dir or work_dir(spark, "ab_test_design", raw_dir)
-    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions", strict=True))
-    sizes = read_path(spark, _store(experiments.sizes(sessions), f"{out_dir}/sample_size"))
-    _store(experiments.fill_days(sessions, sizes), f"{out_dir}/experiment_duration")
+    sessions = _latest_sessions(spark, raw_dir)
+    try:
+        sizes = read_path(spark, _store(experiments.sizes(sessions), f"{out_dir}/sample_size"))
+        _store(experiments.fill_days(sessions, sizes), f"{out_dir}/experiment_duration")
+    finally:
+        sessions.unpersist()
     _store(experiments.power_rows(sizes), f"{out_dir}/power_table")
     return sizes
 
 
+def _latest_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest delivery of every session, kept (memory, then local disk) for
+    the several marts a report derives from it, so the deliveries are reduced
+    once per report; lost blocks are recomputed from the raw table."""
+    return (experiments.latest_sessions(load(spark, raw_dir, "app_sessions", strict=True))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
 VERDICT_COLUMNS = ("test_name", "n_a", "n_b", "p_a", "p_b", "lift_abs", "lift_rel", "z",
                    "p_value", "ci_low", "ci_high", "significant")
 
@@ -117,12 +129,15 @@ def ab_test_readout(spark: SparkSession, raw_dir: str, out_dir: str | None = Non
     members_path = _store(members, f"{out_dir}/members")
     _store(experiments.users_in_both_arms(members_raw), f"{out_dir}/members_both_arms")
     members = read_path(spark, members_path)
-    sessions = experiments.latest_sessions(load(spark, raw_dir, "app_sessions", strict=True))
-    units_path = _store(experiments.units(members, sessions), f"{out_dir}/unit_metrics")
+    sessions = _latest_sessions(spark, raw_dir)
+    try:
+        units_path = _store(experiments.units(members, sessions), f"{out_dir}/unit_metrics")
+        _store(experiments.daily_curves(members, sessions), f"{out_dir}/metric_over_time")
+    finally:
+        sessions.unpersist()
     units = read_path(spark, units_path)
     checks_path = _store(experiments.split_check(members_raw), f"{out_dir}/split_checks")
     _store(experiments.welch_test(units), f"{out_dir}/compare_means")
-    _store(experiments.daily_curves(members, sessions), f"{out_dir}/metric_over_time")
     verdict = experiments.proportions_test(units).join(
         read_path(spark, checks_path).select("test_name", "srm"), "test_name", "left")
     stored = read_path(spark, _store(verdict, f"{out_dir}/verdicts"))
