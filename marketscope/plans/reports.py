@@ -51,13 +51,21 @@ def startup_screening_report(spark: SparkSession, raw_dir: str,
     """Clean rounds, funding profile, trend and exit marts; returns the shortlist."""
     out_dir = out_dir or work_dir(spark, "startup_screening_report", raw_dir)
     companies = load(spark, raw_dir, "companies", strict=True)
-    rounds = startups.distinct_rounds(load(spark, raw_dir, "company_rounds", strict=True))
-    startups.store_clean_rounds(startups.clean_rounds(rounds, companies), f"{out_dir}/clean_rounds")
-    _store(startups.funding_profiles(companies, rounds), f"{out_dir}/funding_profile")
-    _store(startups.trend(companies, rounds), f"{out_dir}/funding_trend")
-    _store(startups.exit_outcomes(spark, raw_dir), f"{out_dir}/exit_outcomes")
-    best = startups.shortlist(companies, rounds, load(spark, raw_dir, "company_deals", strict=True))
-    return read_path(spark, _store(best, f"{out_dir}/shortlist"))
+    # Rounds are deduplicated once for all marts (lost blocks are recomputed).
+    rounds = (startups.distinct_rounds(load(spark, raw_dir, "company_rounds", strict=True))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        startups.store_clean_rounds(startups.clean_rounds(rounds, companies),
+                                    f"{out_dir}/clean_rounds")
+        _store(startups.funding_profiles(companies, rounds), f"{out_dir}/funding_profile")
+        _store(startups.trend(companies, rounds), f"{out_dir}/funding_trend")
+        _store(startups.exit_outcomes(spark, raw_dir), f"{out_dir}/exit_outcomes")
+        deals = load(spark, raw_dir, "company_deals", strict=True)
+        shortlist_path = _store(startups.shortlist(companies, rounds, deals),
+                                f"{out_dir}/shortlist")
+    finally:
+        rounds.unpersist()
+    return read_path(spark, shortlist_path)
 
 
 def venue_market_report(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
