@@ -39,3 +39,20 @@ def test_curate_flat_ads_splits_quarantine(spark, odd, tmp_path):
     quarantine = read_version(spark, f"{out}/listings_quarantine")
     assert quarantine.where("valid").count() == 0
     assert quarantine.count() > 0
+
+
+def test_feature_levels_at_edges(spark):
+    rows = [(0, 0, 9_999.0, True, False, False),
+            (1, 3, 10_000.0, False, True, True),     # both studio and open plan: studio
+            (2, None, 30_000.0, None, False, True),
+            (None, 1, None, None, False, False)]
+    df = spark.createDataFrame(rows, "balcony int, parks_around3000 int, airports_nearest double, "
+                                     "is_apartment boolean, studio boolean, open_plan boolean")
+    levels = realty.feature_levels()
+    got = [tuple(r) for r in df.select(*[lv.alias(name) for name, lv in levels]).collect()]
+    assert [name for name, _ in levels] == ["balcony", "parks_within_3km", "airport_distance",
+                                            "apartment_status", "layout"]
+    assert got == [("none", "none", "under 10 km", "apartment", "standard"),
+                   ("one", "one or more", "10-20 km", "flat", "studio"),
+                   ("two or more", "unknown", "30+ km", "unknown", "open plan"),
+                   ("unknown", "one or more", "unknown", "unknown", "standard")]
