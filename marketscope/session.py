@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -34,22 +35,33 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    This is the configured ``spark.checkpoint.dir`` itself, the same in every
+    application, so stored state is found again after a restart. Spark's own
+    checkpoint folder is a random subfolder of it; where only that was set (by
+    ``setCheckpointDir``), its parent is used.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    return found.rstrip("/").rpartition("/")[0] if found else None
 
 
 def work_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     """A folder for a job's stored outputs on shared storage.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one, otherwise the
-    session's warehouse folder, which is where Spark keeps managed tables.
+    Uses ``spark.checkpoint.dir``. Only in local mode may that be unset; the
+    session's warehouse folder, where Spark keeps managed tables, then serves.
     With ``source`` (the input folder) the folder is specific to that input,
     so stream checkpoints and stored tables of different inputs never mix.
     """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    base = checkpoint_dir(spark)
+    if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{base.rstrip('/')}/marketscope/{name}"
     if source:
         folder += "/input-" + hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
