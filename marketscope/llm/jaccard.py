@@ -250,9 +250,9 @@ def _links(texts: DataFrame, clusters: DataFrame, meetings: DataFrame, n: int, p
     if hubs.isEmpty():
         return links
 
-    reached = connected_components(links)
-    hub_groups = hubs.join(reached, F.col("hub") == F.col("node")).select(F.col("component").alias("found"))
-    apart = (large.join(reached.select("node", F.col("component").alias("found")), "node", "left")
+    reached = connected_components(links).withColumnRenamed("component", "found")
+    hub_groups = reached.join(hubs, F.col("hub") == F.col("node")).select("found")
+    apart = (large.join(reached, "node", "left")
              .join(hub_groups.distinct(), "found", "left_anti"))
     everywhere = apart.select("node", "component",
                               F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
