@@ -62,3 +62,9 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
 def null_if_nan(col: Column) -> Column:
     """Undefined numeric results are null, never NaN."""
     return F.when(~F.isnan(col), col)
+
+
+def seconds_between(start: str, end: str):
+    """Seconds from ``start`` to ``end`` with fractions. Zone-less times are
+    subtracted as they are, so the session's time zone has no effect."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(20, 6)")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode-aware white space (tabs, no-break spaces and the like).
 _SPACE = r"(?U)\s+"
@@ -29,16 +31,16 @@ def norm_name(col: Column) -> Column:
     return fold_spaces(F.lower(col))
 
 
-def compose_yo(col: Column) -> Column:
-    """Compose е/Е followed by a combining diaeresis into ё/Ё, the decomposed
-    letters Russian names can carry, so text compares as its Unicode NFC form."""
-    return F.regexp_replace(F.regexp_replace(col, "\u0435\u0308", "\u0451"),
-                            "\u0415\u0308", "\u0401")
+@F.pandas_udf(T.StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """Texts in Unicode's composed form (NFC), so that a letter typed as base
+    and accent equals the single letter."""
+    return texts.str.normalize("NFC")
 
 
 def norm_place(col: Column) -> Column:
-    """Place-name key: NFC for ё, lower case, ё read as е, folded white space."""
-    return fold_spaces(F.translate(F.lower(compose_yo(col)), "ё", "е"))
+    """Place-name key: NFC, lower case, ё read as е, folded white space."""
+    return fold_spaces(F.translate(F.lower(nfc(col)), "ё", "е"))
 
 
 def bill_numbers(col: Column) -> tuple[Column, Column, Column]:

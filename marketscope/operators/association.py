@@ -5,10 +5,9 @@ table's chi-square onto the correlation of a bivariate normal distribution, so
 categorical, ordinal and interval columns get one comparable measure in [0, 1].
 
 The work is split the Spark way: every row is unpivoted into its column
-pairs and the contingency cells of all pairs are counted in one aggregation;
-only each pair's small table of cell counts (levels_a x levels_b rows) goes
-to a pandas function that solves for the correlation. Columns should have a
-bounded number of levels (categories or bins), never identifiers.
+pairs, the contingency cells of all pairs are counted in one aggregation and
+chi-square is summed over them; only one row per pair goes to a pandas function
+that solves for the correlation.
 """
 
 from __future__ import annotations
@@ -17,41 +16,27 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketscope.functions.columns import with_totals
 
 GRID_EDGE = 5.0
+TAIL = 10.0
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
-def _erf(x: np.ndarray) -> np.ndarray:
-    # Abramowitz and Stegun 7.1.26 (absolute error below 1.5e-7).
-    sign = np.sign(x)
-    a = np.abs(x)
-    t = 1.0 / (1.0 + 0.3275911 * a)
-    poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741
-                                                       + t * (-1.453152027 + t * 1.061405429))))
-    return sign * (1.0 - poly * np.exp(-a * a))
+_erfc = np.vectorize(math.erfc, otypes=[float])
 
 
-def _norm_cdf(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + _erf(np.asarray(x, dtype=float) / math.sqrt(2.0)))
+def _interval_mass(edges: np.ndarray) -> np.ndarray:
+    """Standard normal mass between consecutive edges along the last axis.
 
-
-def _bvn_cdf(x: np.ndarray, y: np.ndarray, rho: float) -> np.ndarray:
-    """P(X <= x, Y <= y) for a standard bivariate normal with correlation rho,
-    by Gauss-Legendre quadrature of phi(t) * Phi((y - rho t) / sqrt(1 - rho^2))."""
-    x = np.clip(x, -8.0, 8.0)
-    y = np.clip(y, -8.0, 8.0)
-    lo = -8.0
-    half = (x - lo) / 2.0
-    t = lo + half[..., None] * (_NODES + 1.0)
-    dens = np.exp(-t * t / 2.0) / math.sqrt(2.0 * math.pi)
-    inner = _norm_cdf((y[..., None] - rho * t) / math.sqrt(1.0 - rho * rho))
-    return half * np.sum(_WEIGHTS * dens * inner, axis=-1)
+    Intervals above 0 come from upper tails, the rest from lower ones, so small
+    masses are never differences of values near 1."""
+    below, above = 0.5 * _erfc(-edges / math.sqrt(2.0)), 0.5 * _erfc(edges / math.sqrt(2.0))
+    return np.where(edges[..., :-1] > 0, above[..., :-1] - above[..., 1:], below[..., 1:] - below[..., :-1])
 
 
 def _edges(n: int) -> np.ndarray:
@@ -65,17 +50,17 @@ def cell_masses(rows: int, cols: int, rho: float) -> np.ndarray:
     open) under a standard bivariate normal with correlation rho."""
     ex, ey = _edges(rows), _edges(cols)
     if rho >= 1.0:
-        lo = np.maximum.outer(ex[:-1], ey[:-1])
-        hi = np.minimum.outer(ex[1:], ey[1:])
-        return np.where(hi > lo, _norm_cdf(hi) - _norm_cdf(lo), 0.0)
-    gx, gy = np.meshgrid(ex, ey, indexing="ij")
-    cdf = _bvn_cdf(gx, gy, rho)
-    cdf[0, :] = 0.0
-    cdf[:, 0] = 0.0
-    cdf[-1, :] = _norm_cdf(ey)
-    cdf[:, -1] = _norm_cdf(ex)
-    cdf[-1, -1] = 1.0
-    return cdf[1:, 1:] - cdf[:-1, 1:] - cdf[1:, :-1] + cdf[:-1, :-1]
+        low, high = np.maximum.outer(ex[:-1], ey[:-1]), np.minimum.outer(ex[1:], ey[1:])
+        return np.where(high > low, _interval_mass(np.stack([low, np.maximum(low, high)], axis=-1))[..., 0], 0.0)
+    if rho == 0.0:
+        return np.outer(_interval_mass(ex), _interval_mass(ey))
+    # For each x in a row's interval, the share of y in each column's.
+    low, high = np.maximum(ex[:-1], -TAIL), np.minimum(ex[1:], TAIL)
+    half = (high - low)[:, None] / 2.0
+    x = low[:, None] + half * (_NODES + 1.0)
+    shares = _interval_mass((ey - rho * x[..., None]) / math.sqrt(1.0 - rho * rho))
+    weights = half * _WEIGHTS * np.exp(-x * x / 2.0) / math.sqrt(2.0 * math.pi)
+    return (weights[..., None] * shares).sum(axis=1)
 
 
 def phik_from_counts(counts: np.ndarray) -> tuple[float, float | None]:
@@ -93,10 +78,18 @@ def phik_from_counts(counts: np.ndarray) -> tuple[float, float | None]:
         return float("nan"), None
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0))
     chi2 = float(n * ((counts * counts / expected).sum() - 1.0))
+    return chi2, phik_from_chi2(chi2, n, r, k)
+
+
+def phik_from_chi2(chi2: float, n: float, r: int, k: int) -> float | None:
+    """phi-K of an r x k table with this chi-square over n rows; None when a side has a single level."""
+    r, k = min(r, k), max(r, k)
+    if r < 2:
+        return None
     floor = (r - 1) * (k - 1)
     ceiling = n * min(r - 1, k - 1)
     if chi2 <= floor or ceiling <= floor:
-        return chi2, 0.0
+        return 0.0
     target = min(1.0, (chi2 - floor) / (ceiling - floor))
     base = cell_masses(r, k, 0.0)
 
@@ -111,23 +104,13 @@ def phik_from_counts(counts: np.ndarray) -> tuple[float, float | None]:
             lo = mid
         else:
             hi = mid
-    return chi2, (lo + hi) / 2.0
-
-
-PAIR_SCHEMA = T.StructType([
-    T.StructField("col_a", T.StringType()), T.StructField("col_b", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("levels_a", T.IntegerType()),
-    T.StructField("levels_b", T.IntegerType()), T.StructField("chi2", T.DoubleType()),
-    T.StructField("phik", T.DoubleType())])
+    return (lo + hi) / 2.0
 
 
-def _pair_phik(cells: pd.DataFrame) -> pd.DataFrame:
-    table = cells.pivot_table(index="va", columns="vb", values="o", aggfunc="sum", fill_value=0)
-    chi2, phik = phik_from_counts(table.to_numpy())
-    return pd.DataFrame([{
-        "col_a": cells["a"].iloc[0], "col_b": cells["b"].iloc[0], "n": int(cells["o"].sum()),
-        "levels_a": int(table.shape[0]), "levels_b": int(table.shape[1]),
-        "chi2": None if math.isnan(chi2) else chi2, "phik": phik}])
+@F.pandas_udf(T.DoubleType())
+def _phik(chi2: pd.Series, n: pd.Series, levels_a: pd.Series, levels_b: pd.Series) -> pd.Series:
+    """phi-K for one row per column pair."""
+    return pd.Series([phik_from_chi2(*row) for row in zip(chi2, n, levels_a, levels_b)], dtype=float)
 
 
 def binned(df: DataFrame, interval: list[str], bins: int) -> DataFrame:
@@ -158,4 +141,13 @@ def phik_matrix(df: DataFrame, categorical: list[str], interval: list[str],
                  F.col(b).cast("string").alias("vb")) for a, b in pairs])).alias("_p")).select("_p.*")
     cells = (unpivoted.where(F.col("va").isNotNull() & F.col("vb").isNotNull())
              .groupBy("a", "b", "va", "vb").agg(F.count(F.lit(1)).alias("o")))
-    return cells.groupBy("a", "b").applyInPandas(_pair_phik, PAIR_SCHEMA)
+    in_row, in_col = (F.sum("o").over(Window.partitionBy("a", "b", side)) for side in ("va", "vb"))
+    share = F.col("o").cast("double") * F.col("o") / (F.col("in_row").cast("double") * F.col("in_col"))
+    tables = (cells.withColumn("in_row", in_row).withColumn("in_col", in_col).groupBy("a", "b").agg(
+        F.sum("o").alias("n"), F.count_distinct("va").cast("int").alias("levels_a"),
+        F.count_distinct("vb").cast("int").alias("levels_b"), F.sum(share).alias("shares")))
+    tested = (F.col("levels_a") > 1) & (F.col("levels_b") > 1)
+    chi2 = F.when(tested, F.col("n") * (F.col("shares") - 1.0))
+    return (tables.withColumn("chi2", chi2)
+            .withColumn("phik", F.when(tested, _phik(F.coalesce("chi2", F.lit(0.0)), "n", "levels_a", "levels_b")))
+            .select(F.col("a").alias("col_a"), F.col("b").alias("col_b"), "n", "levels_a", "levels_b", "chi2", "phik"))

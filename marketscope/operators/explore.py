@@ -158,21 +158,17 @@ def pivot_medians(df: DataFrame, rows: list[str], col: str, values: list, measur
 
 def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r and pair count for every ordered pair (a before b) of
-    ``columns``, over rows where both are present, in one aggregation."""
+    ``columns``, over rows where both are present: each row is unpivoted into
+    its pairs, which are then grouped."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for j, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        # r = Sxy / sqrt(Sxx * Syy); a constant column gives 0 / 0, hence null.
-        r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-        aggs += [F.count_if(both).alias(f"_n{j}"), r.alias(f"_r{j}")]
-    wide = df.agg(*aggs)
-    rows = [F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                     F.col(f"_n{j}").alias("n"),
-                     F.when(F.col(f"_n{j}") >= 2, null_if_nan(F.col(f"_r{j}"))).alias("r"))
-            for j, (a, b) in enumerate(pairs)]
-    return wide.select(F.inline(F.array(*rows)))
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("pair")).select("pair.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    # r = Sxy / sqrt(Sxx * Syy); a constant column gives 0 / 0, hence null.
+    r = F.try_divide(F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x")))
+    return (values.groupBy("col_a", "col_b").agg(F.count_if(both).alias("n"), r.alias("r"))
+            .withColumn("r", F.when(F.col("n") >= 2, null_if_nan(F.col("r")))))
 
 
 def duplicate_groups(df: DataFrame, key: str, parts: list[Column]) -> DataFrame:

@@ -10,19 +10,17 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_by: str | list[str
                    columns: list[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value(s).
 
-    Implemented as ``max`` over a struct led by the ordering columns, so the
-    reduction is an aggregate with a partial (map-side) step: a key repeated in
+    An aggregate per column with a partial (map-side) step: a key repeated in
     a third of all rows is reduced on every map task before the shuffle instead
-    of being sorted in one task. Rows that tie on the ordering columns must be
-    copies; the remaining columns then break the tie deterministically.
-    Only ``columns`` (default: all) are carried, keeping the scan pruned.
+    of being sorted in one task, and columns that are not used later are not
+    read. Rows that tie on the ordering columns must be copies. Only ``columns``
+    (default: all) are returned.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     rest = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c not in order]
-    best = F.max(F.struct(*order, *rest)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in order + rest])
+    return _best_rows(df, keys, order, rest, F.max, F.max_by)
 
 
 def first_per_key(df: DataFrame, key: str | list[str], order_by: str | list[str],
@@ -32,8 +30,14 @@ def first_per_key(df: DataFrame, key: str | list[str], order_by: str | list[str]
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     rest = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c not in order]
-    best = F.min(F.struct(*order, *rest)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in order + rest])
+    return _best_rows(df, keys, order, rest, F.min, F.min_by)
+
+
+def _best_rows(df, keys, order, rest, best, best_by) -> DataFrame:
+    if len(order) == 1:
+        return df.groupBy(*keys).agg(best(order[0]).alias(order[0]), *[best_by(c, order[0]).alias(c) for c in rest])
+    place = F.struct(*order)
+    return df.groupBy(*keys).agg(*[best_by(c, place).alias(c) for c in order + rest])
 
 
 def distinct_by_key(df: DataFrame, key: str | list[str],
@@ -44,5 +48,4 @@ def distinct_by_key(df: DataFrame, key: str | list[str],
     rest = [c for c in cols if c not in keys]
     if not rest:
         return df.select(*keys).distinct()
-    return (df.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_row"))
-            .select(*keys, *[f"_row.{c}" for c in rest]))
+    return df.groupBy(*keys).agg(*[F.min(c).alias(c) for c in rest])

@@ -127,7 +127,7 @@ def n_for_proportion(p0: F.Column, lift: float, alpha: float = ALPHA,
     p1 = p0 + lift
     pm = (p0 + p1) / 2
     root = za * F.sqrt(2 * pm * (1 - pm)) + zb * F.sqrt(p0 * (1 - p0) + p1 * (1 - p1))
-    return F.ceil(root * root / (lift * lift)).cast("long")
+    return F.when(p1.between(0, 1), F.ceil(root * root / (lift * lift)).cast("long"))
 
 
 def n_for_mean(sd: F.Column, lift: float, alpha: float = ALPHA, power: float = POWER) -> F.Column:
@@ -362,9 +362,9 @@ def segment_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
 def segment_tests(unit_rows: DataFrame, by: list[str], alpha: float = ALPHA) -> DataFrame:
     """Per-segment engagement tests with a Bonferroni-adjusted decision (see
     ``segment_effects``). The segment count is a window over the test
-    results, one row per test and segment."""
+    results, one row per test and segment; only segments with a test count."""
     tests = proportions_test(unit_rows, alpha, by=by)
-    segments = F.count(F.lit(1)).over(Window.partitionBy("test_name"))
+    segments = F.count("p_value").over(Window.partitionBy("test_name"))
     return tests.withColumn("segments", segments).withColumn(
         "significant_adjusted", F.col("p_value") < alpha / F.col("segments"))
 

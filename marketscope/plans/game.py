@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketscope.functions.columns import join_on_keys, ratio, with_totals
+from marketscope.functions.columns import join_on_keys, ratio, seconds_between, with_totals
 from marketscope.functions.stats import chi2_sf_udf
 from marketscope.operators.quantiles import group_quantiles, median_of
 from marketscope.operators.ranking import value_ranks
@@ -187,13 +187,12 @@ def purchase_frequency(spark: SparkSession, raw_dir: str) -> DataFrame:
     (1 = most frequent) from the 1/3 and 2/3 quantiles of the gaps."""
     purchases = distinct_purchases(load(spark, raw_dir, "game_purchases")).where(
         F.col("amount") > 0)
-    micros = F.unix_micros(F.to_timestamp("purchased_at"))
     buyers = purchases.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("purchases"), F.min(micros).alias("_t0"),
-        F.max(micros).alias("_t1"))
+        F.count(F.lit(1)).alias("purchases"), F.min("purchased_at").alias("_t0"),
+        F.max("purchased_at").alias("_t1"))
     buyers = buyers.withColumn("mean_gap_days", F.when(
         F.col("purchases") > 1,
-        (F.col("_t1") - F.col("_t0")) / 86_400_000_000 / (F.col("purchases") - 1)))
+        seconds_between("_t0", "_t1").cast("double") / 86_400 / (F.col("purchases") - 1)))
     cuts = group_quantiles(buyers, [], "mean_gap_days",
                            {f"_c{i}": i / TIERS for i in range(1, TIERS)})
     out = with_totals(buyers, cuts)
@@ -228,9 +227,7 @@ def daily_purchases(spark: SparkSession, raw_dir: str) -> DataFrame:
     that arrived more than a day late."""
     paid = distinct_purchases(load(spark, raw_dir, "game_purchases")).where(
         F.col("amount") > 0)
-    delay = (F.unix_micros(F.to_timestamp("received_at"))
-             - F.unix_micros(F.to_timestamp("purchased_at")))
-    late = delay > LATE_AFTER_SECONDS * 1_000_000
+    late = seconds_between("purchased_at", "received_at") > LATE_AFTER_SECONDS
     return paid.groupBy(F.to_date("purchased_at").alias("purchase_date")).agg(
         F.count(F.lit(1)).alias("purchases"), F.count_distinct("player_id").alias("buyers"),
         F.sum("amount").alias("spent"),
@@ -341,8 +338,7 @@ CURATED_COLUMNS = ("transaction_id", "player_id", "purchased_at", "item_code", "
 
 def curated_purchases(purchases: DataFrame) -> DataFrame:
     """Purchases with the paid flag and arrival delay in whole seconds."""
-    delay = F.floor((F.unix_micros(F.to_timestamp("received_at"))
-                     - F.unix_micros(F.to_timestamp("purchased_at"))) / 1_000_000)
+    delay = F.floor(seconds_between("purchased_at", "received_at"))
     return purchases.select("transaction_id", "player_id", "purchased_at", "item_code", "amount",
                             (F.col("amount") > 0).alias("paid"),
                             delay.cast("long").alias("delay_seconds"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketscope.functions.columns import ratio, with_totals
+from marketscope.functions.columns import ratio, seconds_between, with_totals
 from marketscope.operators import explore
 from marketscope.sources.raw import load
 
@@ -37,8 +37,7 @@ def repeat_report(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def delay_band(event: str, arrival: str) -> F.Column:
-    seconds = F.unix_micros(F.to_timestamp(arrival)) - F.unix_micros(F.to_timestamp(event))
-    hour = 3600 * 1_000_000
+    seconds, hour = seconds_between(event, arrival), 3600
     return (F.when(seconds < hour, F.lit("<1h"))
             .when(seconds < 24 * hour, F.lit("1h-1d"))
             .when(seconds < 7 * 24 * hour, F.lit("1d-7d"))

@@ -12,9 +12,8 @@ from marketscope.operators.snapshots import latest_per_key
 from marketscope.plans.realty import current_listings
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
-from marketscope.sources.store import (committed_versions, read_path, read_version, write_mart,
-                                       write_version)
-from marketscope.streaming.upsert import append_changes, latest_rows, maybe_compact
+from marketscope.sources.store import read_path, read_version, write_mart, write_version
+from marketscope.streaming.upsert import append_changes, latest_rows, maybe_compact, next_batch_id
 
 
 def scan_listings(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -80,9 +79,11 @@ def upsert_listing_exports(spark: SparkSession, raw_dir: str, out_dir: str | Non
     The listings table is a change log (see ``marketscope.streaming.upsert``):
     a run appends the newest row per ad_id of its pending batches and the
     table reads as the newest row per ad_id over the log, so a run writes
-    only the new batches, never the whole table. A stored ledger records the
-    applied batch dates; batches already in it are skipped, so a restart
-    resumes where the last commit ended and a repeat run writes nothing. The
+    only the new batches, never the whole table. A stored ledger records each
+    applied batch date with its row count and a checksum of its rows; unchanged
+    batches are skipped, so a restart resumes where the last commit ended and a
+    repeat run writes nothing, while a date that received more rows since is
+    merged again. The
     merge keeps the greatest exported_at per ad_id, which does not depend on
     the order or grouping of batches, so all pending batches up to
     ``through`` (default: all) go into one commit. The log version is
@@ -96,18 +97,23 @@ def upsert_listing_exports(spark: SparkSession, raw_dir: str, out_dir: str | Non
     if through is not None:
         raw = raw.where(F.col("batch_date") <= F.lit(through).cast("date"))
     ledger = read_version(spark, ledger_root)
-    pending = raw if ledger is None else raw.join(ledger, "batch_date", "left_anti")
-    pending = pending.persist()
+    content = F.sum(F.xxhash64(*UPSERT_COLUMNS) % (1 << 31)).alias("content")
+    batches = raw.groupBy("batch_date").agg(F.count(F.lit(1)).alias("row_count"), content)
+    known = ledger is not None and set(batches.columns) <= set(ledger.columns)
+    new_dates = (batches.join(ledger, batches.columns, "left_anti") if known else batches).persist()
+    pending = raw.join(new_dates.select("batch_date"), "batch_date", "left_semi").persist()
     try:
-        new_dates = pending.select("batch_date").distinct()
-        if new_dates.limit(1).count() > 0:
-            tag = len(committed_versions(spark, table_root))
+        if not new_dates.isEmpty():
+            tag = next_batch_id(spark, table_root)
             changes = latest_per_key(pending.select(*UPSERT_COLUMNS), "ad_id", "exported_at")
             append_changes(spark, changes, table_root, tag)
             maybe_compact(spark, table_root, tag,
                           lambda: latest_rows(spark, table_root, "ad_id", "exported_at"))
-            applied = new_dates if ledger is None else ledger.unionByName(new_dates)
-            write_version(applied.distinct(), ledger_root)
+            applied = new_dates
+            if known:
+                applied = applied.unionByName(ledger.join(new_dates, "batch_date", "left_anti"))
+            write_version(applied, ledger_root)
     finally:
         pending.unpersist()
+        new_dates.unpersist()
     return latest_rows(spark, table_root, "ad_id", "exported_at").select(*UPSERT_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.text import (average_bill as parse_bill, bill_kind, bill_numbers,
-                                        compose_yo, cup_price, norm_name, norm_place,
+                                        cup_price, nfc, norm_name, norm_place,
                                         trim_spaces)
 from marketscope.operators.association import phik_matrix as phik
 from marketscope.operators.explore import duplicate_groups
@@ -270,7 +270,7 @@ def price_band_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
 def venue_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Venues listed more than once under the same name and address,
     ignoring case and spacing, with the one to keep."""
-    key = [norm_name(compose_yo(F.col("name"))), norm_name(compose_yo(F.col("address")))]
+    key = [norm_name(nfc(F.col("name"))), norm_name(nfc(F.col("address")))]
     return duplicate_groups(_venues(spark, raw_dir), "venue_id", key)
 
 

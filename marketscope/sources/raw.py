@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketscope.sources.schemas import REQUIRED, SCHEMAS
 
 
+FOOTER_THREADS = 16
+
+
 class SchemaMismatch(ValueError):
     """A raw file does not carry the columns or types its table declares."""
 
@@ -38,25 +42,30 @@ def check_schema(found: T.StructType, declared: T.StructType, path: str) -> None
 
 
 def read_raw_table(spark: SparkSession, path: str, schema: T.StructType,
-                   fmt: str = "parquet", merge_footers: bool = False,
+                   fmt: str = "parquet", every_file: bool = False,
                    options: dict | None = None) -> DataFrame:
     """Scan one raw archive with its declared schema, failing on mismatches.
 
     Parquet: the file schema is compared with the declaration before the scan
-    (``merge_footers=True`` checks every file's footer rather than one), and the
+    (``every_file=True`` checks each file's own schema rather than one), and the
     vectorised reader fails on any file whose column types differ.
-    CSV: rows are parsed in FAILFAST mode, so a malformed row fails the job.
+    CSV: rows are parsed in FAILFAST mode, so a malformed row fails the job, and
+    so does a header that does not match the declared columns.
     """
     options = dict(options or {})
     if fmt == "csv":
         options.setdefault("header", "true")
         options.setdefault("mode", "FAILFAST")
+        options.setdefault("enforceSchema", "false")  # columns must stand in the declared order
         options.setdefault("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
         return spark.read.schema(schema).options(**options).csv(path)
     if fmt != "parquet":
         raise ValueError(f"unsupported format {fmt!r}")
-    probe = spark.read.option("mergeSchema", str(merge_footers).lower()).parquet(path)
+    probe = spark.read.parquet(path)
     check_schema(probe.schema, schema, path)
+    if every_file:
+        with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+            list(pool.map(lambda file: check_schema(spark.read.parquet(file).schema, schema, file), probe.inputFiles()))
     return spark.read.schema(schema).options(**options).parquet(path)
 
 
@@ -79,7 +88,8 @@ def require_filled(df: DataFrame, columns: tuple[str, ...], table: str) -> DataF
 def load(spark: SparkSession, raw_dir: str, table: str, strict: bool = False) -> DataFrame:
     """Read raw table ``table`` stored as ``<raw_dir>/<table>.parquet``.
 
-    With ``strict`` every row must fill the table's promised columns.
+    With ``strict`` every file must hold all declared columns, and every row
+    must fill the table's promised ones.
     """
-    df = read_raw_table(spark, f"{raw_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table])
+    df = read_raw_table(spark, f"{raw_dir.rstrip('/')}/{table}.parquet", SCHEMAS[table], every_file=strict)
     return require_filled(df, REQUIRED[table], table) if strict else df

@@ -58,6 +58,14 @@ def _snapshots(spark: SparkSession, root: str) -> list[str]:
     return sorted(names)
 
 
+def next_batch_id(spark: SparkSession, root: str) -> int:
+    """One more than the highest batch id in the log, pruned versions included:
+    the newest snapshot carries the id of the last batch that it covers."""
+    tags = [_tag(name, VERSION_PREFIX) for name in committed_versions(spark, root)]
+    tags += [_tag(name, SNAPSHOT_PREFIX) for name in _snapshots(spark, root)]
+    return max(tags, default=-1) + 1
+
+
 def log_paths(spark: SparkSession, root: str) -> list[str]:
     """Committed snapshot (if any) and the committed batch versions after it."""
     snaps = _snapshots(spark, root)

@@ -50,3 +50,16 @@ def test_job_matches_direct_computation(spark, odd):
     assert row["chi2"] == pytest.approx(chi2) and row["phik"] == pytest.approx(phik, abs=1e-9)
     for r in got.values():
         assert r["phik"] is None or 0.0 <= r["phik"] <= 1.0
+
+
+def test_cell_masses_are_exact_in_the_tails():
+    from marketscope.operators.association import cell_masses
+
+    base, full = cell_masses(10, 10, 0.0), cell_masses(10, 10, 1.0)
+    assert abs((((full - base) ** 2) / base).sum() - 9) < 1e-9
+    near = cell_masses(10, 10, 0.5)
+    assert abs(near.sum() - 1) < 1e-9 and (near > 0).all()
+    # The corner cell beyond -4 on both axes, integrated numerically on a fine grid.
+    x = np.linspace(-9, -4, 2001)
+    density = np.exp(-(x[:, None] ** 2 - x[:, None] * x[None] + x[None] ** 2) / 1.5) / (2 * np.pi * np.sqrt(0.75))
+    assert abs(near[0, 0] / np.trapezoid(np.trapezoid(density, x), x) - 1) < 1e-3

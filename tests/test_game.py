@@ -96,3 +96,22 @@ def test_cohort_spending_by_hand(spark):
     assert (feb["players_60d"], feb["buyers_60d"], feb["spent_60d"]) == (1, 1, 4.0)
     assert feb["players_90d"] == 0
     assert (mar["players"], mar["players_30d"], mar["spent_30d"]) == (1, 0, None)
+
+
+def test_delays_do_not_depend_on_the_session_time_zone(spark):
+    from marketscope.functions.columns import seconds_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    rows = "select timestamp_ntz'2024-03-31 01:30:00' a, timestamp_ntz'2024-03-31 03:30:00.5' b"
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert float(spark.sql(rows).select(seconds_between("a", "b")).first()[0]) == 7200.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_decomposed_letters_match_composed_ones(spark):
+    from marketscope.functions.text import norm_place
+
+    pair = spark.createDataFrame([("Зеленый и\u0306",), ("зелёный й",)], "name string")
+    assert pair.select(norm_place(pair["name"])).distinct().count() == 1

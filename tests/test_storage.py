@@ -103,3 +103,63 @@ def test_empty_partitioned_version_reads_back_with_columns(spark, tmp_path):
     write_mart(empty, str(tmp_path / "m"), partition_by=["pub_year"])
     back = read_mart(spark, str(tmp_path / "m"))
     assert back.count() == 0 and set(back.columns) == {"ad_id", "pub_year"}
+
+
+def _flat_ads(rows, folder):
+    """Store listing rows as the raw table of ``folder`` and return the folder."""
+    rows.write.mode("overwrite").parquet(f"{folder}/flat_ads.parquet")
+    return str(folder)
+
+
+def test_rows_arriving_on_an_applied_day_are_merged(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/flat_ads.parquet").where("loaded_at is not null")
+    first = rows.where("ad_id % 2 = 0")
+    out = str(tmp_path / "upserts")
+    storage.upsert_listing_exports(spark, _flat_ads(first, tmp_path / "morning"), out)
+    evening = _flat_ads(rows, tmp_path / "evening")
+    merged = storage.upsert_listing_exports(spark, evening, out)
+    assert merged.count() == rows.select("ad_id").distinct().count()
+
+
+def test_pruned_versions_do_not_hide_new_batches(spark, odd, tmp_path, monkeypatch):
+    from marketscope.sources.store import committed_versions
+    from marketscope.streaming import upsert
+
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 1)  # every version is covered by a snapshot
+    rows = spark.read.parquet(f"{odd}/flat_ads.parquet").where("loaded_at is not null")
+    out = str(tmp_path / "upserts")
+    storage.upsert_listing_exports(spark, _flat_ads(rows.where("ad_id % 2 = 0"), tmp_path / "a"), out)
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 16)
+    for name in committed_versions(spark, f"{out}/listings"):
+        (tmp_path / "upserts" / "listings" / name).rename(tmp_path / name)  # as an operator would prune it
+    merged = storage.upsert_listing_exports(spark, _flat_ads(rows, tmp_path / "b"), out)
+    assert merged.count() == rows.select("ad_id").distinct().count()
+
+
+def test_column_missing_from_any_file_fails_the_strict_scan(spark, odd, tmp_path):
+    from marketscope.sources.raw import SchemaMismatch, load
+
+    rows = spark.read.parquet(f"{odd}/flat_ads.parquet").limit(20)
+    target = f"{tmp_path}/flat_ads.parquet"
+    rows.coalesce(1).write.parquet(target)
+    rows.drop("days_exposition").coalesce(1).write.mode("append").parquet(target)
+    with pytest.raises(SchemaMismatch):
+        load(spark, str(tmp_path), "flat_ads", strict=True)
+
+
+def test_reordered_csv_header_fails(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from marketscope.sources.raw import read_raw_table
+
+    (tmp_path / "rows.csv").write_text("b,a\n1,2\n")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
+    with pytest.raises(Exception, match="(?i)header"):
+        read_raw_table(spark, str(tmp_path / "rows.csv"), schema, "csv").collect()
+
+
+def test_stored_state_lies_in_the_configured_folder(spark):
+    from marketscope.session import checkpoint_dir
+
+    assert checkpoint_dir(spark) == spark.conf.get("spark.checkpoint.dir", None) or not checkpoint_dir(
+        spark).endswith(spark.sparkContext.getCheckpointDir().rpartition("/")[2])
