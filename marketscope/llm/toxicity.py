@@ -22,6 +22,7 @@ BUCKETS = 1 << 16
 GRAM_SIZES = range(4, 6)
 WINDOW = 8
 DIMENSIONS = 8
+CLEAN_WEIGHT = 8
 
 
 class SubwordClassifier:
@@ -74,6 +75,19 @@ class SubwordClassifier:
         return np.where(worst > -np.inf, 1 / (1 + np.exp(-np.clip(worst, -700, 700))), 0)
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> SubwordClassifier:
+        """Train on four fifths of the texts and place the border between the classes by the rest.
+
+        Rare n-grams make a text that was trained on look clearer than a new one."""
+        rest = np.arange(len(labels)) % 5 == 4
+        if min((labels[part] == value).sum() for part in (rest, ~rest) for value in (0, 1)) < 3:
+            return self._train(texts, labels)
+        self._train(texts.filter(pa.array(~rest)), labels[~rest])
+        chance = np.clip(self.predict(texts.filter(pa.array(rest))), 1e-12, 1 - 1e-12)
+        self._centre(np.log(chance / (1 - chance)), labels[rest])
+        self._finish()
+        return self
+
+    def _train(self, texts: pa.Array, labels: np.ndarray) -> SubwordClassifier:
         if len(np.unique(labels)) < 2:
             self.bias = np.array([0.0, 20.0 if len(labels) and labels[0] else -20.0])
             self.vectors[:] = 0
@@ -101,11 +115,16 @@ class SubwordClassifier:
         return self
 
     def _centre(self, worst: np.ndarray, labels: np.ndarray):
-        """Move the bias to where the two classes' worst windows part best."""
+        """Move the bias to where the two classes' worst windows part best.
+
+        Clean documents are far more common than in the sample, so a clean one
+        above the border counts as several errors, and the border lies nearer to
+        the toxic ones."""
         order = np.argsort(worst)
-        wrong = np.cumsum(labels[order] == 1) + (labels == 0).sum() - np.cumsum(labels[order] == 0)
+        wrong = np.cumsum(labels[order] == 1) + CLEAN_WEIGHT * ((labels == 0).sum() - np.cumsum(labels[order] == 0))
         cut = int(wrong.argmin())
-        middle = worst[order[cut:cut + 2]].mean()
+        below, above = worst[order[cut]], worst[order[min(cut + 1, len(order) - 1)]]
+        middle = below + 0.75 * (above - below)
         self.bias += [middle / 2, -middle / 2]
 
     def _start_from_odds(self, words, grams, gram_bounds, labels):
