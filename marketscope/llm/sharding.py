@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from marketscope.llm.storage import stored
 
+#: A row of three numbers per bucket; beyond this the join is left to Spark.
+MAX_BROADCAST_BUCKETS = 100_000
+
 
 def shuffle_into_shards(df: DataFrame, n_shards: int = 8, text: str = "text", seed: int = 17,
                         bucket_bytes: int = 16 << 20) -> DataFrame:
@@ -44,6 +47,8 @@ def shuffle_into_shards(df: DataFrame, n_shards: int = 8, text: str = "text", se
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"),
                            F.sum("n").over(Window.partitionBy()).alias("total"))
+    if n_buckets <= MAX_BROADCAST_BUCKETS:
+        starts = F.broadcast(starts)  # else Spark shuffles all texts before it knows how small this is
     kept = [F.col("row")[c].alias(c) for c in df.columns if c not in ("shard", "slot")]
     return (written.join(starts, "bucket")
             .withColumn("position", F.col("first") + F.col("place"))
