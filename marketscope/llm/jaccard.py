@@ -227,6 +227,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
 def _links(texts: DataFrame, clusters: DataFrame, meetings: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the documents of each cluster, enough to connect its components."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
+    # Few documents have a possible partner; only their texts are read again.
+    texts = stored(texts.join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "candidate-texts")
 
     def search(members: DataFrame) -> DataFrame:
         """Search the blocks of (node, component, part)."""
