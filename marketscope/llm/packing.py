@@ -23,31 +23,78 @@ from pyspark.sql import functions as F
 from marketscope.llm import words as W
 from marketscope.llm.storage import stored
 
-SHARD_TOKENS = 1 << 21
-TOKENISE_BYTES = 16 << 20  # distinct words are tokenised once per slice
+SHARD_TOKENS = 1 << 20
+TOKENISE_BYTES = 2 << 20
+KNOWN_RUNS = 1_000_000
 
 
-def token_ids(tokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+class RunTokenizer:
+    """Tokenises each distinct run of characters once and remembers the ids.
+
+    Runs without white space are tokenised alone or, if they are letters only,
+    many at a time; the tokenizer's word-end tokens then tell them apart.
+    """
+
+    def __init__(self, file: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.size = max(vocabulary.values()) + 1
+        self.ends_word = np.zeros(self.size, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self):
+        self.known, self.ids, self.bounds = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def lookup(self, runs: pa.Array) -> np.ndarray:
+        """The place of each distinct run in ``ids`` and ``bounds``."""
+        if len(self.known) > KNOWN_RUNS:
+            self._forget()
+        new = runs.filter(pc.invert(pc.is_in(runs, self.known)))
+        letters = pc.match_substring_regex(new, r"^\pL+$")
+        found = [self._learn(part.slice(start, 5000), together)
+                 for part, together in ((new.filter(letters), True), (new.filter(pc.invert(letters)), False))
+                 for start in range(0, len(part), 5000)]
+        if found:
+            runs_read, ids, sizes = zip(*found)
+            self.known = pa.concat_arrays([self.known, *runs_read])
+            self.ids = np.concatenate([self.ids, *ids])
+            self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
+        return pc.index_in(runs, self.known).to_numpy()
+
+    def _learn(self, runs: pa.Array, together: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The runs with their ids and the number of ids of each."""
+        texts = runs.to_pylist()
+        if together:
+            ids = np.array(self._encode([" ".join(texts)])[0], np.uint32)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(texts):
+                return runs, ids, np.diff(ends, prepend=0)
+        lists = self._encode(texts)
+        return runs, np.array([i for found in lists for i in found], np.uint32), np.array([len(x) for x in lists], np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def token_ids(tokenizer: RunTokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end_id``, and each text's bounds.
 
-    The tokenizer must treat white space as a border and letters before
-    punctuation as a token run of their own; each distinct run is then
-    tokenised once.
+    The tokenizer must treat white space as a border, and letters before
+    punctuation as a run of their own.
     """
     words = W.split_words(texts)
     vocabulary = pc.utf8_normalize(words.vocabulary, "NFC")
     split = pc.replace_substring_regex(vocabulary, r"^(\pL+)([!-/:-@\[-`{-~])", r"\1 \2")
     parts, part_bounds = W.split_items(split)
     coded = parts.dictionary_encode()
-    encoded = tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    lists = [e.ids for e in encoded]
-    flat = np.array([i for ids in lists for i in ids], np.uint32)
-    bounds = np.concatenate([[0], np.cumsum([len(ids) for ids in lists])]).astype(np.int64)
+    places = tokenizer.lookup(coded.dictionary)
     # Ids by part, then by word, then by text.
-    word_ids, word_bounds = gather(flat, bounds, coded.indices.to_numpy(), part_bounds)
+    word_ids, word_bounds = gather(tokenizer.ids, tokenizer.bounds, places[coded.indices.to_numpy()], part_bounds)
     ids, text_bounds = gather(word_ids, word_bounds, words.codes, words.bounds)
-    ends = text_bounds[1:]
-    return np.insert(ids, ends, end_id), text_bounds + np.arange(len(text_bounds))
+    return np.insert(ids, text_bounds[1:], end_id), text_bounds + np.arange(len(text_bounds))
 
 
 def gather(values, bounds, codes, groups) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +106,8 @@ def gather(values, bounds, codes, groups) -> tuple[np.ndarray, np.ndarray]:
 
 def tokenise(batches, tokenizer_file: str, end_id: int):
     """Per document: its ids as bytes and two MinHash values to sort by."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    places = W.mix(np.arange(1, tokenizer.get_vocab_size() + end_id + 2, dtype=np.uint64))
+    tokenizer = RunTokenizer(tokenizer_file)
+    places = W.mix(np.arange(1, max(tokenizer.size, end_id + 1) + 1, dtype=np.uint64))
     width = np.uint16 if len(places) <= 1 << 16 else np.uint32
     for chunk in W.chunks(batches, chunk_bytes=TOKENISE_BYTES):
         ids, bounds = token_ids(tokenizer, chunk.column("text"), end_id)
@@ -73,7 +118,7 @@ def tokenise(batches, tokenizer_file: str, end_id: int):
             chunk.column("doc_id"), pa.Array.from_buffers(pa.binary(), chunk.num_rows, [None, offsets, data]),
             pa.array(np.full(chunk.num_rows, width().itemsize, np.int32)),
             W.as_long(np.minimum.reduceat(order, bounds[:-1])),
-            W.as_long(np.minimum.reduceat(W.mix(order), bounds[:-1]))],
+            W.as_long(np.minimum.reduceat(~order, bounds[:-1]))],
             names=["doc_id", "ids", "width", "likeness", "likeness2"])
 
 
