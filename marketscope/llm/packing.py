@@ -11,6 +11,7 @@ lengths that are powers of two, and nothing is padded.
 
 from __future__ import annotations
 
+import os
 import zlib
 
 import numpy as np
@@ -25,7 +26,7 @@ from marketscope.llm.storage import stored
 
 SHARD_TOKENS = 1 << 20
 TOKENISE_BYTES = 2 << 20
-KNOWN_RUNS = 1_000_000
+KNOWN_RUNS = 200_000
 
 
 class RunTokenizer:
@@ -38,6 +39,7 @@ class RunTokenizer:
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_file(file)
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
@@ -52,17 +54,19 @@ class RunTokenizer:
         """The place of each distinct run in ``ids`` and ``bounds``."""
         if len(self.known) > KNOWN_RUNS:
             self._forget()
-        new = runs.filter(pc.invert(pc.is_in(runs, self.known)))
-        letters = pc.match_substring_regex(new, r"^\pL+$")
-        found = [self._learn(part.slice(start, 5000), together)
-                 for part, together in ((new.filter(letters), True), (new.filter(pc.invert(letters)), False))
-                 for start in range(0, len(part), 5000)]
+        places = pc.fill_null(pc.index_in(runs, self.known), -1).to_numpy().astype(np.int64)
+        unknown = np.flatnonzero(places < 0)
+        letters = pc.match_substring_regex(runs.take(pa.array(unknown)), r"^\pL+$").to_numpy(zero_copy_only=False)
+        found = []
+        for new, together in ((unknown[letters], True), (unknown[~letters], False)):
+            places[new] = len(self.known) + sum(len(f[0]) for f in found) + np.arange(len(new))
+            found += [self._learn(runs.take(pa.array(new[start:start + 5000])), together) for start in range(0, len(new), 5000)]
         if found:
             runs_read, ids, sizes = zip(*found)
             self.known = pa.concat_arrays([self.known, *runs_read])
             self.ids = np.concatenate([self.ids, *ids])
             self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(sizes))])
-        return pc.index_in(runs, self.known).to_numpy()
+        return places
 
     def _learn(self, runs: pa.Array, together: bool) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The runs with their ids and the number of ids of each."""
