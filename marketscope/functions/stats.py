@@ -132,6 +132,20 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return beta_inc(dof / 2.0, 0.5, dof / (dof + t * t))
 
 
+def t_quantile(p: float, dof: float) -> float:
+    """Student t quantile for ``p`` above one half, by bisection."""
+    low, high = 0.0, 1.0
+    while t_two_sided_p(high, dof) > 2 * (1 - p):
+        low, high = high, 2 * high
+    for _ in range(100):
+        middle = (low + high) / 2
+        if t_two_sided_p(middle, dof) > 2 * (1 - p):
+            low = middle
+        else:
+            high = middle
+    return high
+
+
 def _lift(fn, *series: pd.Series) -> pd.Series:
     out = np.full(len(series[0]), np.nan)
     values = [s.to_numpy(dtype="float64", na_value=np.nan) for s in series]
@@ -163,3 +177,9 @@ def chi2_sf_udf(x: pd.Series, dof: pd.Series) -> pd.Series:
 def t_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     """Column form of the two-sided Student t p-value."""
     return _lift(t_two_sided_p, t, dof)
+
+
+@F.pandas_udf(T.DoubleType())
+def t_quantile_udf(p: pd.Series, dof: pd.Series) -> pd.Series:
+    """Column form of the Student t quantile."""
+    return _lift(t_quantile, p, dof)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.stats import (chi2_sf_udf, normal_cdf_udf, normal_p_udf, norm_ppf,
-                                         t_p_udf)
+                                         t_p_udf, t_quantile_udf)
 from marketscope.operators.calendar import date_spine
 from marketscope.operators.ranking import top_k
 from marketscope.operators.snapshots import latest_per_key
@@ -151,12 +151,12 @@ def sizes(sessions: DataFrame) -> DataFrame:
 def arm_summary(unit_rows: DataFrame, value: F.Column, keep: F.Column | None = None,
                 by: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Per test (and segment of ``by``): count, mean and sample variance of
-    ``value`` in each arm."""
+    the known ``value``s in each arm."""
     rows = unit_rows.where(keep) if keep is not None else unit_rows
     out = []
     for arm, tag in ((CONTROL, "a"), (TREATMENT, "b")):
         in_arm = F.col("test_group") == arm
-        out += [F.count_if(in_arm).alias(f"n_{tag}"),
+        out += [F.count(F.when(in_arm, value)).alias(f"n_{tag}"),
                 F.avg(F.when(in_arm, value)).alias(f"m_{tag}"),
                 F.var_samp(F.when(in_arm, value)).alias(f"v_{tag}")]
     return rows.groupBy("test_name", *by).agg(*out)
@@ -201,6 +201,46 @@ def welch_test(unit_rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
         "significant", F.col("p_value") < alpha)
 
 
+def one_sided_tests(unit_rows: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Per test and metric: is B higher than A? A z-test for the engaged share,
+    Welch's test for pages per session, each with its one-sided lower bound."""
+    long = unit_rows.select("test_name", "test_group", F.inline(F.array(
+        F.struct(F.lit("engaged").alias("metric"), F.col("engaged").cast("double").alias("value")),
+        F.struct(F.lit("pages_per_session").alias("metric"),
+                 F.when(F.col("sessions") > 0, F.col("pages_per_session")).alias("value")))))
+    s = arm_summary(long, F.col("value"), by=["metric"])
+    is_share = F.col("metric") == "engaged"
+    na, nb, ma, mb = (F.col(c) for c in ("n_a", "n_b", "m_a", "m_b"))
+    va = F.when(is_share, ratio(ma * (1 - ma), na)).otherwise(ratio("v_a", "n_a"))
+    vb = F.when(is_share, ratio(mb * (1 - mb), nb)).otherwise(ratio("v_b", "n_b"))
+    pooled = ratio(ma * na + mb * nb, na + nb)
+    pooled_se = F.sqrt(pooled * (1 - pooled) * (ratio(F.lit(1), na) + ratio(F.lit(1), nb)))
+    s = s.withColumns({"diff": mb - ma, "_va": va, "_vb": vb, "_se": F.sqrt(va + vb)}).withColumns({
+        "statistic": ratio(F.col("diff"), F.when(is_share, pooled_se).otherwise(F.col("_se"))),
+        "dof": F.when(~is_share, ratio((F.col("_va") + F.col("_vb")) ** 2,
+                                       ratio(F.col("_va") ** 2, na - 1) + ratio(F.col("_vb") ** 2, nb - 1)))})
+    half = t_p_udf(F.col("statistic"), F.col("dof")) / 2
+    s = s.withColumns({"_normal": normal_cdf_udf(-F.col("statistic")), "_half": half,
+                       "_t": t_quantile_udf(F.lit(1 - alpha), F.col("dof"))})
+    p_value = F.when(is_share, F.col("_normal")).when(F.col("statistic") < 0, 1 - F.col("_half")).otherwise(F.col("_half"))
+    quantile = F.when(is_share, F.lit(_z(1 - alpha))).otherwise(F.col("_t"))
+    return s.select("test_name", "metric", "n_a", "n_b", ma.alias("value_a"), mb.alias("value_b"), "diff",
+                    "statistic", "dof", p_value.alias("p_value"),
+                    (F.col("diff") - quantile * F.col("_se")).alias("lower"), (p_value < alpha).alias("better"))
+
+
+def planned_split_check(users: DataFrame, share_a: float, share_b: float) -> DataFrame:
+    """Per region: users per arm against the planned shares, with a
+    chi-square test for a split that went wrong."""
+    counts = users.groupBy("region").agg(*[F.count_if(F.col("arm") == arm).alias(n)
+                                           for arm, n in ((CONTROL, "n_a"), (TREATMENT, "n_b"))])
+    total = F.col("n_a") + F.col("n_b")
+    counts = counts.withColumns({"planned_a": total * share_a, "planned_b": total * share_b})
+    chi2 = sum(ratio((F.col(f"n_{x}") - F.col(f"planned_{x}")) ** 2, f"planned_{x}") for x in "ab")
+    return counts.withColumn("chi2", chi2).withColumn("p_value", chi2_sf_udf(F.col("chi2"), F.lit(1.0))).withColumn(
+        "srm", F.col("p_value") < SRM_ALPHA)
+
+
 def split_check(ab_members: DataFrame) -> DataFrame:
     """Per test: users in both arms, clean arm sizes and a sample-ratio
     chi-square test against a 50/50 plan."""
@@ -332,6 +372,22 @@ def assign_arms(spark: SparkSession, raw_dir: str) -> DataFrame:
     return users.select("user_id", u.alias("u"), arm.alias("arm"))
 
 
+def uneven_split(spark: SparkSession, raw_dir: str, share_a: float = 0.9, share_b: float = 0.1,
+                 out_dir: str | None = None) -> DataFrame:
+    """Split all users between control and new version by planned shares,
+    store each user's arm and check the split per region."""
+    out_dir = out_dir or work_dir(spark, "uneven_split", raw_dir)
+    u, arm = arm_of(F.col("user_id"), ARMS_SALT, share_a)
+    users = first_sessions(_sessions(spark, raw_dir)).select("user_id", "region", u.alias("u"), arm.alias("arm"))
+    path = write_version(users, f"{out_dir}/arms")
+    return planned_split_check(read_path(spark, path), share_a, share_b)
+
+
+def superiority_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per test and metric: one-sided test of whether B does better than A."""
+    return one_sided_tests(_units(spark, raw_dir))
+
+
 def split_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per test: users in both arms, clean arm sizes and a sample-ratio test."""
     return split_check(load(spark, raw_dir, "ab_members"))

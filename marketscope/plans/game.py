@@ -58,7 +58,8 @@ def player_spend(purchases: DataFrame) -> DataFrame:
 
 
 def payer_shares(gamers: DataFrame, spend: DataFrame, by: list[str]) -> DataFrame:
-    """Players, payers, payer share, buyers and spending per group of ``by``."""
+    """Players, payers, payer share, buyers and spending per group of ``by``.
+    ``spend`` may hold unknown players; only those in ``gamers`` count."""
     players = gamers.select("player_id", "payer", *by).join(spend, "player_id", "left")
     return players.groupBy(*by).agg(
         F.count(F.lit(1)).alias("players"),
@@ -127,19 +128,19 @@ def _load_purchases(spark: SparkSession, raw_dir: str, known_only: bool = True):
 def payer_share_by_race(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per character race: players, payers, payer share, buyers and item
     spending per player and per buyer."""
-    gamers, purchases = _load_purchases(spark, raw_dir)
+    gamers, purchases = _load_purchases(spark, raw_dir, known_only=False)
     return payer_shares(gamers, player_spend(purchases), ["race_name"])
 
 
 def payer_share_by_class(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The same payer and spending measures per character class."""
-    gamers, purchases = _load_purchases(spark, raw_dir)
+    gamers, purchases = _load_purchases(spark, raw_dir, known_only=False)
     return payer_shares(gamers, player_spend(purchases), ["class_name"])
 
 
 def payer_share_by_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Payer share and spending per server, gender and age band."""
-    gamers, purchases = _load_purchases(spark, raw_dir)
+    gamers, purchases = _load_purchases(spark, raw_dir, known_only=False)
     gamers = gamers.withColumn("age_band", age_band(F.col("birth_date")))
     out = payer_shares(gamers, player_spend(purchases), ["server", "gender", "age_band"])
     return out.select("server", "gender", "age_band", "players", "payers", "payer_share",

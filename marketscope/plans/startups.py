@@ -11,17 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketscope.functions.columns import join_on_keys, ratio
+from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.text import norm_name
 from marketscope.operators.calendar import year_spine
 from marketscope.operators.quantiles import median_of, medians_of
 from marketscope.operators.ranking import mean_of_present, percent_ranks_large, top_k
+from marketscope.operators.sequence import number_events
 from marketscope.operators.snapshots import distinct_by_key
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
 from marketscope.sources.store import read_path, write_version
 
 SHORTLIST_SIZE = 20
+LAST_ROUND_NO = 4  # stands for all later rounds too
 ROUND_COLUMNS = ["funding_round_id", "company_id", "funded_at", "funding_round_type",
                  "raised_amount", "participants"]
 
@@ -49,8 +51,9 @@ def company_funding(rounds: DataFrame) -> DataFrame:
 
 
 def funding_profiles(companies: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Every company with its funding; unfunded companies get zero counts."""
-    funded = company_funding(known_rounds(rounds, companies))
+    """Every company with its funding; unfunded companies get zero counts.
+    Rounds are summed per company before they meet the company table."""
+    funded = company_funding(rounds)
     return companies.select("company_id", "status", "category_code").join(
         funded, "company_id", "left").select(
         "company_id", "status", "category_code",
@@ -302,6 +305,50 @@ def company_lifespan(spark: SparkSession, raw_dir: str) -> DataFrame:
                       "median_days_to_first_round")
 
 
+def round_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per round number (4 stands for the 4th and later): companies reaching
+    it, median disclosed raise and median days since the previous round."""
+    companies, rounds = _tables(spark, raw_dir)
+    rounds = number_events(known_rounds(rounds, companies), "company_id", "funded_at",
+                           "funding_round_id", ["funded_at"])
+    rounds = rounds.select(
+        F.least("number", F.lit(LAST_ROUND_NO)).cast("int").alias("round_no"), "number",
+        F.when(F.col("raised_amount") > 0, F.col("raised_amount")).alias("_raised"),
+        F.datediff("funded_at", "previous.funded_at").alias("_gap"))
+    # A company has one round with each number, so these rounds count companies.
+    counts = rounds.groupBy("round_no").agg(
+        F.count_if(F.col("number") == F.col("round_no")).alias("companies"),
+        F.count(F.lit(1)).alias("rounds"))
+    first = counts.where("round_no = 1").select(F.col("companies").alias("_all"))
+    medians = medians_of(rounds, ["round_no"], {"median_raised": "_raised", "median_gap_days": "_gap"})
+    return with_totals(join_on_keys(counts, medians, ["round_no"]), first).select(
+        "round_no", "companies", ratio("companies", "_all").alias("share_reaching"), "rounds",
+        "median_raised", "median_gap_days")
+
+
+def resale_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per category: bought companies sold on again, the median days held and,
+    where both prices are disclosed, the median multiple and share of gains."""
+    deals = number_events(load(spark, raw_dir, "company_deals").where(F.col("acquired_at").isNotNull()),
+                          "acquired_company_id", "acquired_at", "acquisition_id",
+                          ["acquired_at", "price_amount"])
+    bought = F.col("previous.price_amount")
+    priced = (F.col("price_amount") > 1) & (bought > 1)
+    resales = (deals.where("number > 1").withColumnRenamed("acquired_company_id", "company_id")
+               .join(load(spark, raw_dir, "companies").select("company_id", "category_code"),
+                     "company_id", "left")
+               .select("category_code", F.datediff("acquired_at", "previous.acquired_at").alias("_held"),
+                       F.when(priced, ratio(F.col("price_amount"), bought)).alias("_multiple"),
+                       (priced & (F.col("price_amount") > bought)).alias("_gain")))
+    counts = resales.groupBy("category_code").agg(
+        F.count(F.lit(1)).alias("resales"), F.count("_multiple").alias("priced"),
+        F.count_if("_gain").alias("_gains"))
+    medians = medians_of(resales, ["category_code"], {"median_days_held": "_held", "median_multiple": "_multiple"})
+    return join_on_keys(counts, medians, ["category_code"]).select(
+        "category_code", "resales", "median_days_held", "priced", "median_multiple",
+        ratio("_gains", "priced").alias("share_gain"))
+
+
 CLEAN_COLUMNS = ("funding_round_id", "company_id", "funded_at", "funded_year",
                  "funding_round_type", "raised", "participants", "known")
 

@@ -159,3 +159,27 @@ def test_funnel_by_hand(spark):
     assert (first["users_7d"], first["registered_7d"]) == (3, 2)
     assert (second["users"], second["users_1d"], second["registered_1d"]) == (1, 1, 1)
     assert (second["users_3d"], second["registered_3d"], second["registration_rate_3d"]) == (0, 0, None)
+
+
+def test_superiority_agrees_with_the_two_sided_tests(spark, sf001, odd):
+    for data in (sf001, odd):
+        got = {(r["test_name"], r["metric"]): r for r in experiments.superiority_tests(spark, data).collect()}
+        for metric, rows, value, diff in (("engaged", experiments.compare_proportions(spark, data), "z", "lift_abs"),
+                                          ("pages_per_session", experiments.compare_means(spark, data), "t", "diff")):
+            for r in rows.collect():
+                g = got[r["test_name"], metric]
+                assert (g["n_a"], g["n_b"]) == (r["n_a"], r["n_b"])
+                assert g["diff"] == pytest.approx(r[diff]) and g["statistic"] == pytest.approx(r[value])
+                if r["p_value"] is not None:
+                    assert 2 * min(g["p_value"], 1 - g["p_value"]) == pytest.approx(r["p_value"])
+                    assert g["better"] == (g["p_value"] < 0.05)
+
+
+def test_uneven_split_counts_every_user(spark, sf001, tmp_path):
+    rows = experiments.uneven_split(spark, sf001, out_dir=str(tmp_path)).collect()
+    users = duckdb_frame(sf001, "SELECT count(DISTINCT user_id) AS n FROM app_sessions")["n"][0]
+    assert sum(r["n_a"] + r["n_b"] for r in rows) == users
+    assert sum(r["n_b"] for r in rows) / users == pytest.approx(0.1, abs=0.02)
+    for r in rows:
+        assert r["planned_a"] == pytest.approx(0.9 * (r["n_a"] + r["n_b"]))
+        assert r["p_value"] == pytest.approx(chi2_sf(r["chi2"], 1), abs=1e-12)

@@ -7,7 +7,8 @@ from tests.oracle import assert_job_matches, assert_matches
 
 JOBS = ["funding_profile", "funding_trend", "exit_outcomes", "shortlist_startups",
         "round_type_mix", "funding_by_country", "company_name_duplicates",
-        "acquirer_activity", "company_lifespan", "nominal_acquisitions"]
+        "acquirer_activity", "company_lifespan", "nominal_acquisitions",
+        "round_progression", "resale_returns"]
 
 
 @pytest.mark.parametrize("name", JOBS)
