@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     same_set = ["set_sum", "set_xor", "n_shingles"]
     known = sets.where("n_shingles > 0 and doc_id is not null")
     owners = known.groupBy(*same_set).agg(F.min("doc_id").alias("owner"))
-    named = stored(known.join(owners, same_set).select("doc_id", "owner", "keys"), "set-owners")
+    named = stored(known.join(owners, same_set).select("doc_id", "owner", "n_shingles", "keys"), "set-owners")
     keys = named.where("doc_id = owner").select("owner", F.posexplode("keys").alias("number", "key"))
     leads = keys.groupBy("number", "key").agg(F.min("owner").alias("lead"), F.max("owner").alias("last"))
     meetings = (keys.join(leads.where("lead < last"), ["number", "key"]).where("owner > lead")
@@ -218,10 +218,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
     meetings = stored(meetings, "shared-keys")
     clusters = stored(connected_components(meetings), "clusters")
     links = _links(texts, clusters, meetings, n, percent)
-    copies = named.where("doc_id > owner").select(F.col("doc_id").alias("a"), F.col("owner").alias("b"))
-    groups = connected_components(links.unionByName(copies))
-    return (sets.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+    # An id with several texts ties their owners together.
+    several = (named.groupBy("doc_id").agg(F.min("owner").alias("b"), F.max("owner").alias("last")).where("b < last"))
+    same_id = named.join(several, "doc_id").where("owner > b").select(F.col("owner").alias("a"), "b")
+    groups = connected_components(links.unionByName(same_id))
+    grouped = (named.join(groups, F.col("owner") == F.col("node"), "left")
+               .select("doc_id", "n_shingles", F.coalesce("component", "owner").alias("component_id")))
+    alone = sets.where("n_shingles = 0 or doc_id is null")
+    return grouped.unionByName(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def _links(texts: DataFrame, clusters: DataFrame, meetings: DataFrame, n: int, percent: int) -> DataFrame:

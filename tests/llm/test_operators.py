@@ -111,6 +111,22 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
 
 
+def test_components_of_text_ids_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", 3)
+    names = [f"n{i:02}" for i in range(20)]
+    links = spark.createDataFrame(list(zip(names, names[1:])) + [("z", "é"), ("é", "z"), ("z", "z")], "a string, b string")
+    found = {r.node: r.component for r in components.connected_components(links).collect()}
+    assert found == dict.fromkeys(names, "n00") | {"z": "z", "é": "z"}
+
+
+def test_an_id_with_several_texts_joins_their_groups(spark):
+    texts = {letter: " ".join(f"{letter}{i}" for i in range(30)) for letter in "abc"}
+    rows = [(3, texts["a"]), (5, texts["a"]), (5, texts["b"]), (4, texts["b"]), (9, texts["c"]), (None, texts["a"]), (7, None)]
+    found = jaccard.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [
+        (0, None), (3, 3), (4, 3), (5, 3), (5, 3), (7, 7), (9, 9)]
+
+
 def test_leaks_are_found_whole_or_slightly_edited(spark, no_docs):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(5))
