@@ -557,3 +557,28 @@ def curate_ab_members(spark: SparkSession, raw_dir: str, out_dir: str | None = N
     path = write_version(clean_members(members), f"{out_dir}/members")
     write_version(users_in_both_arms(members), f"{out_dir}/both_arms")
     return read_path(spark, path).select(*MEMBER_COLUMNS)
+
+
+def history_adjusted_test(members: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Welch's test of pages per session after removing what the same ratio
+    before the test explains; users without earlier sessions stay as they are."""
+    rows = units(members, sessions).where("sessions > 0")
+    before = (rows.select("test_name", "user_id", "assigned_on").join(daily_usage(sessions), "user_id")
+              .where("session_date < assigned_on").groupBy("test_name", "user_id")
+              .agg(ratio(F.sum("pages"), F.sum("sessions")).alias("earlier")))
+    rows = rows.join(before, ["test_name", "user_id"], "left")
+    y = F.col("pages_per_session")
+    slope = F.try_divide(F.covar_samp("earlier", y), F.var_samp("earlier"))
+    fit = rows.groupBy("test_name").agg(F.count("earlier").alias("with_history"), F.avg("earlier").alias("_mean"),
+                                        F.coalesce(slope, F.lit(0.0)).alias("theta"), F.var_samp(y).alias("_before"))
+    rows = rows.join(fit, "test_name").withColumn(
+        "pages_per_session", y - F.coalesce(F.col("theta") * (F.col("earlier") - F.col("_mean")), F.lit(0.0)))
+    spread = rows.groupBy("test_name").agg(F.var_samp("pages_per_session").alias("_after"))
+    return welch_test(rows).join(fit, "test_name").join(spread, "test_name").select(
+        "test_name", "with_history", "theta", "n_a", "n_b", "mean_a", "mean_b", "diff", "t", "dof", "p_value",
+        "significant", ratio("_after", "_before").alias("variance_ratio"))
+
+
+def history_adjusted_means(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Pages per session between arms, adjusted for behaviour before the test."""
+    return history_adjusted_test(clean_members(load(spark, raw_dir, "ab_members")), _sessions(spark, raw_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketscope.functions.columns import join_on_keys, ratio, seconds_between, with_totals
+from marketscope.functions.models import fit_logistic, flags, vector
 from marketscope.functions.stats import chi2_sf_udf
 from marketscope.operators.quantiles import group_quantiles, median_of
 from marketscope.operators.ranking import value_ranks
@@ -31,6 +32,7 @@ AGE_BANDS = (("<18", 18), ("18-24", 25), ("25-34", 35), ("35-44", 45))
 TOP_SHARES = (0.01, 0.1, 0.2)
 LATE_AFTER_SECONDS = 24 * 3600
 TIERS = 3
+DRIVER_PENALTY = 1e-5  # keeps the effects of redundant indicators finite
 # Cohort spending is measured over a player's first 30, 60 and 90 days.
 COHORT_HORIZONS = (30, 60, 90)
 
@@ -378,3 +380,66 @@ def curate_game_purchases(spark: SparkSession, raw_dir: str,
     path, _ = store_curated_purchases(load(spark, raw_dir, "gamers"),
                                       load(spark, raw_dir, "game_purchases"), out_dir)
     return read_path(spark, path).select(*CURATED_COLUMNS)
+
+
+def affinity(purchases: DataFrame, min_buyers: int = 5) -> DataFrame:
+    """Pairs of items that at least ``min_buyers`` players both bought, and how
+    much more often than by chance."""
+    bought = purchases.where("amount > 0").select("player_id", "item_code").distinct()
+    buyers = bought.groupBy("item_code").agg(F.count("*").alias("buyers"))
+    players = bought.agg(F.count_distinct("player_id").alias("_players"))
+    # An item with fewer buyers is in no pair; a player brings each item once.
+    common = bought.join(buyers.where(F.col("buyers") >= min_buyers), "item_code")
+    a, b = (common.select("player_id", F.col("item_code").alias(f"item_{x}"), F.col("buyers").alias(f"buyers_{x}")) for x in "ab")
+    pairs = (a.join(b, "player_id").where("item_a < item_b").groupBy("item_a", "item_b", "buyers_a", "buyers_b")
+             .agg(F.count("*").alias("buyers_both")).where(F.col("buyers_both") >= min_buyers))
+    chance = F.col("buyers_a").cast("double") * F.col("buyers_b")
+    return with_totals(pairs, players).select(
+        "item_a", "item_b", "buyers_a", "buyers_b", "buyers_both", ratio("buyers_both", "buyers_a").alias("share_a_to_b"),
+        ratio("buyers_both", "buyers_b").alias("share_b_to_a"),
+        ratio(F.col("buyers_both").cast("double") * F.col("_players"), chance).alias("lift"))
+
+
+def item_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How much more often than by chance the same players buy two items."""
+    return affinity(_load_purchases(spark, raw_dir, known_only=False)[1])
+
+
+def adjusted_shares(players: DataFrame, attributes: list[str], outcome: str) -> DataFrame:
+    """Per attribute value: the share of players with the 0/1 ``outcome``, as it
+    is and as a logistic regression expects it if everyone had this value and
+    kept their other attributes."""
+    cells = players.groupBy(*attributes).agg(F.count("*").alias("n"), F.sum(outcome).alias("hits"))
+    levels = cells.select("n", "hits", F.inline(F.array(*[
+        F.struct(F.lit(a).alias("attribute"), F.col(a).alias("value")) for a in attributes]))).groupBy("attribute", "value").agg(
+        F.sum("n").alias("players"), F.sum("hits").alias("hits"))
+    known = levels.collect()  # one row per attribute value
+    n, hits = (sum(r[c] for r in known if r["attribute"] == attributes[0]) for c in ("players", "hits"))
+    levels = levels.withColumn("payer_share", ratio("hits", "players"))
+    if 0 < hits < n:
+        values = {a: [r["value"] for r in known if r["attribute"] == a] for a in attributes}
+        numbers = {a: flags(a, values[a]) for a in attributes}
+        rows = cells.select(vector([f for a in attributes for f in numbers[a]]).alias("features"), F.inline(F.array(
+            F.struct(F.lit(1.0).alias("label"), F.col("hits").alias("weight")),
+            F.struct(F.lit(0.0).alias("label"), (F.col("n") - F.col("hits")).alias("weight"))))).where("weight > 0")
+        model = fit_logistic(rows, DRIVER_PENALTY, scaled=False)
+        weights = iter(model.coefficients.toArray().tolist())
+        effects = {a: [next(weights) for _ in values[a]] for a in attributes}
+        own = {a: sum(f * w for f, w in zip(numbers[a], effects[a])) for a in attributes}
+        scored = cells.select("*", *[own[a].alias(f"_{a}") for a in attributes])
+        total = sum((F.col(f"_{a}") for a in attributes), F.lit(float(model.intercept)))
+        chances = scored.select("n", F.inline(F.array(*[
+            F.struct(F.lit(a).alias("attribute"), F.lit(v).cast("string").alias("value"), (total - F.col(f"_{a}") + w).alias("logit"))
+            for a in attributes for v, w in zip(values[a], effects[a])]))).groupBy("attribute", "value").agg(
+            (F.sum(F.col("n") / (1 + F.exp(-F.col("logit")))) / n).alias("adjusted_share"))
+        levels = join_on_keys(levels, chances, ["attribute", "value"])
+    else:
+        levels = levels.withColumn("adjusted_share", F.col("payer_share"))
+    return levels.select("attribute", "value", "players", "payer_share", "adjusted_share",
+                         ratio("adjusted_share", F.lit(hits / n if n else None)).alias("relative"))
+
+
+def payer_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How each characteristic changes the chance of paying, all others equal."""
+    players = load(spark, raw_dir, "gamers").withColumn("age_band", age_band(F.col("birth_date")))
+    return adjusted_shares(players, [*ATTRIBUTES, "age_band"], "payer")

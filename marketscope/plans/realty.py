@@ -27,6 +27,7 @@ SEGMENT = ["zone", "rooms"]
 SEASON_YEARS = (2015, 2018)
 # Time-to-close bands: label and inclusive upper edge in days.
 CLOSE_BANDS = (("1-30", 30), ("31-90", 90), ("91-180", 180))
+CURVE_DAYS = (30, 90, 180)
 MIN_SEGMENT_LISTINGS = 50
 MIN_LOCALITY_LISTINGS = 20
 # Distance-to-airport bands: label and exclusive upper edge in metres.
@@ -119,6 +120,21 @@ def _listings(spark: SparkSession, raw_dir: str, columns=()) -> DataFrame:
                             load(spark, raw_dir, "localities"), columns)
 
 
+def closing_curve(listings: DataFrame, by: list[str]) -> DataFrame:
+    """Share of listings still open after 30, 90 and 180 days and the median
+    time to close (Kaplan-Meier): an open listing counts until its last export."""
+    days = F.coalesce(F.floor("days_exposition").cast("int"), F.date_diff(F.to_date("exported_at"), "first_day_exposition"))
+    times = (listings.withColumn("days", F.greatest(days, F.lit(0))).groupBy(*by, "days")
+             .agg(F.count("*").alias("n"), F.count_if("closed").alias("ended")))
+    later = Window.partitionBy(*by).orderBy(F.desc("days"))
+    times = times.withColumn("left", 1 - F.col("ended") / F.sum("n").over(later))
+    times = times.withColumn("open", F.product("left").over(Window.partitionBy(*by).orderBy("days")))
+    return times.groupBy(*by).agg(
+        F.sum("n").alias("listings"), F.sum("ended").alias("closed"),
+        *[F.coalesce(F.min(F.when(F.col("days") <= d, F.col("open"))), F.lit(1.0)).alias(f"open_{d}") for d in CURVE_DAYS],
+        F.min(F.when(F.col("open") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def listing_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -479,3 +495,9 @@ def segment_price_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     out = join_on_keys(monthly, year_before, by)
     return out.select(*by, "listings", "median_ppm",
                       (ratio("median_ppm", "_prev") - 1).alias("yoy_change"))
+
+
+def time_to_close_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per housing segment: chance that a listing is still open after 30, 90
+    and 180 days and its typical time to close."""
+    return closing_curve(_listings(spark, raw_dir, ["rooms"]), SEGMENT)

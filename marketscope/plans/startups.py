@@ -8,10 +8,12 @@ distinct funding_round_id and deals to one per acquired company as needed.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
+from marketscope.functions.models import fit_logistic, flags, vector
 from marketscope.functions.text import norm_name
 from marketscope.operators.calendar import year_spine
 from marketscope.operators.quantiles import median_of, medians_of
@@ -23,6 +25,9 @@ from marketscope.sources.raw import load
 from marketscope.sources.store import read_path, write_version
 
 SHORTLIST_SIZE = 20
+# The sale model learns from candidates of the first day and scores those of the second.
+OUTLOOK_DAYS = ("2010-01-01", "2014-01-01")
+OUTLOOK_PENALTY = 0.005
 LAST_ROUND_NO = 4  # stands for all later rounds too
 ROUND_COLUMNS = ["funding_round_id", "company_id", "funded_at", "funding_round_type",
                  "raised_amount", "participants"]
@@ -372,3 +377,42 @@ def curate_company_rounds(spark: SparkSession, raw_dir: str,
     companies, rounds = _tables(spark, raw_dir)
     paths = store_clean_rounds(clean_rounds(rounds, companies), out_dir)
     return read_clean_rounds(spark, paths)
+
+
+def sale_candidates(companies: DataFrame, rounds: DataFrame, deals: DataFrame, day: str) -> DataFrame:
+    """Companies funded before ``day`` and neither closed nor bought by then."""
+    on = F.lit(day).cast("date")
+    funding = rounds.where(F.col("funded_at") < on).groupBy("company_id").agg(
+        F.sum("raised_amount").alias("total_raised"), F.count("*").alias("rounds"), F.max("funded_at").alias("_last"))
+    bought = deals.where(F.col("acquired_at").isNull() | (F.col("acquired_at") < on)).select(
+        F.col("acquired_company_id").alias("company_id"))
+    return (companies.where(F.col("closed_at").isNull() | (F.col("closed_at") >= on))
+            .select("company_id", "category_code", "status").join(funding, "company_id").join(bought, "company_id", "left_anti")
+            .withColumn("days_since_round", F.date_diff(on, "_last")).drop("_last"))
+
+
+def sale_outlook(companies: DataFrame, rounds: DataFrame, deals: DataFrame) -> DataFrame:
+    """Chance of a sale within four years for each operating candidate, learned
+    from who was bought in the four years before."""
+    learned_on, scored_on = OUTLOOK_DAYS
+    sold = deals.where(F.col("acquired_at").between(F.lit(learned_on).cast("date"), F.date_sub(F.lit(scored_on).cast("date"), 1)))
+    sold = sold.select(F.col("acquired_company_id").alias("company_id"), F.lit(1.0).alias("_sold")).distinct()
+    past = sale_candidates(companies, rounds, deals, learned_on).join(sold, "company_id", "left").withColumns(
+        {"label": F.coalesce("_sold", F.lit(0.0)), "weight": F.lit(1.0)})
+    now = sale_candidates(companies, rounds, deals, scored_on).where("status = 'operating'")
+    by_category = past.groupBy("category_code").agg(F.count("*").alias("n"), F.sum("label").alias("sold")).collect()
+    n, n_sold = sum(r["n"] for r in by_category), sum(r["sold"] for r in by_category)
+    if 0 < n_sold < n:
+        features = vector([F.log1p("total_raised"), F.col("rounds"), F.col("days_since_round"),
+                           *flags("category_code", [r["category_code"] for r in by_category])])
+        model = fit_logistic(past.withColumn("features", features), OUTLOOK_PENALTY, scaled=True)
+        now = model.transform(now.withColumn("features", features)).withColumn("p_sale", vector_to_array("probability")[1])
+    else:
+        now = now.withColumn("p_sale", F.lit(n_sold / n if n else None).cast("double"))
+    return now.select("company_id", "category_code", "total_raised", "rounds", "days_since_round", "p_sale")
+
+
+def startup_exit_outlook(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Which funded startups are likely to be bought within four years."""
+    return sale_outlook(load(spark, raw_dir, "companies"), distinct_rounds(load(spark, raw_dir, "company_rounds")),
+                        load(spark, raw_dir, "company_deals"))

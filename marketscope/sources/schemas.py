@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("district", STRING), ("hours", STRING), ("lat", DOUBLE), ("lng", DOUBLE),
         ("rating", DOUBLE), ("price", STRING), ("avg_bill", STRING), ("chain", INT),
         ("seats", INT)),
+    "eatery_snapshots": _schema(
+        ("venue_id", LONG), ("snapshot_on", DATE), ("name", STRING), ("category", STRING),
+        ("district", STRING), ("chain", INT), ("rating", DOUBLE)),
     "gamers": _schema(
         ("player_id", LONG), ("nickname", STRING), ("race_name", STRING),
         ("class_name", STRING), ("gender", STRING), ("birth_date", DATE),
@@ -75,6 +78,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
                       "price_amount"),
     "eateries": ("address", "category", "chain", "district", "lat", "lng", "name",
                  "venue_id"),
+    "eatery_snapshots": ("category", "chain", "district", "name", "snapshot_on", "venue_id"),
     "gamers": ("nickname", "payer", "player_id", "race_name", "registered_at", "server"),
     "game_purchases": ("amount", "item_code", "player_id", "purchased_at", "received_at",
                        "transaction_id"),
