@@ -1,5 +1,5 @@
 -- Engagement per arm, lift, z and interval per test and device, with the number of
--- device segments per test (p-values checked separately).
+-- device segments per test that allow a test (p-values checked separately).
 WITH s AS (SELECT * FROM app_sessions
       QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY loaded_at DESC) = 1),
 f AS (SELECT user_id, region, device, session_date AS first_date FROM s
@@ -24,5 +24,5 @@ b AS (SELECT *, p_b - p_a AS lift_abs, (p_a * n_a + p_b * n_b) / (n_a + n_b) AS
 SELECT test_name, device, n_a, n_b, p_a, p_b, lift_abs, lift_abs / nullif(p_a, 0) AS lift_rel,
        lift_abs / nullif(sqrt(pp * (1 - pp) * (1 / n_a + 1 / n_b)), 0) AS z,
        lift_abs - 1.959963984540054 * se AS ci_low, lift_abs + 1.959963984540054 * se AS ci_high,
-       count(*) OVER (PARTITION BY test_name) AS segments
+       count(nullif(pp * (1 - pp), 0)) OVER (PARTITION BY test_name) AS segments
 FROM b
