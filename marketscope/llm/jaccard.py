@@ -11,9 +11,13 @@
    reach the overlap which the threshold requires (DivideSkip).
 4. The links are joined into components.
 
-A cluster too large for one block is split. Each part holds the cluster's hub
-document; documents that do not prove connected to the hub then meet all
-parts in a second pass, so no link between components is lost.
+A cluster too large for one block is split into parts. Each part also holds the
+documents that share the most keys with its own, which ties groups of copies
+together across parts. Documents still unconnected then meet across parts where
+a link is possible: two sets at the threshold share one of their rarest
+shingles (prefix filter), so no link between components is lost and documents
+that only have a template in common do not meet. No block holds more than the
+documents of two parts.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscope.llm import words as W
@@ -36,6 +40,8 @@ MISS_CHANCE = 1e-9
 #: Documents and words of the index that one task builds at a time.
 BLOCK_DOCS = 1000
 BLOCK_WORDS = 2_000_000
+#: Counters that tell frequent shingles from rare ones.
+COUNTERS = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +195,37 @@ def search_blocks(batches, n: int, percent: int) -> Iterator[pa.RecordBatch]:
         yield links()
 
 
+def count_shingles(batches, n: int) -> Iterator[pa.RecordBatch]:
+    """How many sets hold the shingles of each counter."""
+    totals = np.zeros(COUNTERS, np.int64)
+    for chunk in W.chunks(batches):
+        grams, _ = shingle_sets(chunk.column("text"), n)
+        totals += np.bincount(counter_of(grams), minlength=COUNTERS)
+    used = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["counter", "n"])
+
+
+def counter_of(grams: np.ndarray) -> np.ndarray:
+    return (grams % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def rare_shingles(batches, n: int, percent: int, totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each set, so many that linked sets share one of them.
+
+    The smaller set of a link even has it among its ``first`` ones, which are fewer.
+    """
+    for chunk in W.chunks(batches):
+        grams, bounds = shingle_sets(chunk.column("text"), n)
+        owner = np.repeat(np.arange(chunk.num_rows), np.diff(bounds))
+        order = np.lexsort((grams, totals[counter_of(grams)], owner))
+        rank, size = np.arange(len(grams)) - bounds[owner], np.diff(bounds)[owner]
+        rare = rank <= size - -(-percent * size // 100)
+        first = rank <= size - -(-2 * percent * size // (100 + percent))
+        yield pa.RecordBatch.from_arrays([
+            chunk.column("doc_id").take(pa.array(owner[rare])), W.as_long(grams[order][rare]), pa.array(first[rare])],
+            names=["node", "gram", "first"])
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str = "doc_id",
                     text: str = "text") -> DataFrame:
     """Each document with its group of near duplicates.
@@ -230,38 +267,65 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, doc_id: str
 
 def _links(texts: DataFrame, clusters: DataFrame, meetings: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the documents of each cluster, enough to connect its components."""
-    id_type = texts.schema["doc_id"].dataType.simpleString()
     # Few documents have a possible partner; only their texts are read again.
     texts = stored(texts.join(clusters.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "candidate-texts")
-
-    def search(members: DataFrame) -> DataFrame:
-        """Search the blocks of (node, component, part)."""
-        block = F.xxhash64("component", "part")
-        return (texts.join(members, F.col("doc_id") == F.col("node"))
-                .select("doc_id", "text", block.alias("block"))
-                .repartition("block").sortWithinPartitions("block")
-                .mapInArrow(lambda batches: search_blocks(batches, n, percent), f"a {id_type}, b {id_type}"))
-
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
-    parted = clusters.join(sizes, "component").withColumn("parts", F.ceil(F.col("size") / BLOCK_DOCS))
-    own_part = F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
+    parts = F.ceil(F.col("size") / BLOCK_DOCS)
+    parted = clusters.join(sizes, "component").select(
+        "node", "component", parts.alias("parts"), F.pmod(F.xxhash64("node"), parts).alias("part"))
     large = parted.where("parts > 1")
-    # The hub of a large cluster is the document that shares the most keys.
-    hubs = (meetings.join(large, F.col("b") == F.col("node")).groupBy("component", "parts", "b").agg(F.sum("n").alias("n"))
-            .groupBy("component", "parts").agg(F.max_by("b", F.struct("n", "b")).alias("hub")))
-    in_parts = parted.select("node", "component", own_part)
-    hub_rows = hubs.select(F.col("hub").alias("node"), "component",
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    links = stored(search(in_parts.unionByName(hub_rows).distinct()), "block-links")
-    if hubs.isEmpty():
+    # At most one more row per document: the one that shares the most keys with it.
+    closest = (meetings.join(large, F.col("a") == F.col("node")).groupBy("a", "component", "part")
+               .agg(F.max_by("b", F.struct("n", "b")).alias("node")))
+    members = parted.select("node", "component", "part").unionByName(closest.select("node", "component", "part"))
+    links = stored(_search(texts, members.select("node", F.xxhash64("component", "part").alias("block")), n, percent),
+                   "block-links")
+    if large.isEmpty():
         return links
 
     reached = connected_components(links).withColumnRenamed("component", "found")
-    hub_groups = reached.join(hubs, F.col("hub") == F.col("node")).select("found")
-    apart = (large.join(reached, "node", "left")
-             .join(hub_groups.distinct(), "found", "left_anti"))
-    everywhere = apart.select("node", "component",
-                              F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    asked = apart.select("component").distinct()
-    again = in_parts.join(asked, "component", "left_semi").select("node", "component", "part")
-    return links.unionByName(search(again.unionByName(everywhere).distinct()))
+    large = stored(large.join(reached, "node", "left").select(
+        "node", "component", "part", F.coalesce("found", "node").alias("found")), "large-clusters")
+    unsettled = large.groupBy("component").agg(F.min("found").alias("low"), F.max("found").alias("high")).where("low < high")
+    large = large.join(unsettled, "component", "left_semi")
+    if large.isEmpty():
+        return links
+    across = _members_across_parts(texts, large, n, percent)
+    return links.unionByName(_search(texts, across, n, percent))
+
+
+def _search(texts: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links within each block of ``members`` (node, block)."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return (texts.join(members.distinct(), F.col("doc_id") == F.col("node")).select("doc_id", "text", "block")
+            .repartition("block").sortWithinPartitions("block")
+            .mapInArrow(lambda batches: search_blocks(batches, n, percent), f"a {id_type}, b {id_type}"))
+
+
+def _members_across_parts(texts: DataFrame, large: DataFrame, n: int, percent: int) -> DataFrame:
+    """(node, block) with a block for each two parts that may hold a missing link.
+
+    ``large`` has the component, part and group found so far of each document. A
+    document joins the block of its own and another part if that part holds a
+    document of another group that shares one of the rare shingles.
+    """
+    texts = texts.join(large.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    counts = (texts.mapInArrow(lambda batches: count_shingles(batches, n), "counter long, n long")
+              .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
+    totals = np.zeros(COUNTERS, np.int64)
+    totals[counts.column("counter").to_numpy()] = counts.column("n").to_numpy()
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    rare = texts.mapInArrow(lambda batches: rare_shingles(batches, n, percent, totals),
+                            f"node {id_type}, gram long, first boolean")
+    rare = stored(rare.join(large, "node"), "rare-shingles")
+    key = ["component", "gram"]
+    span = lambda found, name: [F.min(found).alias(f"{name}_low"), F.max(found).alias(f"{name}_high")]
+    firsts = F.when(F.col("first"), F.col("found"))
+    shared = rare.groupBy(*key).agg(*span("found", "any"), F.max("first").alias("met")).where("met and any_low < any_high")
+    rare = stored(rare.join(shared.select(*key), key, "left_semi"), "shared-shingles")
+    there = rare.groupBy(*key, F.col("part").alias("other")).agg(*span("found", "any"), *span(firsts, "first"))
+    partner = F.expr("""part <> other and (first and (any_low <> found or any_high <> found)
+                        or first_low <> found or first_high <> found)""")
+    return rare.join(there, key).where(partner).select(
+        "node", F.xxhash64("component", F.least("part", "other"), F.greatest("part", "other")).alias("block")).distinct()

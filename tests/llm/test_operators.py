@@ -105,6 +105,27 @@ def test_near_duplicates_match_brute_force(docs, monkeypatch, block_docs):
     assert found == jaccard_components(4, 85)
 
 
+def test_documents_of_one_template_meet_in_small_blocks(spark, monkeypatch):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    template = [word() for _ in range(70)]
+    texts = [template + [word() for _ in range(30)] for _ in range(400)]  # similarity about 0.5: no links
+    texts += [t[:99] + ["changed"] for t in texts[:40]]
+    blocks = []
+    search = jaccard._search
+
+    def watched(texts, members, n, percent):
+        blocks.extend(r["count"] for r in members.distinct().groupBy("block").count().collect())
+        return search(texts, members, n, percent)
+
+    monkeypatch.setattr(jaccard, "_search", watched)
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", 20)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    assert found == {i: i if i < 400 else i - 400 for i in range(440)}
+    assert max(blocks) < 100 and sum(blocks) < 3 * len(texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(links).collect()}
