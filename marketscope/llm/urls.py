@@ -1,13 +1,15 @@
 """Allow or block pages by their URL.
 
 Fixed rules judge what they cover. The rest is judged by a tree of path
-templates: per host, path segments that vary become wildcards, sibling
-branches with similar verdicts are merged, and a template is blocked when the
-smoothed share of blocked pages among those that the rules judged is high.
+templates for each host: segments that vary within a branch become wildcards,
+sibling branches with like verdicts are merged, and a template is blocked when
+the smoothed share of blocked pages among those that the rules judged is high.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ RULES = [
     ("block", "net/fr/"),
 ]
 
+BRANCHES = "map<string, struct<branch: string, judged: long, blocked: long>>"
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -48,46 +52,75 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, max_value
                max_blocked: float = 0.5, depth: int = 4, page_id: str = "page_id", url: str = "url") -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the template behind it.
 
-    A segment is a wildcard where it holds a digit or its place in the host's
-    paths takes more than ``max_values`` values; templates have ``depth``
-    segments at most. ``blocked_share`` is smoothed by ``smoothing`` pages of the
-    same template on all hosts, and that share by the whole table's. Null and
-    malformed URLs have an empty host and path and the whole table's share;
-    repeated rows are judged alike, and count as often as they occur.
+    A segment is a wildcard where it holds a digit or its branch splits into more
+    than ``max_values`` values; templates have ``depth`` segments at most.
+    ``blocked_share`` is smoothed by ``smoothing`` pages with the share expected
+    in the parent branch. Other hosts have no say: where a host gives no
+    evidence, its pages are allowed, as are null and malformed URLs, whose host
+    and path are empty. Repeated rows are judged alike, and count as often as
+    they occur.
     """
     host, path = url_parts(F.col(url))
     parsed = (pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
               .withColumn("found", rule_for(F.col("host"), F.col("path"), rules)))
 
-    # Pre-aggregated per host, directory levels first: a busy host brings few rows.
+    # Pre-aggregated per host and path: a busy host brings few rows.
     places = [F.get(F.split("path", "/"), F.lit(k)) for k in range(1, depth + 1)]
-    plain = [F.when(p.rlike(r"\d"), "*").otherwise(p) for p in places]
-    counted = parsed.select("host", F.array(*plain).alias("segments"), "found.verdict")
-    branches = stored(counted.groupBy("host", "segments").agg(
-        F.count("verdict").alias("judged"), F.count_if(F.col("verdict") == "block").alias("blocked")), "url-branches")
-    variable = branches.groupBy("host").agg(F.array(*[
-        F.approx_count_distinct(F.get("segments", F.lit(k))) > max_values for k in range(depth)]).alias("variable"))
-    template = F.array_join(F.transform("segments", lambda s, k: F.when(F.get("variable", k), "*").otherwise(s)), "/")
-    named = branches.join(variable, "host").withColumn("template", template)
-
-    templates = named.groupBy("host", "template").agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"))
-    total = branches.agg(F.sum("judged").alias("n"), F.sum("blocked").alias("b")).first()
-    overall = (total["b"] or 0) / max(total["n"] or 0, 1)
-    smoothed = lambda blocked, judged, prior: (blocked + smoothing * prior) / (judged + smoothing)
-    # Branches of one host whose blocked shares round to the same tenth are one branch.
-    alike = F.round(F.when(F.col("judged") > 0, F.col("blocked") / F.col("judged")), 1)
-    merged = (templates.withColumn("alike", alike).groupBy("host", "alike")
-              .agg(F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked")))
-    everywhere = (templates.groupBy("template").agg(F.sum("judged").alias("n"), F.sum("blocked").alias("b"))
-                  .select("template", smoothed(F.col("b"), F.col("n"), F.lit(overall)).alias("prior")))
-    shares = (templates.withColumn("alike", alike).alias("t")
-              .join(merged.alias("m"), F.expr("t.host = m.host and t.alike <=> m.alike"))
-              .join(everywhere, "template")
-              .select("t.host", "template", smoothed(F.col("all_blocked"), F.col("all_judged"), F.col("prior")).alias("share")))
-    judged = (named.select("host", "segments", "template").join(shares, ["host", "template"]))
-    return (parsed.withColumn("segments", F.array(*plain)).alias("p")
-            .join(judged.alias("j"), F.expr("p.host = j.host and p.segments <=> j.segments"), "left")
+    plain = F.array(*[F.when(p.rlike(r"\d"), "*").otherwise(p) for p in places])
+    tree = (parsed.select("host", plain.alias("segments"), "found.verdict").groupBy("host", "segments")
+            .agg(F.count("verdict").alias("judged"), F.count_if(F.col("verdict") == "block").alias("blocked"))
+            .withColumns({"template": F.lit(""), "share": F.lit(0.0)}))
+    tree = stored(tree, "url-paths")
+    for place in range(depth):
+        tree = stored(_descend(tree, place, max_values, smoothing), "url-branches")
+    return (parsed.withColumn("segments", plain).alias("p")
+            .join(tree.alias("t"), F.expr("p.host = t.host and p.segments <=> t.segments"), "left")
             .select("page_id", "p.host", "path", "found.rule",
                     F.coalesce("found.verdict", F.when(F.col("share") > max_blocked, "block").otherwise("allow"))
                     .alias("verdict"),
                     "template", F.col("share").alias("blocked_share")))
+
+
+def _descend(tree: DataFrame, place: int, max_values: int, smoothing: float) -> DataFrame:
+    """Lengthen each path's template by the branch that its segment at ``place`` belongs to."""
+    value, parent = F.get("segments", F.lit(place)), ["host", "template"]
+    values = (tree.where(value.isNotNull()).groupBy(*parent, value.alias("value"))
+              .agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"), F.max("share").alias("above")))
+    # Rules judge whole branches, so a branch tells its siblings as much as one page, however many it has.
+    own = F.when(F.col("judged") > 0, F.col("blocked") / F.col("judged"))
+    parents = values.groupBy(*parent).agg(
+        F.count("*").alias("n_values"), F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked"),
+        ((F.coalesce(F.sum(own), F.lit(0.0)) + smoothing * F.max("above")) / (F.count(own) + smoothing)).alias("expected"))
+    narrow = parents.where(F.col("n_values") <= max_values).select(*parent)
+    siblings = (values.join(narrow, parent, "left_semi").groupBy(*parent)
+                .agg(F.collect_list(F.struct("value", "judged", "blocked")).alias("siblings"))
+                .select(*parent, F.udf(lambda siblings: merge_siblings(siblings), BRANCHES)("siblings").alias("branches")))
+    wildcard = F.struct(F.lit("*").alias("branch"), F.col("all_judged").alias("judged"), F.col("all_blocked").alias("blocked"))
+    found = F.coalesce(F.element_at("branches", value), wildcard)
+    longer = found["branch"] if place == 0 else F.concat_ws("/", "template", found["branch"])
+    share = (found["blocked"] + smoothing * F.col("expected")) / (found["judged"] + smoothing)
+    return (tree.join(parents.join(siblings, parent, "left"), parent, "left")
+            .select("host", "segments", "judged", "blocked",
+                    F.when(value.isNull(), F.col("template")).otherwise(longer).alias("template"),
+                    F.when(value.isNull(), F.col("share")).otherwise(share).alias("share")))
+
+
+def merge_siblings(siblings: list) -> dict[str, tuple[str, int, int]]:
+    """The branch of each (value, judged, blocked), with the branch's counts.
+
+    Siblings become one branch when their counts are likelier under one common
+    blocked share than under one each; those without judged pages stay apart.
+    """
+    def evidence(judged: int, blocked: int) -> float:
+        """Log likelihood of the counts when every share is equally likely beforehand."""
+        return math.lgamma(blocked + 1) + math.lgamma(judged - blocked + 1) - math.lgamma(judged + 2)
+
+    groups: list[tuple[list[str], int, int]] = []
+    for value, judged, blocked in sorted(siblings, key=lambda s: (s[2] / s[1] if s[1] else -1, s[0])):
+        if groups and groups[-1][1] and judged:
+            values, n, b = groups[-1]
+            if evidence(n + judged, b + blocked) > evidence(n, b) + evidence(judged, blocked):
+                groups[-1] = [*values, value], n + judged, b + blocked
+                continue
+        groups.append(([value], judged, blocked))
+    return {value: ("|".join(values), n, b) for values, n, b in groups for value in values}

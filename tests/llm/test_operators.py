@@ -248,6 +248,24 @@ def test_url_rules(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_templates_are_judged_within_their_host(spark):
+    rules = [("block", f"a.org/shop/bad{c}/") for c in "stuvwxyz"] + [("allow", f"a.org/news/{c}/") for c in "stuvwxyz"]
+    rules += [("block", "b.org/shop/")]
+    judged = [f"http://{rule}{i}" for _, rule in rules for i in range(6)]
+    cases = {"http://a.org/shop/other/1": "block", "http://a.org/news/other/1": "allow", "http://a.org/about": "allow",
+             "http://b.org/about/1": "allow", "http://c.org/shop/other/1": "allow", "http://c.org/shop/bads/1": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*cases, *judged])), "page_id long, url string")
+    rows = {r.page_id: r for r in urls.judge_urls(pages, rules).collect()}
+    assert len(rows) == len(cases) + len(judged)
+    assert [rows[i].verdict for i in range(len(cases))] == list(cases.values())
+    assert rows[0].template == "shop/other/*" and rows[len(cases)].template == "shop/" + "|".join(f"bad{c}" for c in "stuvwxyz") + "/*"
+
+
+def test_sibling_branches_merge_only_when_alike():
+    found = urls.merge_siblings([("a", 5, 5), ("b", 5, 0), ("c", 4, 4), ("d", 0, 0), ("e", 0, 0), ("f", 1, 0)])
+    assert {v: b[0] for v, b in found.items()} == {"a": "a|c", "c": "a|c", "b": "b|f", "f": "b|f", "d": "d", "e": "e"}
+
+
 def test_packing_places_every_token_once(docs, no_docs):
     from tokenizers import Tokenizer
 
