@@ -33,7 +33,7 @@ def window_size(n_words: int, threshold: float) -> int:
     An edited word costs up to five shingles, so the threshold bounds the
     edits; the longest unedited run then holds an aligned window of this size.
     """
-    lost = int((1 - threshold) * max(1, n_words - SHINGLE + 1))
+    lost = int((1 - threshold) * max(1, n_words - SHINGLE + 1) + 1e-9)
     run = (n_words - lost) // (lost // SHINGLE + 1)
     return (run - STRIDE) // STRIDE * STRIDE
 

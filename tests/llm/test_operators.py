@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import random
 import re
@@ -168,6 +169,19 @@ def test_leaks_are_found_whole_or_slightly_edited(spark, no_docs):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_words, n_edits", [(29, 1), (54, 2)])
+def test_leaks_exactly_at_the_threshold_are_found(n_words, n_edits):
+    item = [f"item{i}" for i in range(n_words)]
+    texts = []
+    for places in itertools.combinations(range(n_words), n_edits):
+        edited = ["changed" if i in places else w for i, w in enumerate(item)]
+        shingles = sum(not any(i <= p < i + 5 for p in places) for i in range(n_words - 4))
+        if shingles >= 0.8 * (n_words - 4):
+            texts += [" ".join(["filler"] * (7 + pad) + edited + ["filler"] * 9) for pad in range(4)]
+    found = decontamination.Benchmark(pa.array([" ".join(item)]), 0.8).leaks(pa.array(texts))
+    assert [text for text, *_ in found] == list(range(len(texts)))
+
+
 def test_quality_counts_match_brute_force():
     texts = TEXTS + ["x # y\nx # y\n\nx # y\n", "|<>$%&* é\n" * 30]
     found = quality.text_counts(pa.array(texts, pa.string()))
