@@ -6,16 +6,19 @@ fingerprinted at every offset, documents only at every fourth word: a passage
 that reaches the similarity threshold always contains an unedited window that
 starts at such a word. A multi-index over four blocks of 16 bits returns every
 item fingerprint within 3 bits, and the exact weighted share of the item's
-five-word shingles found at that place decides.
+five-word shingles found at that place decides. Items too short for a window
+are found whole, by the hash of all their words.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,17 @@ RADIUS = 3
 BLOCKS = 4  # pigeonhole: within RADIUS bits, one of RADIUS + 1 blocks is equal
 BLOCK_BITS = 64 // BLOCKS
 SHINGLE = 5
+#: Letters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def split_words(texts: pa.Array) -> W.Words:
+    """Words in lower case without ASCII punctuation, or letters where a script has no spaces."""
+    texts = W.filled(texts)
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    return W.normal_words(texts)
+
 
 def window_size(n_words: int, threshold: float) -> int:
     """Word pairs per window for an item of ``n_words``.
@@ -106,14 +120,18 @@ class Benchmark:
 
     def __init__(self, texts: pa.Array, threshold: float):
         self.threshold = threshold
-        words = W.normal_words(texts)
+        words = split_words(texts)
         hashes, bounds = words.hashes(), words.bounds
         self.lengths = words.counts
         self.shingles = [shingle_weights(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         found: dict[int, list] = {}
+        self.short: dict[int, dict[int, list[int]]] = {}  # number of words, their hash, items
         for item, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             size = window_size(b - a, threshold)
             if size < STRIDE:
+                if b > a:
+                    whole = int(W.gram_hashes(hashes[a:b], b - a)[0])
+                    self.short.setdefault(int(b - a), {}).setdefault(whole, []).append(item)
                 continue
             pairs = W.gram_hashes(hashes[a:b], 2)
             for offset in range(len(pairs) - size + 1):
@@ -124,10 +142,10 @@ class Benchmark:
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, int, float, int]]:
         """(text, item, similarity, first word) of the best place of each leaked item."""
-        words = W.normal_words(texts)
+        words = split_words(texts)
         hashes, bounds = words.hashes(), words.bounds
         counts = bit_counts(W.gram_hashes(hashes, 2))
-        places = set()
+        places = set(self.whole_items(hashes, bounds))
         for index in self.indexes:
             query, entry = index.near(fingerprints(counts, index.size))
             start = query * STRIDE
@@ -144,6 +162,20 @@ class Benchmark:
                 best[text, item] = max(best.get((text, item), place), place)
         return [(text, item, similarity, -start) for (text, item), (similarity, start) in sorted(best.items())]
 
+    def whole_items(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) of the first place of each short item in each text."""
+        for n_words, items in self.short.items():
+            starts = W.gram_starts(bounds, n_words)
+            grams = W.gram_hashes(hashes, n_words)[starts]
+            known = np.array(sorted(items), np.uint64)
+            place = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            hits = np.flatnonzero(known[place] == grams)
+            text = np.searchsorted(bounds, starts[hits], "right") - 1
+            _, first = np.unique(text * len(known) + place[hits], return_index=True)
+            for i in first.tolist():
+                for item in items[int(known[place[hits[i]]])]:
+                    yield int(text[i]), item, int(starts[hits[i]])
+
 
 def shingle_weights(hashes: np.ndarray) -> Counter:
     """How often each shingle occurs; shorter texts are one shingle."""
@@ -163,8 +195,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, do
     shingles found together), ``first_word`` of the passage and its ``n_words``.
     Documents are read once per ``block_bytes`` of benchmark text, so a task
     never holds more of it. Null or empty texts leak nothing; repeated document
-    rows are reported once each; items of fewer than about ten words are too
-    short to tell a leak from chance and match nothing.
+    rows are reported once each. Items of up to seven words leak wherever all
+    their words stand in a row, so very common phrases are no use as items.
+    In scripts without spaces each letter counts as a word.
     """
     items = benchmark.where(F.length(text) > 0).select(F.col(item_id).alias("item_id"), F.col(text).alias("text"))
     size = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0

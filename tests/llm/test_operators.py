@@ -182,6 +182,14 @@ def test_leaks_exactly_at_the_threshold_are_found(n_words, n_edits):
     assert [text for text, *_ in found] == list(range(len(texts)))
 
 
+def test_short_items_and_scripts_without_spaces_leak_whole():
+    items = ["Who wrote it?", "北京是哪个国家的首都", "富士山の高さは何メートルですか", "กรุงเทพ", "", "who"]
+    texts = ["they asked: who wrote it, and who wrote it", "wrote who it", "问题：北京是哪个国家的首都？答", "では富士山の高さは何メートルですか。", "ไปกรุงเทพ", "", None]
+    found = decontamination.Benchmark(pa.array(items), 0.8).leaks(pa.array(texts))
+    assert [(text, item) for text, item, *_ in found] == [(0, 0), (0, 5), (1, 5), (2, 1), (3, 2), (4, 3)]
+    assert found[0][2:] == (1.0, 3 - 1)
+
+
 def test_quality_counts_match_brute_force():
     texts = TEXTS + ["x # y\nx # y\n\nx # y\n", "|<>$%&* é\n" * 30]
     found = quality.text_counts(pa.array(texts, pa.string()))
