@@ -115,9 +115,13 @@ def competition(venues: DataFrame, radius: float = WALKING_DISTANCE_M) -> DataFr
                 F.min(F.when(rival & elsewhere, F.col("metres"))).alias("nearest"),
                 F.sum(F.when(rival, F.col("_rated"))).alias("rated"), F.sum(F.when(rival, F.col("_stars"))).alias("stars")))
     own = F.coalesce("rating", F.lit(0.0))
-    return venues.join(near, spot).select(
-        "venue_id", "category", "district", "neighbours", "competitors",
-        F.when(F.col("n") > 1, 0.0).otherwise(F.col("nearest")).alias("nearest_m"),
+    # Venues without a place or category have no competitors, but a row.
+    near = near.withColumnsRenamed({c: f"_{c}" for c in spot})
+    same_spot = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in spot]
+    return venues.join(near, same_spot, "left").select(
+        "venue_id", "category", "district",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("neighbours", "competitors")],
+        F.when((F.col("n") > 1) & F.col("category").isNotNull(), 0.0).otherwise(F.col("nearest")).alias("nearest_m"),
         ratio(F.col("stars") - own, F.col("rated") - F.col("rating").isNotNull().cast("int")).alias("competitor_rating"))
 
 
