@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketscope.llm import (decontamination, jaccard, language, licenses, packing, quality, sharding, substrings,
-                             toxicity, urls)
+from marketscope.functions.columns import join_on_keys
+from marketscope.llm import (decontamination, jaccard, language, licenses, packing, quality, secrets, sharding,
+                             substrings, toxicity, urls, vector_codes)
+from marketscope.session import work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +88,25 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to allow each page, by rules and by what its path template says."""
     return urls.judge_urls(_table(spark, folder, "pages").select("page_id", "url"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of the basic kinds, and the places of all."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ledger = f"{work_dir(spark, 'llm')}/secrets-{uuid.uuid4().hex}"  # a new one, so all documents are scanned
+    found = secrets.find_secrets(docs, ledger, ["doc_id"])
+    basic = [r.kind for r in secrets.RULES[:3]]
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kinds = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *[F.size(of_kinds([k])).cast("long").alias(f"n_{k}") for k in basic],
+                        F.sha2(listed(of_kinds(basic)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings in eight parts of 16 entries each, with the error per vector and label."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    per_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return join_on_keys(codes, per_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
