@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.columns import join_on_keys, ratio, with_totals
 from marketscope.functions.models import fit_logistic, flags, vector
 from marketscope.functions.text import norm_name
+from marketscope.operators.chains import follow_links
 from marketscope.operators.calendar import year_spine
 from marketscope.operators.quantiles import median_of, medians_of
 from marketscope.operators.ranking import mean_of_present, percent_ranks_large, top_k
@@ -416,3 +417,18 @@ def startup_exit_outlook(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Which funded startups are likely to be bought within four years."""
     return sale_outlook(load(spark, raw_dir, "companies"), distinct_rounds(load(spark, raw_dir, "company_rounds")),
                         load(spark, raw_dir, "company_deals"))
+
+
+def owners(deals: DataFrame) -> DataFrame:
+    """The buyer in each bought company's latest deal; undated deals come first, purchases of oneself don't count."""
+    when = F.struct(F.col("acquired_at").isNotNull(), "acquired_at", "acquisition_id")
+    return (deals.where("acquiring_company_id != acquired_company_id").groupBy(F.col("acquired_company_id").alias("id"))
+            .agg(F.max_by("acquiring_company_id", when).alias("next")))
+
+
+def ownership_chains(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every bought company with its owner and, through later takeovers, the company that owns it today."""
+    status = load(spark, raw_dir, "companies").select(F.col("company_id").alias("last"), F.col("status").alias("final_status"))
+    return follow_links(owners(load(spark, raw_dir, "company_deals"))).join(status, "last", "left").select(
+        F.col("id").alias("company_id"), F.col("next").alias("owner_id"), F.col("last").alias("final_owner_id"),
+        F.col("steps").cast("int").alias("steps"), "circular", "final_status")
