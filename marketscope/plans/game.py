@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketscope.functions.columns import join_on_keys, ratio, seconds_between, with_totals
 from marketscope.functions.models import fit_logistic, flags, vector
 from marketscope.functions.stats import chi2_sf_udf
+from marketscope.operators.lifetime import expected_purchases, fit_lifetimes
 from marketscope.operators.quantiles import group_quantiles, median_of
 from marketscope.operators.ranking import value_ranks
 from marketscope.operators.snapshots import distinct_by_key
@@ -35,6 +36,8 @@ TIERS = 3
 DRIVER_PENALTY = 1e-5  # keeps the effects of redundant indicators finite
 # Cohort spending is measured over a player's first 30, 60 and 90 days.
 COHORT_HORIZONS = (30, 60, 90)
+VALUE_DAYS = 90
+VALUE_PENALTY = 1e-4  # keeps the model's parameters finite where the data hardly tell them
 
 PURCHASE_COLUMNS = ["player_id", "purchased_at", "received_at", "item_code", "amount"]
 
@@ -443,3 +446,28 @@ def payer_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """How each characteristic changes the chance of paying, all others equal."""
     players = load(spark, raw_dir, "gamers").withColumn("age_band", age_band(F.col("birth_date")))
     return adjusted_shares(players, [*ATTRIBUTES, "age_band"], "payer")
+
+
+def buying_histories(purchases: DataFrame) -> DataFrame:
+    """Per buyer: paid purchases, their mean amount, repeats, and the days from the first
+    purchase to the last one and to the end of all purchases."""
+    paid = purchases.where("amount > 0")
+    buyers = paid.groupBy("player_id").agg(F.count(F.lit(1)).alias("purchases"), F.avg("amount").alias("mean_amount"),
+                                           F.min("purchased_at").alias("_first"), F.max("purchased_at").alias("_last"))
+    days = lambda until: seconds_between("_first", until).cast("double") / 86_400
+    return with_totals(buyers, buyers.agg(F.max("_last").alias("_end"))).select(
+        "player_id", "purchases", "mean_amount", (F.col("purchases") - 1).alias("repeats"),
+        days("_last").alias("last"), days("_end").alias("end"))
+
+
+def player_value(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Purchases and spending to expect from every buyer in the next 90 days, kept as a table."""
+    buyers = buying_histories(distinct_purchases(load(spark, raw_dir, "game_purchases"))).persist()
+    try:
+        valued = expected_purchases(buyers, fit_lifetimes(buyers, VALUE_PENALTY), VALUE_DAYS)
+        path = write_version(valued.select(
+            "player_id", "purchases", "mean_amount", "p_active", F.col("expected").alias("expected_90"),
+            (F.col("expected") * F.col("mean_amount")).alias("expected_spend")), out_dir or work_dir(spark, "player_value", raw_dir))
+        return read_path(spark, path)
+    finally:
+        buyers.unpersist()
