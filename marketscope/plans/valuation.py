@@ -1,14 +1,18 @@
-"""What flats are worth: asking prices against those of comparable listings."""
+"""What flats are worth: asking prices against those of comparable listings, and when price levels shifted."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketscope.functions.breaks import level_breaks
 from marketscope.functions.columns import join_on_keys
 from marketscope.operators.explore import trim_outliers
+from marketscope.operators.quantiles import median_of
 from marketscope.operators.regression import fitted_values
-from marketscope.plans.realty import canonical_localities, current_listings
+from marketscope.plans.realty import SEASON_YEARS, SEGMENT, canonical_localities, current_listings
 from marketscope.session import work_dir
 from marketscope.sources.raw import load
 from marketscope.sources.store import read_path, write_version
@@ -51,3 +55,33 @@ def listing_valuation(spark: SparkSession, raw_dir: str, out_dir: str | None = N
         return read_path(spark, write_version(valuations(listings), out_dir))
     finally:
         listings.unpersist()
+
+
+def segment_breaks(monthly: DataFrame) -> DataFrame:
+    """Stretches of steady prices per segment of ``monthly`` (zone, rooms, month, listings, ppm), apart from the season."""
+    def stretches(segment: pd.DataFrame) -> pd.DataFrame:
+        segment = segment.sort_values("month").reset_index(drop=True)
+        price, month = np.log(segment.ppm), pd.to_datetime(segment.month)
+        whole = month.dt.year.between(*SEASON_YEARS)
+        season = (price - price.groupby(month.dt.year).transform("mean"))[whole].groupby(month.dt.month[whole]).mean()
+        price = (price - month.dt.month.map(season).fillna(0.0)).to_numpy(float)
+        weights = segment.listings.to_numpy(float)
+        starts = level_breaks(price, weights)
+        ends = [*starts[1:], len(segment)]
+        levels = np.exp([np.average(price[s:e], weights=weights[s:e]) for s, e in zip(starts, ends)])
+        return pd.DataFrame({"zone": segment.zone.iloc[0], "rooms": segment.rooms.iloc[0],
+                             "from_month": [segment.month[s] for s in starts], "to_month": [segment.month[e - 1] for e in ends],
+                             "listings": [segment.listings[s:e].sum() for s, e in zip(starts, ends)], "level": levels,
+                             "change": [None, *(levels[1:] / levels[:-1] - 1)]})
+
+    return monthly.groupBy(*SEGMENT).applyInPandas(
+        stretches, "zone string, rooms int, from_month date, to_month date, listings bigint, level double, change double")
+
+
+def price_breaks(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Months in which the price level of a housing segment shifted for good."""
+    listings = priced_listings(load(spark, raw_dir, "flat_ads"), load(spark, raw_dir, "localities"), ["rooms"]).withColumn(
+        "month", F.trunc("first_day_exposition", "month"))
+    by = [*SEGMENT, "month"]
+    counts = listings.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"))
+    return segment_breaks(join_on_keys(counts, median_of(listings, by, "ppm", "ppm"), by))
