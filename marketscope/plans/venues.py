@@ -195,22 +195,27 @@ def street_key(address: F.Column) -> F.Column:
     return F.when(street != "", street)
 
 
-def _with_street(venues: DataFrame) -> DataFrame:
-    return venues.withColumn("street", street_key(F.col("address"))).where(
-        F.col("street").isNotNull())
+def street_groups(venues: DataFrame) -> DataFrame:
+    """Venues, chains and ratings per street, district and category; addresses
+    without a street are left out. Venues are counted per street as written
+    first, so only distinct spellings are normalised."""
+    written = venues.groupBy(F.get(F.split("address", ","), 1).alias("written"), "district", "category").agg(
+        F.min("address").alias("address"), F.count(F.lit(1)).alias("venues"), F.count_if(F.col("chain") == 1).alias("chains"),
+        F.count("rating").alias("rated"), F.sum("rating").alias("stars"))
+    return written.withColumn("street", street_key(F.col("address"))).where("street is not null")
 
 
 def top_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The 10 streets with the most venues, with their districts, chain share,
     mean rating and main category."""
-    v = _with_street(_venues(spark, raw_dir))
-    per_cat = v.groupBy("street", "category").agg(F.count(F.lit(1)).alias("_n"))
+    groups = street_groups(_venues(spark, raw_dir))
+    per_cat = groups.groupBy("street", "category").agg(F.sum("venues").alias("_n"))
     main = per_cat.groupBy("street").agg(
         F.min(F.struct((-F.col("_n")).alias("_neg"), "category")).alias("_m"))
-    streets = v.groupBy("street").agg(
-        F.count(F.lit(1)).alias("venues"), F.count_distinct("district").alias("districts"),
-        ratio(F.count_if(F.col("chain") == 1), F.count(F.lit(1))).alias("chain_share"),
-        F.avg("rating").alias("mean_rating"))
+    streets = groups.groupBy("street").agg(
+        F.sum("venues").alias("venues"), F.count_distinct("district").alias("districts"),
+        ratio(F.sum("chains"), F.sum("venues")).alias("chain_share"),
+        ratio(F.sum("stars"), F.sum("rated")).alias("mean_rating"))
     streets = streets.join(main, "street").withColumn("main_category", F.col("_m.category"))
     return top_k(streets, [F.col("venues").desc(), F.col("street").asc()], TOP_STREETS).select(
         F.col("position").cast("int"), "street", "venues", "districts", "chain_share",
@@ -220,12 +225,11 @@ def top_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
 def single_venue_streets(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per district: streets with a venue there, streets with exactly one
     venue in the whole city that lie there, and their share."""
-    v = _with_street(_venues(spark, raw_dir))
-    singles = (v.groupBy("street").agg(F.count(F.lit(1)).alias("_n"),
-                                        F.min("district").alias("district"))
+    groups = street_groups(_venues(spark, raw_dir))
+    singles = (groups.groupBy("street").agg(F.sum("venues").alias("_n"), F.min("district").alias("district"))
                .where(F.col("_n") == 1).groupBy("district")
                .agg(F.count(F.lit(1)).alias("single_venue_streets")))
-    streets = v.groupBy("district").agg(F.count_distinct("street").alias("streets"))
+    streets = groups.groupBy("district").agg(F.count_distinct("street").alias("streets"))
     out = join_on_keys(streets, singles, ["district"])
     single = F.coalesce(F.col("single_venue_streets"), F.lit(0))
     return out.select("district", "streets", single.alias("single_venue_streets"),

@@ -10,8 +10,7 @@ from marketscope.plans import experiments, game, realty, startups, venues
 FACT_JOBS = [realty.listing_segments, realty.market_mart_table, experiments.unit_metrics,
              experiments.daily_active_users, game.purchase_activity, game.spend_concentration,
              startups.shortlist_startups, venues.opening_opportunities, game.cohort_spend,
-             realty.amenity_prices, realty.weekday_prices, venues.top_streets,
-             startups.nominal_acquisitions]
+             realty.amenity_prices, realty.weekday_prices, startups.nominal_acquisitions]
 
 
 @pytest.mark.parametrize("job", FACT_JOBS, ids=[j.__name__ for j in FACT_JOBS])
@@ -23,14 +22,16 @@ def test_plan_is_jvm_only(spark, sf001, job):
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
-def test_statistics_run_python_on_aggregates_only(spark, sf001):
-    df = experiments.compare_proportions(spark, sf001)
+@pytest.mark.parametrize("job", [experiments.compare_proportions, venues.top_streets, venues.single_venue_streets],
+                         ids=lambda j: j.__name__)
+def test_python_runs_on_aggregates_only(spark, sf001, job):
+    df = job(spark, sf001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("Initial Plan")[0]
     python_at = final.find("ArrowEvalPython")
     assert python_at >= 0
-    # Below the Python step there is an aggregate, so it sees one row per test.
+    # Below the Python step there is an aggregate, so it sees one row per test or spelling.
     assert "HashAggregate" in final[python_at:]
 
 
