@@ -1,7 +1,8 @@
 """Toxicity of documents by subword vectors and a linear softmax.
 
-A word's vector is the mean of the vectors of its character n-grams, so a
-misspelled insult still lies near the correct one. Vectors are averaged over
+A word's vector is the mean of the vectors of its character n-grams and, at double
+weight, of its first letters, so a misspelled insult or one with another ending still
+lies near the known one. Vectors are averaged over
 short windows of a text and a softmax over two classes judges each window; a
 document is as toxic as its worst window, however long it is. Vectors and
 softmax are trained together: a toxic document teaches by the window that
@@ -18,8 +19,11 @@ from pyspark.sql import functions as F
 from marketscope.llm import words as W
 from marketscope.llm.samples import sample_rows
 
-BUCKETS = 1 << 16
-GRAM_SIZES = range(4, 6)
+BUCKETS = 1 << 18
+#: Bytes of n-grams anywhere in a word and of those at its start, the border before it included.
+GRAM_SIZES, START_SIZES, START_WEIGHT = range(5, 6), range(5, 9), 2
+#: So many documents of average toxicity are imagined to hold each n-gram, which keeps rare ones from counting much.
+PRIOR_DOCUMENTS = 25
 WINDOW = 8
 DIMENSIONS = 8
 CLEAN_WEIGHT = 8
@@ -48,7 +52,9 @@ class SubwordClassifier:
     def word_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The n-gram buckets of each word and the word they belong to."""
         grams, owner = W.subwords(vocabulary, GRAM_SIZES)
-        return (grams % np.uint64(BUCKETS)).astype(np.int64), owner
+        starts, word = W.word_starts(vocabulary, START_SIZES)
+        grams = np.concatenate([grams, *[starts] * START_WEIGHT])
+        return (grams % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([owner, *[word] * START_WEIGHT])
 
     def windows(self, words: W.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text of overlapping windows that cover every word."""
@@ -136,7 +142,7 @@ class SubwordClassifier:
         seen = np.unique(np.repeat(text, sizes) * BUCKETS + grams[first + np.arange(sizes.sum())])
         toxic = labels[seen // BUCKETS] == 1
         counts = [np.bincount(seen[side] % BUCKETS, minlength=BUCKETS) for side in (toxic, ~toxic)]
-        shares = [(c + 2) / (n + 4) for c, n in zip(counts, ((labels == 1).sum(), (labels == 0).sum()))]
+        shares = [c / n + PRIOR_DOCUMENTS / len(labels) for c, n in zip(counts, ((labels == 1).sum(), (labels == 0).sum()))]
         direction = self.weights[:, 1] - self.weights[:, 0]
         self.vectors += np.outer(np.log(shares[0] / shares[1]), direction / (direction @ direction))
 
@@ -171,16 +177,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, n_rows: int = 4000, sam
     ``labelled`` holds the texts and labels to learn from. The model is fitted on
     at most ``n_rows`` of them, half of each class where there are so many,
     picked by a hash of the id among texts of up to ``sample_chars`` characters.
-    Every text is scored as a whole. Null and empty texts score 0.
+    Every text is scored as a whole. Null and empty texts score 0. Without any
+    labelled text all scores are near 0; with one label only, near that label.
     """
     known = (labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull() & (F.length(text) <= sample_chars))
              .select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(label).cast("double").alias("label")))
     parts = [sample_rows(known.where(F.col("label") == value), "doc_id", n_rows // 2).orderBy("doc_id", "text").toArrow()
              for value in (1, 0)]
     sample = pa.concat_tables(parts).combine_chunks()
-    model = SubwordClassifier()
-    if sample.num_rows:
-        model.fit(pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("label").to_numpy())
+    model = SubwordClassifier().fit(pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("label").to_numpy())
+    model.vectors = None  # scoring needs the n-grams' logits only
 
     def score(batches):
         for chunk in W.chunks(batches):

@@ -206,3 +206,13 @@ def subwords(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray
         grams.append(gram_hashes(values, n)[starts])
         owners.append(np.repeat(np.arange(len(vocabulary)), np.maximum(np.diff(bounds) - n + 1, 0)))
     return np.concatenate(grams), np.concatenate(owners)
+
+
+def word_starts(vocabulary: pa.Array, sizes: range) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the first bytes of each word, its borders included, and each one's word; they differ from inner n-grams."""
+    if not len(vocabulary):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    data, bounds = string_bytes(pc.binary_join_element_wise(" ", vocabulary, " ", ""))
+    values = mix(np.arange(257, 513, dtype=np.uint64))[data]
+    words = [np.flatnonzero(np.diff(bounds) >= n) for n in sizes]
+    return np.concatenate([gram_hashes(values, n)[bounds[w]] for n, w in zip(sizes, words)]), np.concatenate(words)
