@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, max_value
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the template behind it.
 
     A segment is a wildcard where it holds a digit or its branch splits into more
-    than ``max_values`` values; templates have ``depth`` segments at most.
+    than ``max_values`` values. What follows the first ``depth`` - 1 segments counts as one.
     ``blocked_share`` is smoothed by ``smoothing`` pages with the share expected
     in the parent branch. Other hosts have no say: where a host gives no
     evidence, its pages are allowed, as are null and malformed URLs, whose host
@@ -65,8 +65,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, max_value
               .withColumn("found", rule_for(F.col("host"), F.col("path"), rules)))
 
     # Pre-aggregated per host and path: a busy host brings few rows.
-    places = [F.get(F.split("path", "/"), F.lit(k)) for k in range(1, depth + 1)]
-    plain = F.array(*[F.when(p.rlike(r"\d"), "*").otherwise(p) for p in places])
+    plain = F.transform(F.slice(F.split("path", "/"), 2, 1 << 30), lambda s: F.when(s.rlike(r"\d"), "*").otherwise(s))
+    rest = F.slice(plain, depth, 1 << 30)
+    plain = F.concat(F.slice(plain, 1, depth - 1), F.when(F.size(rest) > 0, F.array(F.array_join(rest, "/"))).otherwise(F.slice(rest, 1, 0)))
     tree = (parsed.select("host", plain.alias("segments"), "found.verdict").groupBy("host", "segments")
             .agg(F.count("verdict").alias("judged"), F.count_if(F.col("verdict") == "block").alias("blocked"))
             .withColumns({"template": F.lit(""), "share": F.lit(0.0)}))
@@ -86,11 +87,9 @@ def _descend(tree: DataFrame, place: int, max_values: int, smoothing: float) ->
     value, parent = F.get("segments", F.lit(place)), ["host", "template"]
     values = (tree.where(value.isNotNull()).groupBy(*parent, value.alias("value"))
               .agg(F.sum("judged").alias("judged"), F.sum("blocked").alias("blocked"), F.max("share").alias("above")))
-    # Rules judge whole branches, so a branch tells its siblings as much as one page, however many it has.
-    own = F.when(F.col("judged") > 0, F.col("blocked") / F.col("judged"))
     parents = values.groupBy(*parent).agg(
         F.count("*").alias("n_values"), F.sum("judged").alias("all_judged"), F.sum("blocked").alias("all_blocked"),
-        ((F.coalesce(F.sum(own), F.lit(0.0)) + smoothing * F.max("above")) / (F.count(own) + smoothing)).alias("expected"))
+        ((F.sum("blocked") + smoothing * F.max("above")) / (F.sum("judged") + smoothing)).alias("expected"))
     narrow = parents.where(F.col("n_values") <= max_values).select(*parent)
     siblings = (values.join(narrow, parent, "left_semi").groupBy(*parent)
                 .agg(F.collect_list(F.struct("value", "judged", "blocked")).alias("siblings"))

@@ -235,6 +235,8 @@ def test_toxicity_on_held_out_texts(spark):
     right = [r.predicted == int(r.doc_id % 3 == 0) for r in scores if r.doc_id < 2000]
     assert np.mean(right) > 0.95
     assert {r.score for r in scores if r.doc_id >= 2000} == {0.0}
+    unlabelled = toxicity.score_toxicity(data.limit(50), data.where("toxic > 1")).collect()
+    assert len(unlabelled) == 50 and max(r.score for r in unlabelled) < 1e-6
 
 
 def test_languages(spark):
@@ -275,7 +277,7 @@ def test_url_templates_are_judged_within_their_host(spark):
     rules += [("block", "b.org/shop/")]
     judged = [f"http://{rule}{i}" for _, rule in rules for i in range(6)]
     cases = {"http://a.org/shop/other/1": "block", "http://a.org/news/other/1": "allow", "http://a.org/about": "allow",
-             "http://b.org/about/1": "allow", "http://c.org/shop/other/1": "allow", "http://c.org/shop/bads/1": "allow"}
+             "http://b.org/about/1": "block", "http://c.org/shop/other/1": "allow", "http://c.org/shop/bads/1": "allow"}
     pages = spark.createDataFrame(list(enumerate([*cases, *judged])), "page_id long, url string")
     rows = {r.page_id: r for r in urls.judge_urls(pages, rules).collect()}
     assert len(rows) == len(cases) + len(judged)
@@ -283,6 +285,33 @@ def test_url_templates_are_judged_within_their_host(spark):
     assert rows[0].template == "shop/other/*" and rows[len(cases)].template == "shop/" + "|".join(f"bad{c}" for c in "stuvwxyz") + "/*"
 
 
+def brute_force_share(host_pages, segments, smoothing=4.0):
+    """Blocked share expected at the end of a path, going down one host's pages (segments, blocked or None) level by level."""
+    share = 0.0
+    for place in range(len(segments) + 1):
+        judged = [blocked for path, blocked in host_pages if path[:place] == segments[:place] and blocked is not None and len(path) > place]
+        if place < len(segments):
+            expected = (sum(judged) + smoothing * share) / (len(judged) + smoothing)
+            own = [b for path, b in host_pages if path[:place + 1] == segments[:place + 1] and b is not None]
+            share = (sum(own) + smoothing * expected) / (len(own) + smoothing)
+    return share
+
+
+def test_url_shares_equal_brute_force(spark):
+    """Branches that differ clearly are never merged, so shares can be counted directly; deep paths count as well."""
+    rules = [("block", "a.org/x/bad/"), ("allow", "a.org/x/good/"), ("block", "a.org/y/p/q/r/s/bad/"), ("allow", "a.org/y/p/q/r/s/good/")]
+    paths = ["x/bad/a"] * 30 + ["x/good/a"] * 30 + ["x/new/a", "z", "y/p/q/r/s/other"]
+    paths += ["y/p/q/r/s/bad/k"] * 4 + ["y/p/q/r/s/good/k"] * 40
+    pages = spark.createDataFrame([(i, f"http://a.org/{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    verdict = lambda p: next((float(v == "block") for v, r in rules if f"a.org/{p}".startswith(r)), None)
+    cut = lambda p: (*p.split("/")[:3], *(["/".join(p.split("/")[3:])] if p.count("/") > 2 else []))
+    host = [(cut(p), verdict(p)) for p in paths]
+    for r in urls.judge_urls(pages, rules).collect():
+        path = paths[r.page_id]
+        assert r.blocked_share == pytest.approx(brute_force_share(host, cut(path)))
+        assert r.verdict == ("block" if (verdict(path) if verdict(path) is not None else r.blocked_share) > 0.5 else "allow")
+
+
 def test_sibling_branches_merge_only_when_alike():
     found = urls.merge_siblings([("a", 5, 5), ("b", 5, 0), ("c", 4, 4), ("d", 0, 0), ("e", 0, 0), ("f", 1, 0)])
     assert {v: b[0] for v, b in found.items()} == {"a": "a|c", "c": "a|c", "b": "b|f", "f": "b|f", "d": "d", "e": "e"}
