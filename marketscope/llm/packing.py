@@ -12,6 +12,7 @@ lengths that are powers of two, and nothing is padded.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 
 import numpy as np
@@ -26,7 +27,9 @@ from marketscope.llm.storage import stored
 
 SHARD_TOKENS = 1 << 20
 TOKENISE_BYTES = 2 << 20
-KNOWN_RUNS = 200_000
+#: Memory for runs that are known with their ids.
+KNOWN_BYTES = 48 << 20
+COMMON = 8
 
 
 class RunTokenizer:
@@ -52,7 +55,7 @@ class RunTokenizer:
 
     def lookup(self, runs: pa.Array) -> np.ndarray:
         """The place of each distinct run in ``ids`` and ``bounds``."""
-        if len(self.known) > KNOWN_RUNS:
+        if self.known.nbytes + self.ids.nbytes > KNOWN_BYTES:
             self._forget()
         places = pc.fill_null(pc.index_in(runs, self.known), -1).to_numpy().astype(np.int64)
         unknown = np.flatnonzero(places < 0)
@@ -86,11 +89,13 @@ class RunTokenizer:
 def token_ids(tokenizer: RunTokenizer, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by ``end_id``, and each text's bounds.
 
-    The tokenizer must treat white space as a border, and letters before
-    punctuation as a run of their own.
+    The tokenizer must treat white space as a border, letters before punctuation
+    as a run of their own, and ASCII capitals as small letters.
     """
     words = W.split_words(texts)
-    vocabulary = pc.utf8_normalize(words.vocabulary, "NFC")
+    vocabulary = composed(words.vocabulary)
+    # Capitals read as small letters, but may not turn a word into a special token.
+    vocabulary = pc.if_else(pc.match_substring(vocabulary, "<|"), vocabulary, pc.ascii_lower(vocabulary))
     split = pc.replace_substring_regex(vocabulary, r"^(\pL+)([!-/:-@\[-`{-~])", r"\1 \2")
     parts, part_bounds = W.split_items(split)
     coded = parts.dictionary_encode()
@@ -101,6 +106,13 @@ def token_ids(tokenizer: RunTokenizer, texts: pa.Array, end_id: int) -> tuple[np
     return np.insert(ids, text_bounds[1:], end_id), text_bounds + np.arange(len(text_bounds))
 
 
+def composed(texts: pa.Array) -> pa.Array:
+    """Texts in Unicode's composed form. (Arrow's own function leaves accents apart.)"""
+    plain = pc.string_is_ascii(texts).to_numpy(zero_copy_only=False)
+    accented = pa.array([unicodedata.normalize("NFC", t) for t in texts.filter(pa.array(~plain)).to_pylist()], pa.string())
+    return pc.replace_with_mask(texts, pa.array(~plain), accented)
+
+
 def gather(values, bounds, codes, groups) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate the value lists named by ``codes``; also the bounds of each group of codes."""
     sizes = np.diff(bounds)[codes]
@@ -147,16 +159,24 @@ def count_documents(batches):
 
 
 class NeighbourIndex:
-    """BM25 over the documents of one shard."""
+    """BM25 over the documents of one shard.
+
+    Tokens that many of them hold have a column of a matrix instead of a list, which is
+    quicker to add up. The matrix is at most COMMON times as large as all lists together.
+    """
 
     def __init__(self, documents: list[np.ndarray], weights: np.ndarray, k1: float = 1.2, b: float = 0.75):
         lengths = np.array([len(d) for d in documents])
         owner, tokens = np.repeat(np.arange(len(documents)), lengths), np.concatenate(documents).astype(np.int64)
-        telling = weights[tokens] > 0
-        keys, counts = np.unique(tokens[telling] * len(documents) + owner[telling], return_counts=True)
-        tokens, self.documents = np.divmod(keys, len(documents))
+        keys, counts = np.unique(tokens * len(documents) + owner, return_counts=True)
+        tokens, owner = np.divmod(keys, len(documents))
         norm = k1 * (1 - b + b * lengths / lengths.mean())
-        self.scores = weights[tokens] * counts * (k1 + 1) / (counts + norm[self.documents])
+        scores = weights[tokens] * counts * (k1 + 1) / (counts + norm[owner])
+        common = np.bincount(tokens, minlength=len(weights)) * COMMON > len(documents)
+        column, many = np.cumsum(common) - 1, common[tokens]
+        self.matrix = np.zeros((len(documents), int(common.sum())), np.float32)
+        self.matrix[owner[many], column[tokens[many]]] = scores[many]
+        tokens, self.documents, self.scores = tokens[~many], owner[~many], scores[~many]
         self.lists = np.searchsorted(tokens, np.arange(len(weights) + 1))
         order = np.argsort(self.documents, kind="stable")
         self.terms, self.term_bounds = tokens[order], np.searchsorted(self.documents[order], np.arange(len(documents) + 1))
@@ -169,6 +189,7 @@ class NeighbourIndex:
         first = np.repeat(self.lists[terms] - (np.cumsum(sizes) - sizes), sizes)
         places = first + np.arange(sizes.sum())
         scores = np.bincount(self.documents[places], self.scores[places], len(self.unused))
+        scores = scores + self.matrix @ (self.matrix[document] > 0).astype(np.float32)
         unused = np.flatnonzero(self.unused)
         return unused[np.argsort(-scores[unused], kind="stable")]
 
@@ -237,15 +258,14 @@ def pack_shards(batches, weights: np.ndarray, length: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end_id: int = 2,
-                   max_share: float = 0.05, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of documents, placed into sequences of ``length`` tokens.
 
     Returns ``doc_id``, ``start`` (tokens of the document before the piece),
     ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in the
     sequence) and ``ids`` (the piece, little-endian 32-bit). Every document ends
-    with ``end_id``, so null and empty texts are one token long. Tokens held by
-    more than ``max_share`` of all documents say nothing about likeness and are
-    left out of the index, not of the sequences. Repeated rows are packed each.
+    with ``end_id``, so null and empty texts are one token long. Repeated rows
+    are packed each.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -256,8 +276,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
               .groupBy("token").agg(F.sum("n").alias("n")).toPandas())  # one row per token of the vocabulary
     size = tokens.agg(F.count("*").alias("n"), F.sum(F.octet_length("ids") / F.col("width")).alias("tokens")).first()
     weights = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1)
-    weights[counts["token"]] = np.where(counts["n"] <= max(max_share * size["n"], 1),
-                                        np.log1p((size["n"] - counts["n"] + 0.5) / (counts["n"] + 0.5)), 0)
+    weights[counts["token"]] = np.log1p((size["n"] - counts["n"] + 0.5) / (counts["n"] + 0.5))
     n_parts = max(1, round((size["tokens"] or 0) / (2 * SHARD_TOKENS)))
     return (tokens.repartitionByRange(n_parts, "likeness", "likeness2", F.xxhash64("doc_id"))
             .sortWithinPartitions("likeness", "likeness2", "doc_id").select("doc_id", "ids", "width")

@@ -317,6 +317,21 @@ def test_sibling_branches_merge_only_when_alike():
     assert {v: b[0] for v, b in found.items()} == {"a": "a|c", "c": "a|c", "b": "b|f", "f": "b|f", "d": "d", "e": "e"}
 
 
+def test_packing_joins_documents_on_one_subject(spark):
+    """Sixteen documents on four subjects, four of which fill a sequence."""
+    from tokenizers import Tokenizer
+
+    file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    whole = sorted(t[:-4] for t in Tokenizer.from_file(file).get_vocab() if re.fullmatch("[a-z]{5,8}</w>", t))
+    rng = random.Random(3)
+    shared, *subjects = [rng.sample(whole, 30) for _ in range(5)]
+    rows = [(i, " ".join([*rng.choices(subjects[i % 4], k=43), *shared[:20]])) for i in range(16)]
+    together = collections.defaultdict(set)
+    for r in packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), file, 256).collect():
+        together[r.sequence_id].add(r.doc_id)
+    assert sorted(map(sorted, together.values())) == [[i, i + 4, i + 8, i + 12] for i in range(4)]
+
+
 def test_packing_places_every_token_once(docs, no_docs):
     from tokenizers import Tokenizer
 
