@@ -137,11 +137,14 @@ class SubwordClassifier:
         """Point each n-gram's vector along its log odds of standing in a toxic text."""
         pairs = np.unique(words.owner * (len(words.vocabulary) + 1) + words.codes)
         text, code = np.divmod(pairs, len(words.vocabulary) + 1)
-        sizes = np.diff(gram_bounds)[code]
-        first = np.repeat(gram_bounds[code] - (np.cumsum(sizes) - sizes), sizes)
-        seen = np.unique(np.repeat(text, sizes) * BUCKETS + grams[first + np.arange(sizes.sum())])
-        toxic = labels[seen // BUCKETS] == 1
-        counts = [np.bincount(seen[side] % BUCKETS, minlength=BUCKETS) for side in (toxic, ~toxic)]
+        counts = np.zeros((2, BUCKETS))
+        for start in range(0, len(labels), 100):  # few texts at once, as each one's n-grams are told apart
+            part = slice(*np.searchsorted(text, [start, start + 100]))
+            sizes = np.diff(gram_bounds)[code[part]]
+            first = np.repeat(gram_bounds[code[part]] - (np.cumsum(sizes) - sizes), sizes)
+            seen = np.unique(np.repeat(text[part], sizes) * BUCKETS + grams[first + np.arange(sizes.sum())])
+            toxic = labels[seen // BUCKETS] == 1
+            counts += [np.bincount(seen[side] % BUCKETS, minlength=BUCKETS) for side in (toxic, ~toxic)]
         shares = [c / n + PRIOR_DOCUMENTS / len(labels) for c, n in zip(counts, ((labels == 1).sum(), (labels == 0).sum()))]
         direction = self.weights[:, 1] - self.weights[:, 0]
         self.vectors += np.outer(np.log(shares[0] / shares[1]), direction / (direction @ direction))
