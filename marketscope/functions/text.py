@@ -31,13 +31,22 @@ def norm_name(col: Column) -> Column:
     return fold_spaces(F.lower(col))
 
 
+# Latin and Cyrillic letters, digits and usual punctuation: texts of these alone are composed already.
+_COMPOSED = r"^[\u0000-\u02FF\u0400-\u0482\u048A-\u052F\u2010-\u2027\u20BD\u2116]*$"
+
+
 @F.pandas_udf(T.StringType())
-def nfc(texts: pd.Series) -> pd.Series:
-    """Texts in Unicode's composed form (NFC), so that a letter typed as base
-    and accent equals the single letter."""
+def _compose(texts: pd.Series) -> pd.Series:
     return texts.str.normalize("NFC")
 
 
+def nfc(col: Column) -> Column:
+    """Texts in Unicode's composed form (NFC), so that a letter typed as base
+    and accent equals the single letter. Python receives a null instead of
+    every text that composing cannot change, which is nearly all of them."""
+    return F.coalesce(_compose(F.when(~col.rlike(_COMPOSED), col)), col)
+
+
 def norm_place(col: Column) -> Column:
     """Place-name key: NFC, lower case, ё read as е, folded white space."""
     return fold_spaces(F.translate(F.lower(nfc(col)), "ё", "е"))

@@ -24,6 +24,7 @@ from marketscope.functions.columns import with_totals
 
 GRID_EDGE = 5.0
 TAIL = 10.0
+MAX_CELLS = 100_000  # the solver's memory grows with the cells of a table; this many take about 80 MB
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(96)
 
 
@@ -82,10 +83,14 @@ def phik_from_counts(counts: np.ndarray) -> tuple[float, float | None]:
 
 
 def phik_from_chi2(chi2: float, n: float, r: int, k: int) -> float | None:
-    """phi-K of an r x k table with this chi-square over n rows; None when a side has a single level."""
+    """phi-K of an r x k table with this chi-square over n rows; None when a side has a single level.
+
+    Tables of more than MAX_CELLS cells are refused: a column with so many levels is an id, not a category."""
     r, k = min(r, k), max(r, k)
     if r < 2:
         return None
+    if r * k > MAX_CELLS:
+        raise ValueError(f"columns with {r} and {k} levels are not categories; bin them or leave the id-like one out")
     floor = (r - 1) * (k - 1)
     ceiling = n * min(r - 1, k - 1)
     if chi2 <= floor or ceiling <= floor:
@@ -132,7 +137,8 @@ def binned(df: DataFrame, interval: list[str], bins: int) -> DataFrame:
 def phik_matrix(df: DataFrame, categorical: list[str], interval: list[str],
                 bins: int = 10) -> DataFrame:
     """phi-K, chi-square and support for every pair of the given columns,
-    over rows where both values are present."""
+    over rows where both values are present. An id-like column fails the job
+    (see ``phik_from_chi2``)."""
     cols = list(categorical) + list(interval)
     data = binned(df.select(*cols), list(interval), bins)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]

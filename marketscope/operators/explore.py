@@ -16,6 +16,7 @@ from marketscope.operators.quantiles import group_quantiles, median_of
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
+DIGEST_CHARS = 64
 
 
 def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = False,
@@ -27,7 +28,8 @@ def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = Fals
     plan does not widen with the number of columns; with ``approx=True``
     distinct values are estimated with HyperLogLog++ at relative standard
     deviation ``rsd`` (one sketch per column) instead of counted exactly.
-    Values are compared as their text form, which is exact per column type.
+    Values are compared as their text form, which is exact per column type;
+    texts longer than a SHA-256 digest are shuffled as that digest.
     """
     columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
@@ -37,7 +39,8 @@ def profile(df: DataFrame, columns: list[str] | None = None, approx: bool = Fals
         (F.col(c).cast("double") if numeric_stats and isinstance(types[c], NUMERIC)
          else none).alias("x")) for i, c in enumerate(columns)])
     long = df.select(F.inline(cells))
-    distinct = (F.approx_count_distinct("v", rsd) if approx else F.count_distinct("v"))
+    value = F.when(F.length("v") > DIGEST_CHARS, F.sha2("v", 256)).otherwise(F.col("v"))
+    distinct = F.approx_count_distinct("v", rsd) if approx else F.count_distinct(value)
     stats = long.groupBy("i").agg(
         F.count(F.lit(1)).alias("row_count"), F.count("v").alias("_nn"),
         distinct.cast("long").alias("distinct_count"), F.min("x").alias("min_value"),

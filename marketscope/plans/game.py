@@ -160,13 +160,14 @@ def attribute_effects(spark: SparkSession, raw_dir: str) -> DataFrame:
 def purchase_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per race and payer flag: buyer share, paid purchases and spend per
     buyer, mean and median paid amount, and share of free purchases."""
-    gamers, purchases = _load_purchases(spark, raw_dir)
+    gamers, purchases = _load_purchases(spark, raw_dir, known_only=False)
     return activity(gamers, purchases)
 
 
 def activity(gamers: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Purchase activity per race and payer flag from known players' distinct
-    purchases (see ``purchase_activity``)."""
+    """Purchase activity per race and payer flag from distinct purchases (see
+    ``purchase_activity``); those of unknown players do not count. Purchases are
+    summed per player before the join, and only the median needs single ones."""
     by = ["race_name", "payer"]
     spend = player_spend(purchases)
     players = gamers.select("player_id", *by).join(spend, "player_id", "left")
@@ -178,13 +179,11 @@ def activity(gamers: DataFrame, purchases: DataFrame) -> DataFrame:
         F.sum("spent").alias("_spent"))
     paid_rows = (purchases.where(F.col("amount") > 0).select("player_id", "amount")
                  .join(gamers.select("player_id", *by), "player_id"))
-    amounts = join_on_keys(paid_rows.groupBy(*by).agg(F.avg("amount").alias("mean_amount")),
-                           median_of(paid_rows, by, "amount", "median_amount"), by)
-    out = join_on_keys(groups, amounts, by)
+    out = join_on_keys(groups, median_of(paid_rows, by, "amount", "median_amount"), by)
     return out.select(
         "race_name", "payer", "players", ratio("_buyers", "players").alias("buyer_share"),
         ratio("_paid", "_buyers").alias("purchases_per_buyer"),
-        ratio("_spent", "_buyers").alias("spend_per_buyer"), "mean_amount", "median_amount",
+        ratio("_spent", "_buyers").alias("spend_per_buyer"), ratio("_spent", "_paid").alias("mean_amount"), "median_amount",
         ratio(F.col("_free"), F.col("_paid") + F.col("_free")).alias("free_share"))
 
 

@@ -236,26 +236,31 @@ def peaks(cur: DataFrame) -> DataFrame:
 MART_DIMS = ("zone", "rooms", "pub_year")
 
 
-def cube_measures(listings: DataFrame) -> DataFrame:
-    """Segment measures for every subset of the dashboard filters.
-
-    Each listing is expanded into its eight grouping sets (as ``cube`` does),
-    tagged with a bit mask ``level``: 4 when zone is rolled up, 2 rooms,
-    1 pub_year. Expanding explicitly lets the median use the skew-safe
-    quantile operator, since the fully rolled-up set holds every row.
-    """
+def grouping_sets(rows: DataFrame) -> DataFrame:
+    """Every row once per subset of MART_DIMS, as ``cube`` does, tagged with a
+    bit mask ``level``: 4 when zone is rolled up, 2 rooms, 1 pub_year."""
     sets = []
     for level in range(8):
         sets.append(F.struct(
             F.lit(level).alias("level"),
-            *[(F.lit(None).cast(listings.schema[d].dataType) if level & (4 >> i)
+            *[(F.lit(None).cast(rows.schema[d].dataType) if level & (4 >> i)
                else F.col(d)).alias(d) for i, d in enumerate(MART_DIMS)]))
-    expanded = listings.select(F.explode(F.array(*sets)).alias("_g"), "ppm", "closed") \
-        .select("_g.*", "ppm", "closed")
+    rest = [c for c in rows.columns if c not in MART_DIMS]
+    return rows.select(F.inline(F.array(*sets)), *rest)
+
+
+def cube_measures(listings: DataFrame) -> DataFrame:
+    """Segment measures for every subset of the dashboard filters.
+
+    Counts are rolled up from the finest segments. Medians cannot be, so each
+    price is expanded into its grouping sets and goes to the skew-safe quantile
+    operator, since the fully rolled-up set holds every row.
+    """
     by = ["level", *MART_DIMS]
-    counts = expanded.groupBy(*by).agg(F.count(F.lit(1)).alias("listings"),
-                                       F.count_if("closed").alias("_closed"))
-    out = join_on_keys(counts, median_of(expanded, by, "ppm", "median_ppm"), by)
+    finest = listings.groupBy(*MART_DIMS).agg(F.count(F.lit(1)).alias("listings"), F.count_if("closed").alias("_closed"))
+    counts = grouping_sets(finest).groupBy(*by).agg(F.sum("listings").alias("listings"), F.sum("_closed").alias("_closed"))
+    prices = grouping_sets(listings.select(*MART_DIMS, "ppm"))
+    out = join_on_keys(counts, median_of(prices, by, "ppm", "median_ppm"), by)
     return out.select(F.col("level").cast("int"), *MART_DIMS, "listings", "median_ppm",
                       ratio("_closed", "listings").alias("share_closed"))
 

@@ -8,6 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketscope.functions.columns import join_on_keys, share
+from marketscope.operators.quantiles import median_of
 from marketscope.operators.snapshots import latest_per_key
 from marketscope.plans.realty import current_listings
 from marketscope.session import work_dir
@@ -48,24 +50,26 @@ def ad_hoc(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
     return spark.sql(sql, args=args or {})
 
 
-# An example question: listings and median price per m² by rooms in one zone
-# for listings published since a date.
-ROOMS_SINCE_SQL = """
-SELECT rooms, count(*) AS listings, median(ppm) AS median_ppm,
-       avg(CAST(closed AS INT)) AS share_closed
+# An example question: the listings of one zone published since a date.
+LISTINGS_SINCE_SQL = """
+SELECT rooms, ppm, closed
 FROM listings
 WHERE zone = :zone AND first_day_exposition >= :since
-GROUP BY rooms
 """
 
 
 def ad_hoc_query(spark: SparkSession, raw_dir: str, zone: str = "metropolis",
                  since: str = "2017-01-01") -> DataFrame:
-    """Answer a parameterised question over the current listings."""
+    """Listings, median price per m² and share closed by rooms, for the current
+    listings that a parameterised question selects. SQL's ``median`` would keep
+    all prices of a group in one task, so the answer goes on to ``median_of``."""
     listings = current_listings(load(spark, raw_dir, "flat_ads"),
                                 load(spark, raw_dir, "localities"), ["rooms"])
-    return ad_hoc(spark, ROOMS_SINCE_SQL, {"listings": listings},
-                  {"zone": zone, "since": dt.date.fromisoformat(since)})
+    chosen = ad_hoc(spark, LISTINGS_SINCE_SQL, {"listings": listings},
+                    {"zone": zone, "since": dt.date.fromisoformat(since)})
+    counts = chosen.groupBy("rooms").agg(F.count(F.lit(1)).alias("listings"), share(F.col("closed")).alias("share_closed"))
+    return join_on_keys(counts, median_of(chosen, ["rooms"], "ppm", "median_ppm"), ["rooms"]).select(
+        "rooms", "listings", "median_ppm", "share_closed")
 
 
 UPSERT_COLUMNS = ["ad_id", "exported_at", "loaded_at", "last_price", "days_exposition"]

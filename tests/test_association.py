@@ -6,8 +6,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from marketscope.operators.association import cell_masses, phik_from_counts
+from marketscope.operators.association import cell_masses, phik_from_chi2, phik_from_counts, phik_matrix
 from marketscope.plans import venues
 
 
@@ -63,3 +65,11 @@ def test_cell_masses_are_exact_in_the_tails():
     x = np.linspace(-9, -4, 2001)
     density = np.exp(-(x[:, None] ** 2 - x[:, None] * x[None] + x[None] ** 2) / 1.5) / (2 * np.pi * np.sqrt(0.75))
     assert abs(near[0, 0] / np.trapezoid(np.trapezoid(density, x), x) - 1) < 1e-3
+
+
+def test_id_like_columns_are_refused(spark):
+    with pytest.raises(ValueError, match="not categories"):
+        phik_from_chi2(10.0, 1e6, 50_000, 3)
+    rows = spark.range(400).select(F.col("id").alias("key"), (F.col("id") * 7 % 400).alias("other"))
+    with pytest.raises(PythonException, match="not categories"):
+        phik_matrix(rows, ["key", "other"], []).collect()

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from marketscope.plans import experiments, game, realty, startups, venues
+from marketscope.plans import experiments, game, realty, startups, storage, venues
 
 FACT_JOBS = [realty.listing_segments, realty.market_mart_table, experiments.unit_metrics,
              experiments.daily_active_users, game.purchase_activity, game.spend_concentration,
@@ -45,3 +45,19 @@ def test_cohort_purchases_are_summed_before_the_player_join(spark, sf001):
     # The player join reads per-(player, day) sums, not purchase rows.
     assert re.search(r"HashAggregate\(keys=\[player_id#\d+L, _groupingexpression#\d+\], "
                      r"functions=\[sum\(amount", text[join_at:])
+
+
+def test_activity_joins_players_to_sums_first(spark, sf001):
+    """Single purchases meet the players once, for the median; everything else comes from sums per player."""
+    plan = game.purchase_activity(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan and "avg(amount" not in plan
+
+
+def test_cube_counts_are_rolled_up_from_the_finest_segments(spark, sf001):
+    plan = realty.market_mart_table(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"sum\(listings#\d+L\)", plan)
+
+
+def test_ad_hoc_answer_keeps_no_group_in_one_buffer(spark, sf001):
+    plan = storage.ad_hoc_query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"\b(median|percentile)\(", plan)
