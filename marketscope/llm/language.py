@@ -8,8 +8,6 @@ positives that each language's fill causes, and the highest count wins.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,33 +16,28 @@ from pyspark.sql import functions as F
 
 from marketscope.llm import words as W
 from marketscope.llm.samples import sample_rows
-from marketscope.llm.storage import stored
 
 GRAM_SIZES = range(2, 5)
-SLOTS = 1 << 20
+SLOT_BITS = 22
 PROBES = 3
+SHIFTS = [k * (64 - SLOT_BITS) // (PROBES - 1) for k in range(PROBES)]
 UNDETERMINED = "und"
 
 
 class LanguageFilter:
-    """Up to 64 languages in one Bloom filter."""
+    """Up to 64 languages in one Bloom filter, built from its filled slots and their bit masks."""
 
-    def __init__(self, languages: list[str]):
-        if len(languages) > 64:
-            raise ValueError("at most 64 languages fit into one filter")
+    def __init__(self, languages: list[str], slots: np.ndarray, masks: np.ndarray):
         self.languages = languages
-        self.masks = np.zeros(SLOTS, np.uint64)
-        self.false_positives = np.zeros(len(languages))
+        self.masks = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.masks[slots] = masks.view(np.uint64)
+        filled = np.array([((masks >> i) & 1).sum() for i in range(len(languages))])
+        self.false_positives = (filled / len(self.masks)) ** PROBES
 
     @staticmethod
     def places(grams: np.ndarray) -> list[np.ndarray]:
-        return [((grams >> np.uint64(20 * k)) % np.uint64(SLOTS)).astype(np.int64) for k in range(PROBES)]
-
-    def add(self, language: int, grams: np.ndarray):
-        bit = np.uint64(1 << language)
-        for place in self.places(grams):
-            self.masks[np.unique(place)] |= bit
-        self.false_positives[language] = ((self.masks & bit) > 0).mean() ** PROBES
+        """An n-gram's slots: overlapping parts of its hash."""
+        return [((grams >> np.uint64(shift)) & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64) for shift in SHIFTS]
 
     def languages_of(self, grams: np.ndarray) -> np.ndarray:
         """Bit mask of the languages that hold each n-gram."""
@@ -92,30 +85,31 @@ def count_grams(batches):
                 names=["lang", "gram", "n"])
 
 
-def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, max_grams: int = 50_000, min_ratio: float = 0.25,
+def fit_languages(labelled: DataFrame, docs_per_language: int = 1000, min_ratio: float = 0.25,
                   doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageFilter:
     """Learn each language's n-grams from up to ``docs_per_language`` labelled texts.
 
-    A language keeps its ``max_grams`` most frequent n-grams, except those that
-    another language uses more than 1 / ``min_ratio`` times as often.
+    A language holds every n-gram of its texts, except those that another
+    language uses more than 1 / ``min_ratio`` times as often. Spark fills the
+    slots, so the caller receives at most one mask per slot.
     """
     known = labelled.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     languages = sorted(r[0] for r in known.where("lang is not null").select("lang").distinct().collect())
-    found = LanguageFilter(languages)
     if not languages:
-        return found
-    texts = reduce(DataFrame.unionByName, [sample_rows(known.where(F.col("lang") == name), "doc_id", docs_per_language)
-                                           for name in languages]).drop("doc_id").repartition(len(languages) * 4)
+        return LanguageFilter([], np.empty(0, np.int64), np.empty(0, np.int64))
+    if len(languages) > 64:
+        raise ValueError("at most 64 languages fit into one filter")
+    texts = sample_rows(known, docs_per_language, ("lang",)).select("text", "lang").repartition(len(languages) * 4)
     counts = texts.mapInArrow(count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    ranked = (counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
-              .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-              .where(F.col("rate") >= min_ratio * F.col("highest")))
-    ranked = stored(ranked, "language-grams")
-    for number, language in enumerate(languages):
-        grams = ranked.where(F.col("lang") == language).orderBy(F.desc("n"), "gram").limit(max_grams).select("gram").toArrow()
-        found.add(number, grams.column("gram").to_numpy().view(np.uint64))
-    return found
+    held = (counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
+            .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
+            .where(F.col("rate") >= min_ratio * F.col("highest")))
+    number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    slots = F.array(*[F.shiftrightunsigned("gram", shift).bitwiseAND(F.lit((1 << SLOT_BITS) - 1)) for shift in SHIFTS])
+    filled = (held.select(F.explode(slots).alias("slot"), number.alias("number"))
+              .groupBy("slot").agg(F.expr("bit_or(shiftleft(1L, number))").alias("mask")).toArrow())
+    return LanguageFilter(languages, filled.column("slot").to_numpy(), filled.column("mask").to_numpy())
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -124,7 +118,8 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_
 
     Learns from the texts and languages in ``labelled``. Null texts and texts
     without a letter are ``und`` with score 0, as is everything when nothing is
-    labelled. On a tie the language first in the alphabet wins.
+    labelled. On a tie the language first in the alphabet wins. More than 64
+    labelled languages are refused.
     """
     known = fit_languages(labelled, doc_id=doc_id, text=text, lang=lang)
 

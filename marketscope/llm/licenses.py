@@ -4,9 +4,9 @@ Texts are cut into overlapping blocks, each twice as long as the notice it is
 compared with, so that a full notice always lies within one block. A notice's
 words are ordered by their frequency over the whole corpus, rarest first. A
 block that contains the required share of a notice must hold one of its first,
-rarest words (prefix filter), enough words in all (length filter) and enough of
-those that follow the rare one (positional filter); only then are the sets
-compared.
+rarest words (prefix filter), enough words in all (length filter) and enough
+places with words that follow the rare one in the notice (positional filter);
+only then are the sets compared.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+MAX_NOTICES = 2000
+
 #: Usual wordings of license notices.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -94,7 +96,7 @@ class NoticeScanner:
         """Word positions where each phrase stands within one text."""
         codes = {word: i for i, word in enumerate(
             words.vocabulary.filter(pc.is_in(words.vocabulary, pa.array(
-                sorted({w for phrase, _ in self.phrases for w in phrase}))))
+                sorted({w for phrase, _ in self.phrases for w in phrase}), pa.string())))
             .to_pylist())}
         numbers = pc.index_in(pa.array(list(codes), pa.string()), words.vocabulary).to_pylist()
         codes = dict(zip(codes, numbers))
@@ -127,15 +129,17 @@ class NoticeScanner:
             places = np.flatnonzero(uses[words.codes])
             text = np.searchsorted(words.bounds, places, "right") - 1
             number = (places - words.bounds[text]) // length
-            blocks = {(t, b) for t, n in zip(text.tolist(), number.tolist()) for b in (n - 1, n) if b >= 0 or n == 0}
-            for t, b in blocks:
-                start = int(words.bounds[t]) + max(b, 0) * length
-                end = min(start + 2 * length, int(words.bounds[t + 1]))
-                if end - start < need:
-                    continue
+            # Blocks overlap by half, so a word lies in the block that starts in its own part and in the one before.
+            blocks = np.unique(np.stack([np.tile(text, 2), np.concatenate([np.maximum(number - 1, 0), number])], 1), axis=0)
+            text, starts = blocks[:, 0], words.bounds[blocks[:, 0]] + blocks[:, 1] * length
+            ends = np.minimum(starts + 2 * length, words.bounds[text + 1])
+            # A block's rarest word of the notice comes first, so all its other places hold words that follow it.
+            following = np.concatenate([[0], np.cumsum(rank[words.codes] >= 0)])
+            enough = (ends - starts >= need) & (following[ends] - following[starts] >= need)
+            for t, start, end in zip(text[enough].tolist(), starts[enough].tolist(), ends[enough].tolist()):
                 held = np.unique(rank[words.codes[start:end]])
                 held = held[held >= 0]
-                if len(held) and len(ordered) - held[0] >= need and len(held) >= need:
+                if len(held) >= need:
                     found.append((label, t, len(held) / len(ordered)))
         return found
 
@@ -168,9 +172,21 @@ class NoticeScanner:
                 names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
 
 
+def notices_from(table: DataFrame) -> list[tuple[str, str]]:
+    """Notices from a table of ``label`` and ``text``, such as full license texts.
+
+    Every task compares its texts with all of them, so more than MAX_NOTICES are
+    refused. Rows without a label or a word are left out, repeated ones count once.
+    """
+    rows = table.select("label", "text").dropna().distinct().orderBy("label", "text").limit(MAX_NOTICES + 1).collect()
+    if len(rows) > MAX_NOTICES:
+        raise ValueError(f"more than {MAX_NOTICES} license notices")
+    return [(r.label, r.text) for r in rows if len(license_words(pa.array([r.text])).codes)]
+
+
 def scan_licenses(docs: DataFrame, threshold: float = 0.9, phrases: dict[str, str] = PHRASES,
                   notices: list[tuple[str, str]] = NOTICES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Licenses that each document names or quotes.
+    """Licenses that each document names or quotes (``notices_from`` reads notices from a table).
 
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of a phrase), ``first_word``
     and ``last_word`` (the first and last such place, null without one),

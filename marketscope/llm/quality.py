@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketscope.llm import samples
 from marketscope.llm import words as W
 from marketscope.llm.boosting import BoostedTrees
 from marketscope.llm.storage import stored
@@ -125,7 +126,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
     """Counts and verdict of every document.
 
     The trees learn from at most ``sample_rows`` labelled documents that pass
-    the fixed rules, picked by a hash of their id. Returns ``doc_id``, the
+    the fixed rules, picked by a hash. Returns ``doc_id``, the
     COUNTS, ``base_failed`` (fixed rules), ``score`` (chance of good quality)
     and ``kept``. Null and empty texts fail the fixed rules. Without labels, or
     with one class only, the fixed rules alone decide.
@@ -134,8 +135,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000,
         "base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")),
         "document-counts")
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col(doc_id).alias("doc_id")).agg(F.min(label).alias("label"))
-    sample = (counts.where("not base_failed").join(known, "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas())
+    sample = (samples.sample_rows(counts.where("not base_failed").join(known, "doc_id"), sample_rows)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").toPandas())
     model = BoostedTrees([direction for *_, direction in FEATURES.values()])
     model.fit(feature_rows(sample), sample["label"].to_numpy(float))
     decides = sample["label"].nunique() == 2

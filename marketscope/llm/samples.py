@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketscope.functions.columns import join_on_keys
 
-def sample_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """About ``n`` rows with the smallest hashes of ``key``, never more.
 
-    Only hashes are ordered, so whole texts are read but not shuffled.
+def sample_rows(rows: DataFrame, n: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """About ``n`` distinct rows of each group of ``by``, never more; all of smaller groups.
+
+    Rows are counted first. Then each task keeps only those whose hash lies
+    below the wanted share, so that the tasks together send on about ``n`` rows
+    a group, however many tasks there are. There must be few groups, such as
+    labels or languages. Rows without a group are left out, repeated ones count once.
     """
-    place = F.xxhash64(key)
-    limit = rows.select(place.alias("place")).orderBy("place").limit(n).agg(F.max("place")).first()[0]
-    return rows.where(place <= F.lit(limit)).limit(n) if limit is not None else rows.limit(0)
+    known = rows.dropna(subset=list(by)) if by else rows
+    place = F.xxhash64(*rows.columns)
+    sizes = known.groupBy(*by).agg(F.least(F.count(F.lit(1)), F.approx_count_distinct(place)).alias("_size"))
+    share = place / F.lit(2.0 ** 64) + 0.5
+    near = join_on_keys(known, F.broadcast(sizes), by, "inner").where(share * F.col("_size") <= n).dropDuplicates()
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(place))
+    return near.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_size", "_rank")

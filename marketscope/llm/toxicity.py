@@ -179,15 +179,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, n_rows: int = 4000, sam
 
     ``labelled`` holds the texts and labels to learn from. The model is fitted on
     at most ``n_rows`` of them, half of each class where there are so many,
-    picked by a hash of the id among texts of up to ``sample_chars`` characters.
+    picked by a hash among texts of up to ``sample_chars`` characters.
     Every text is scored as a whole. Null and empty texts score 0. Without any
     labelled text all scores are near 0; with one label only, near that label.
     """
     known = (labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull() & (F.length(text) <= sample_chars))
              .select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(label).cast("double").alias("label")))
-    parts = [sample_rows(known.where(F.col("label") == value), "doc_id", n_rows // 2).orderBy("doc_id", "text").toArrow()
-             for value in (1, 0)]
-    sample = pa.concat_tables(parts).combine_chunks()
+    sample = sample_rows(known, n_rows // 2, ("label",)).orderBy(F.desc("label"), "doc_id", "text").toArrow()
     model = SubwordClassifier().fit(pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("label").to_numpy())
     model.vectors = None  # scoring needs the n-grams' logits only
 

@@ -15,6 +15,7 @@ import pytest
 
 from marketscope.llm import (components, decontamination, jaccard, language, licenses, packing, quality, sharding,
                              substrings, toxicity, urls)
+from marketscope.llm.samples import sample_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -259,6 +260,39 @@ def test_licenses(spark):
                      3: (0, None, None, "", "mit"), **{i: (0, None, None, "", "") for i in (4, 5, 6, 7)}}
 
 
+def test_license_blocks_match_brute_force(spark):
+    """Every block is compared with every notice here; the filters must lose none."""
+    rng = random.Random(8)
+    notices = [("long", " ".join(f"w{i % 23}" for i in range(40))), ("short", "w1 w2 w3 w30 w31"), ("one", "w35")]
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 40}" for _ in range(rng.choice([0, 1, 4, 30, 90, 400]))) for _ in range(300)]
+    table = spark.createDataFrame([*notices, notices[0], (None, "w1"), ("empty", " ."), ("null", None)], "label string, text string")
+    read = licenses.notices_from(table)
+    assert sorted(read) == sorted(notices)
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs, 0.8, {}, read).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        words, shares = text.split(), {}
+        for label, notice in notices:
+            size, wanted = len(notice.split()), set(notice.split())
+            for start in range(0, len(words), size):
+                share = len(wanted & set(words[start:start + 2 * size])) / len(wanted)
+                if share >= 0.8:
+                    shares[label] = max(share, shares.get(label, 0))
+        expected[i] = (",".join(sorted(shares)), max(shares.values(), default=0.0))
+    assert found == expected and 20 < sum(bool(labels) for labels, _ in expected.values()) < 280
+
+
+def test_samples_are_bounded_per_group(spark):
+    rows = [(i, "big" if i % 10 else "small") for i in range(5000)] + [(7, "hot")] * 900 + [(1, None)]
+    data = spark.createDataFrame(rows, "doc_id long, lang string").repartition(16)
+    sizes = lambda sample: dict(collections.Counter(r.lang for r in sample.collect()))
+    found = sizes(sample_rows(data, 600, ("lang",)))
+    assert found["small"] == 500 and 450 < found["big"] <= 600 and found["hot"] == 1 and None not in found
+    assert 450 < sum(sizes(sample_rows(data, 600)).values()) <= 600
+    assert sample_rows(data.limit(0), 5, ("lang",)).count() == sample_rows(data.limit(0), 5).count() == 0
+
+
 def test_url_rules(spark):
     cases = {"http://a.com/x": ("a.com", "/x", "com/", "allow"), "http://EXAMPLE.com/en/1?q#f": ("example.com", "/en/1", "example.com/en/", "block"),
              "https://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
