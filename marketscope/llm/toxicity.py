@@ -185,7 +185,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, n_rows: int = 4000, sam
     """
     known = (labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull() & (F.length(text) <= sample_chars))
              .select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(label).cast("double").alias("label")))
-    sample = sample_rows(known, n_rows // 2, ("label",)).orderBy(F.desc("label"), "doc_id", "text").toArrow()
+    sample = sample_rows(known, n_rows // 2, ("label",), ("doc_id",)).orderBy(F.desc("label"), "doc_id", "text").toArrow()
     model = SubwordClassifier().fit(pa.array(sample.column("text").to_pylist(), pa.string()), sample.column("label").to_numpy())
     model.vectors = None  # scoring needs the n-grams' logits only
 
