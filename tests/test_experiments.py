@@ -127,6 +127,40 @@ def test_arm_assignment_is_layout_independent(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_enrolment_with_nulls_and_repeats(spark):
+    day = "2025-10-21 10:00:00"
+    rows = [(1, "t", "A", day), (1, "t", "A", day), (1, "u", "B", None), (2, "t", "A", day), (2, "t", "B", day),
+            (None, "t", "A", day), (None, "u", "A", day), (None, "u", "B", day), (3, None, "A", day), (3, "t", "B", day),
+            (4, "v", None, day), (5, "t", "A", day), (5, "t", None, day)]
+    raw = spark.createDataFrame(rows, "user_id long, test_name string, test_group string, at string").select(
+        "user_id", "test_name", "test_group", F.col("at").cast("timestamp_ntz").alias("assigned_at"))
+    found = experiments.clean_members(raw).select("user_id", "test_name", "test_group", "in_other_test").collect()
+    assert {tuple(r) for r in found} == {(1, "t", "A", True), (1, "u", "B", True), (3, None, "A", False),
+                                         (3, "t", "B", False), (5, "t", "A", False)}
+    assert len(found) == 5
+    both = experiments.users_in_both_arms(raw).collect()
+    assert sorted(tuple(r) for r in both if r["user_id"]) == [(2, "t")]
+    assert [r["test_name"] for r in both if r["user_id"] is None] == ["u"]
+    checks = experiments.split_check(raw).select("test_name", "both_arms", "n_a", "n_b", "in_other_test").collect()
+    assert {tuple(r) for r in checks} == {("t", 1, 2, 1, 1), ("u", 1, 0, 1, 1), ("v", 0, 0, 0, 0), (None, 0, 0, 0, 0)}
+
+
+def test_usage_of_members_without_assignment_time(spark):
+    members = spark.createDataFrame([(1, "t", "A", None), (2, "t", "A", "2025-10-22 09:00:00"), (3, "t", "A", "2025-10-18 09:00:00")],
+                                    "user_id long, test_name string, test_group string, at string").select(
+        "user_id", "test_name", "test_group", F.col("at").cast("timestamp_ntz").alias("assigned_at"))
+    sessions = spark.createDataFrame(
+        [(10 * user + i, user, f"2025-{day}") for user in (1, 2, 3) for i, day in enumerate(["10-19", "10-21", "10-23", "12-01"])],
+        "session_id long, user_id long, day string").select(
+        "session_id", "user_id", F.col("day").cast("date").alias("session_date"),
+        F.col("day").cast("timestamp_ntz").alias("session_start_ts"), F.lit("r").alias("region"), F.lit("d").alias("device"),
+        F.lit(2).alias("page_counter"), F.lit(0).alias("registration_flag"))
+    units = {r["user_id"]: r["sessions"] for r in experiments.units(members, sessions).collect()}
+    assert units == {1: 0, 2: 1, 3: 3}
+    curve = experiments.daily_curves(members, sessions).where("sessions > 0").collect()
+    assert {str(r["session_date"]): r["sessions"] for r in curve} == {"2025-10-21": 2, "2025-10-23": 3}
+
+
 def test_registration_guardrail(spark, sf001, odd):
     for data in (sf001, odd):
         got = experiments.registration_guardrail(spark, data)

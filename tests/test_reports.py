@@ -2,8 +2,10 @@
 the same rows as the individual jobs; reruns store the same rows again."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketscope.plans import reference_sql, reports
+from marketscope.sources.raw import load
 from marketscope.sources.store import read_version
 from tests.oracle import assert_matches, duckdb_frame
 
@@ -43,6 +45,25 @@ def test_ab_test_readout(spark, odd, tmp_path):
         assert_matches(read_version(spark, f"{out}/{mart}"), odd, reference_sql(mart))
 
 
+def rows_read(spark, monkeypatch, report, raw_dir, out) -> dict[str, int]:
+    """How many rows of each raw table a report reads in all its jobs."""
+    read = {}
+
+    def counting_load(spark, raw_dir, table, strict=False):
+        seen = read[table] = spark.sparkContext.accumulator(0)
+        rows = load(spark, raw_dir, table, strict)
+        return rows.where(F.udf(lambda _: seen.add(1) is None, "boolean")(F.col(rows.columns[0])))
+
+    monkeypatch.setattr(reports, "load", counting_load)
+    report(spark, raw_dir, out)
+    return {table: seen.value for table, seen in read.items()}
+
+
+def test_ab_test_readout_reads_each_raw_row_once(spark, odd, tmp_path, monkeypatch):
+    read = rows_read(spark, monkeypatch, reports.ab_test_readout, odd, str(tmp_path / "out"))
+    assert read == {t: load(spark, odd, t).count() for t in ("ab_members", "app_sessions")}
+
+
 def test_game_report_attribute_effects(spark, odd, tmp_path):
     result = reports.game_monetisation_report(spark, odd, str(tmp_path / "out"))
     assert_matches(result.drop("p_value"), odd, reference_sql("attribute_effects_statistics"))
