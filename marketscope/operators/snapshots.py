Compute user histories once in ab_test_design

Symptom: ab_test_design grouped all sessions by user three times, twice to find each user's first session, and joined two of the results again.
Evidence: On 1.66 million session rows it wrote 332 MB and read 362 MB of shuffle data and took 423 CPU seconds per GB of input; the three groupings were most of the work after the deliveries were reduced.
Fix: Take first session and pre-test usage from one grouping and keep that table of users while both marts that need it are written. Keep only the session columns in use, and pick the newest delivery as a whole row, so that it carries one load time instead of one per column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 812 -> 572 s, shuffle 3.63 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 1.47 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 2692 -> 1795 s, shuffle 21.51 -> 10.87 GB, spill 0.00 -> 0.00 GB, read 24.68 -> 8.73 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 436 -> 369 MB; with hot keys, at 1 GB of input CPU 720 -> 589 s, shuffle 3.29 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 1.42 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order_by: str | list[str],
-                   columns: list[str] | None = None) -> DataFrame:
+                   columns: list[str] | None = None, whole: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value(s).
 
     An aggregate per column with a partial (map-side) step: a key repeated in
@@ -15,11 +15,20 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_by: str | list[str
     of being sorted in one task, and columns that are not used later are not
     read. Rows that tie on the ordering columns must be copies. Only ``columns``
     (default: all) are returned.
+
+    With ``whole`` the columns are aggregated together, as one struct. Rows are
+    narrower then (one ordering value, not one per column), and branches of a
+    query that use different columns share one shuffle; but all ``columns`` are
+    read, so name only those needed. It suits tables with text columns, which
+    Spark aggregates by sorting in any case.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     rest = [c for c in (columns if columns is not None else df.columns)
             if c not in keys and c not in order]
+    if whole:
+        rows = df.select(*keys, *order, F.struct(*rest).alias("_row"))
+        return _best_rows(rows, keys, order, ["_row"], F.max, F.max_by).select(*keys, *order, "_row.*")
     return _best_rows(df, keys, order, rest, F.max, F.max_by)
 
 

@@ -37,6 +37,9 @@ RETENTION_DAYS = (1, 7, 14)
 # Registration is measured within a user's first 1, 3 and 7 days.
 FUNNEL_DAYS = (1, 3, 7)
 HEAVY_USERS = 10
+# Columns of a session that user histories and test units are made from.
+HISTORY_COLUMNS = ["user_id", "session_start_ts", "session_date", "region", "page_counter"]
+UNIT_COLUMNS = [*HISTORY_COLUMNS, "device", "registration_flag"]
 
 
 def _z(p: float) -> float:
@@ -45,19 +48,20 @@ def _z(p: float) -> float:
 
 # ---------------------------------------------------------------- building blocks
 
-def latest_sessions(app_sessions: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """The latest delivery of every session_id."""
-    return latest_per_key(app_sessions, "session_id", "loaded_at", columns)
+def latest_sessions(app_sessions: DataFrame, columns: list[str] | None = None, whole: bool = False) -> DataFrame:
+    """The latest delivery of every session_id (see ``latest_per_key``)."""
+    return latest_per_key(app_sessions, "session_id", "loaded_at", columns, whole)
 
 
-def first_sessions(sessions: DataFrame) -> DataFrame:
-    """Per user: region, device and date of their earliest session
-    (session_start_ts, ties by the smaller session_id)."""
-    first = F.min(F.struct("session_start_ts", "session_id", "region", "device",
-                           "session_date")).alias("_f")
-    return sessions.groupBy("user_id").agg(first).select(
-        "user_id", F.col("_f.region").alias("region"), F.col("_f.device").alias("device"),
-        F.col("_f.session_date").alias("first_date"))
+def first_sessions(sessions: DataFrame, columns: tuple[str, ...] = ("region", "device"),
+                   **measures: F.Column) -> DataFrame:
+    """Per user: ``columns`` and date of their earliest session
+    (session_start_ts, ties by the smaller session_id), and any ``measures``
+    over all their sessions."""
+    first = F.min(F.struct("session_start_ts", "session_id", *columns, "session_date")).alias("_f")
+    return sessions.groupBy("user_id").agg(first, *[m.alias(name) for name, m in measures.items()]).select(
+        "user_id", *[F.col(f"_f.{c}").alias(c) for c in columns],
+        F.col("_f.session_date").alias("first_date"), *measures)
 
 
 def daily_usage(sessions: DataFrame) -> DataFrame:
@@ -123,14 +127,21 @@ def units(members: DataFrame, sessions: DataFrame) -> DataFrame:
         (F.coalesce(F.col("_r"), F.lit(0)) == 1).alias("registered"))
 
 
+def user_histories(sessions: DataFrame) -> DataFrame:
+    """Per user: region and date of their first session, and sessions, pages
+    and an engaged flag of the pre-test period."""
+    past = F.col("session_date").between(*[F.lit(d).cast("date") for d in HISTORY])
+    return first_sessions(
+        sessions, ("region",),
+        past_sessions=F.count(F.when(past, 1)), past_pages=F.sum(F.when(past, F.col("page_counter"))),
+        past_engaged=F.max(F.when(past, (F.col("page_counter") >= ENGAGED_PAGES).cast("int"))))
+
+
 def history_users(sessions: DataFrame) -> DataFrame:
     """Per user with a pre-test session: region, engaged flag and pages per session."""
-    hist = sessions.where(F.col("session_date").between(*[F.lit(d).cast("date") for d in HISTORY]))
-    per_user = hist.groupBy("user_id").agg(
-        F.max((F.col("page_counter") >= ENGAGED_PAGES).cast("int")).alias("_e"),
-        ratio(F.sum("page_counter"), F.count(F.lit(1))).alias("pps"))
-    return per_user.join(first_sessions(sessions).select("user_id", "region"), "user_id").select(
-        "user_id", "region", (F.col("_e") == 1).alias("engaged"), "pps")
+    return (user_histories(sessions).where(F.col("user_id").isNotNull() & (F.col("past_sessions") > 0))
+            .select("user_id", "region", (F.col("past_engaged") == 1).alias("engaged"),
+                    ratio("past_pages", "past_sessions").alias("pps")))
 
 
 def n_for_proportion(p0: F.Column, lift: float, alpha: float = ALPHA,
@@ -325,7 +336,7 @@ def fill_days(sessions: DataFrame, region_sizes: DataFrame) -> DataFrame:
     """Days until new users fill both arms, from sessions and the per-region
     sizes of ``sizes`` (see ``experiment_duration``)."""
     need = region_sizes.select("region", "n_prop")
-    arrivals = (first_sessions(sessions)
+    arrivals = (user_histories(sessions)
                 .where(F.col("first_date").between(F.lit(TEST_START).cast("date"),
                                                    F.lit(TEST_END).cast("date")))
                 .groupBy("region", "first_date").agg(F.count(F.lit(1)).alias("_new")))

@@ -161,6 +161,44 @@ def test_usage_of_members_without_assignment_time(spark):
     assert {str(r["session_date"]): r["sessions"] for r in curve} == {"2025-10-21": 2, "2025-10-23": 3}
 
 
+def some_sessions(spark):
+    """Sessions with nulls, a repeated delivery and users seen only before or only in the test."""
+    rows = [("a", "u1", "2025-09-01", "EU", 5, 1), ("b", "u1", "2025-09-02", "US", 2, 1), ("b", "u1", "2025-09-02", "US", 3, 2),
+            ("c", "u1", "2025-10-25", "US", 9, 1), ("d", "u2", "2025-10-22", "EU", 9, 1), ("e", None, "2025-09-03", "EU", 4, 1),
+            ("f", "u3", "2025-09-03", None, None, 1), ("g", "u4", "2025-09-04", "EU", None, 1), ("h", "u4", "2025-09-04", "US", 1, 1),
+            ("i", None, "2025-10-21", "EU", 1, 1), ("j", "u5", None, "EU", 7, 1), ("k", "u6", "2025-01-01", "EU", 7, 1)]
+    return spark.createDataFrame(rows, "session_id string, user_id string, day string, region string, page_counter int, hour int").select(
+        "session_id", "user_id", F.col("day").cast("date").alias("session_date"), "region", "page_counter",
+        F.col("day").cast("timestamp_ntz").alias("session_start_ts"), F.lit("PC").alias("device"),
+        F.make_timestamp_ntz(F.lit(2025), F.lit(12), F.lit(1), "hour", F.lit(0), F.lit(0)).alias("loaded_at"))
+
+
+def test_history_of_users_with_nulls(spark):
+    found = experiments.history_users(experiments.latest_sessions(some_sessions(spark))).collect()
+    assert sorted(tuple(r) for r in found) == [("u1", "EU", True, 4.0), ("u3", None, None, None), ("u4", "EU", False, 0.5)]
+
+
+def leaves(df) -> list[str]:
+    """The tables a query reads, kept ones included, once for each time they are read."""
+    found = df._jdf.queryExecution().withCachedData().collectLeaves()
+    return [found.apply(i).nodeName() for i in range(found.size())]
+
+
+def test_sample_size_reads_sessions_once(spark, sf001):
+    assert len(leaves(experiments.sample_size(spark, sf001))) == 1
+
+
+def test_marts_share_kept_user_histories(spark):
+    sessions = experiments.latest_sessions(some_sessions(spark), experiments.HISTORY_COLUMNS, whole=True)
+    sizes = spark.createDataFrame([("EU", 1)], "region string, n_prop long")
+    users = experiments.user_histories(sessions).persist()
+    try:
+        assert leaves(experiments.sizes(sessions)) == ["InMemoryRelation"]
+        assert leaves(experiments.fill_days(sessions, sizes)).count("InMemoryRelation") == 1
+    finally:
+        users.unpersist()
+
+
 def test_registration_guardrail(spark, sf001, odd):
     for data in (sf001, odd):
         got = experiments.registration_guardrail(spark, data)

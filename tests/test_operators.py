@@ -66,6 +66,15 @@ def test_latest_per_key_collapses_copies(spark):
     assert got == [(1, 2, "new"), (2, 5, "only")]
 
 
+def test_latest_whole_rows_equal_latest_columns(spark):
+    df = spark.createDataFrame([(1, 1, "old", 7), (1, 2, None, 8), (2, None, "undated", 1), (None, 3, "x", 2), (None, 4, "y", None)],
+                               "k int, t int, v string, w int")
+    by_column, whole = (latest_per_key(df, "k", "t", ["v", "w"], whole=w) for w in (False, True))
+    assert by_column.schema == whole.schema
+    assert {tuple(r) for r in by_column.collect()} == {tuple(r) for r in whole.collect()} == {
+        (1, 2, None, 8), (2, None, None, None), (None, 4, "y", None)}
+
+
 def test_medians_of_several_columns(spark):
     rng = np.random.default_rng(3)
     n = 5_000
