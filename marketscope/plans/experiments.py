Share one pass over the sessions in experiment_duration

Symptom: experiment_duration shuffled about seven times the size of its input.
Evidence: On 1.66 million session rows (64 MB) it wrote 445 MB and read 633 MB of shuffle data, read 4,989,600 rows and took 471 CPU seconds per GB. The sizes per region were computed twice, and each branch of the query reduced the deliveries again because it used other columns.
Fix: Carry the needed sample size along with the days of a region instead of joining the sizes twice more, and reduce the deliveries to whole rows, so that sizes and arrivals share one scan and one shuffle. No new broadcast or kept table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 525 s, shuffle 4.56 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 0.60 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3560 -> 1858 s, shuffle 28.39 -> 14.87 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 3.58 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 809 -> 497 s, shuffle 4.17 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 0.58 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -306,8 +306,8 @@ def daily_curves(members: DataFrame, sessions: DataFrame) -> DataFrame:
             .withColumn("cum_pps", ratio("cum_pages", "cum_sessions")))
 
 
-def _sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return latest_sessions(load(spark, raw_dir, "app_sessions"))
+def _sessions(spark: SparkSession, raw_dir: str, columns: list[str] | None = None, whole: bool = False) -> DataFrame:
+    return latest_sessions(load(spark, raw_dir, "app_sessions"), columns, whole)
 
 
 def _units(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -327,8 +327,12 @@ def sample_size(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def experiment_duration(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per region, days from test start until new users fill both arms."""
-    sessions = _sessions(spark, raw_dir)
+    """Per region, days from test start until new users fill both arms.
+
+    Sizes and arrivals use different columns; with whole rows they share one
+    scan and one reduction of the deliveries.
+    """
+    sessions = _sessions(spark, raw_dir, HISTORY_COLUMNS, whole=True)
     return fill_days(sessions, sizes(sessions))
 
 
@@ -340,19 +344,15 @@ def fill_days(sessions: DataFrame, region_sizes: DataFrame) -> DataFrame:
                 .where(F.col("first_date").between(F.lit(TEST_START).cast("date"),
                                                    F.lit(TEST_END).cast("date")))
                 .groupBy("region", "first_date").agg(F.count(F.lit(1)).alias("_new")))
-    spine = date_spine(need.select("region"), TEST_START, TEST_END, "first_date")
+    spine = date_spine(need, TEST_START, TEST_END, "first_date")
     days = join_on_keys(spine, arrivals, ["region", "first_date"])
     run = Window.partitionBy("region").orderBy("first_date") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = (days.withColumn("_cum", F.sum(F.coalesce(F.col("_new"), F.lit(0))).over(run))
             .withColumn("_day", F.datediff("first_date", F.lit(TEST_START).cast("date")) + 1))
-    days = join_on_keys(days, need, ["region"])
-    per_region = days.groupBy("region").agg(
-        F.max("_cum").alias("arrivals_total"),
-        F.min(F.when(F.col("_cum") >= 2 * F.col("n_prop"), F.col("_day"))).alias("days_needed"))
-    return join_on_keys(need, per_region, ["region"]).select(
-        "region", "n_prop", F.coalesce(F.col("arrivals_total"), F.lit(0)).cast("long")
-        .alias("arrivals_total"), F.col("days_needed").cast("int"))
+    return days.groupBy("region", "n_prop").agg(
+        F.max("_cum").cast("long").alias("arrivals_total"),
+        F.min(F.when(F.col("_cum") >= 2 * F.col("n_prop"), F.col("_day"))).cast("int").alias("days_needed"))
 
 
 def power_table(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -188,6 +188,25 @@ def test_sample_size_reads_sessions_once(spark, sf001):
     assert len(leaves(experiments.sample_size(spark, sf001))) == 1
 
 
+def test_experiment_duration_scans_sessions_once(spark, sf001):
+    plan = experiments.experiment_duration(spark, sf001)._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    final = plan.toString().partition("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1
+
+
+def test_fill_days_by_hand(spark):
+    sizes = spark.createDataFrame([("EU", 1), ("US", 1), (None, 1), ("MENA", None)], "region string, n_prop long")
+    rows = [("EU", "2025-10-20"), ("EU", "2025-10-23"), ("EU", "2025-11-30"), ("EU", "2025-12-01"), ("US", "2025-10-20"),
+            (None, "2025-10-21"), (None, "2025-10-21"), ("MENA", "2025-10-21"), ("ASIA", "2025-10-21")]
+    sessions = spark.createDataFrame([(f"s{i}", f"u{i}", *row) for i, row in enumerate(rows)],
+                                     "session_id string, user_id string, region string, day string").select(
+        "session_id", "user_id", "region", F.col("day").cast("date").alias("session_date"), F.lit("PC").alias("device"),
+        F.col("day").cast("timestamp_ntz").alias("session_start_ts"), F.lit(1).alias("page_counter"))
+    found = {tuple(r) for r in experiments.fill_days(sessions, sizes).collect()}
+    assert found == {("EU", 1, 3, 4), ("US", 1, 1, None), (None, 1, 2, 2), ("MENA", None, 1, None)}
+
+
 def test_marts_share_kept_user_histories(spark):
     sessions = experiments.latest_sessions(some_sessions(spark), experiments.HISTORY_COLUMNS, whole=True)
     sizes = spark.createDataFrame([("EU", 1)], "region string, n_prop long")
